@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import fleet, scoring
+from fleetlens.operators import approx, fleet, quality, scoring, timeline
 from fleetlens.sources.tables import load_tables, read_table, table_counts
 
 
@@ -147,3 +147,102 @@ def ranking_by_vehicle_type(spark: SparkSession, root: str) -> DataFrame:
     return fleet.ranking_by_vehicle_type(
         _t(spark, root, "drivers"), _t(spark, root, "vehicles"), _t(spark, root, "evaluations")
     )
+
+
+# --- data quality ------------------------------------------------------------------
+
+
+def orphan_evaluations(spark: SparkSession, root: str) -> DataFrame:
+    return quality.orphan_evaluations(_t(spark, root, "evaluations"), _t(spark, root, "drivers"))
+
+
+def unevaluated_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return quality.unevaluated_drivers(_t(spark, root, "drivers"), _t(spark, root, "evaluations"))
+
+
+def dangling_vehicle_refs(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dangling_vehicle_refs(_t(spark, root, "drivers"), _t(spark, root, "vehicles"))
+
+
+def plate_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.plate_conflicts(_t(spark, root, "vehicles"))
+
+
+def vehicle_domain_violations(spark: SparkSession, root: str) -> DataFrame:
+    return quality.vehicle_domain_violations(_t(spark, root, "vehicles"))
+
+
+def score_domain_violations(spark: SparkSession, root: str) -> DataFrame:
+    return quality.score_domain_violations(_t(spark, root, "evaluations"))
+
+
+def duplicate_evaluations(spark: SparkSession, root: str, window_seconds: int = 60) -> DataFrame:
+    return quality.duplicate_evaluations(_t(spark, root, "evaluations"), window_seconds)
+
+
+def namesake_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return quality.namesake_drivers(_t(spark, root, "drivers"))
+
+
+# --- over time ---------------------------------------------------------------------
+
+
+def monthly_evaluation_trend(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.monthly_evaluation_trend(_t(spark, root, "evaluations"))
+
+
+def driver_monthly_means(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.driver_monthly_means(_t(spark, root, "evaluations"))
+
+
+def rolling_driver_mean(spark: SparkSession, root: str, w: int = 5) -> DataFrame:
+    return timeline.rolling_driver_mean(_t(spark, root, "evaluations"), w)
+
+
+def evaluation_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.evaluation_gaps(_t(spark, root, "evaluations"))
+
+
+def overdue_drivers(spark: SparkSession, root: str, as_of="2026-07-01 00:00:00", days: int = 90) -> DataFrame:
+    return timeline.overdue_drivers(_t(spark, root, "drivers"), _t(spark, root, "evaluations"), as_of, days)
+
+
+def ranking_as_of(spark: SparkSession, root: str, as_of="2025-07-01 00:00:00") -> DataFrame:
+    return timeline.ranking_as_of(_t(spark, root, "drivers"), _t(spark, root, "evaluations"), as_of)
+
+
+def ranking_changes(
+    spark: SparkSession, root: str, before="2025-01-01 00:00:00", after="2026-01-01 00:00:00"
+) -> DataFrame:
+    return timeline.ranking_changes(_t(spark, root, "drivers"), _t(spark, root, "evaluations"), before, after)
+
+
+def most_improved_drivers(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    return timeline.most_improved_drivers(_t(spark, root, "drivers"), _t(spark, root, "evaluations"), k)
+
+
+def registration_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.registration_cohorts(_t(spark, root, "drivers"), _t(spark, root, "evaluations"))
+
+
+def first_evaluation_latency(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.first_evaluation_latency(_t(spark, root, "drivers"), _t(spark, root, "evaluations"))
+
+
+# --- estimates ---------------------------------------------------------------------
+
+
+def approx_evaluator_count(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_evaluator_count(_t(spark, root, "evaluations"))
+
+
+def approx_driver_mean_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_driver_mean_quantiles(_t(spark, root, "drivers"), _t(spark, root, "evaluations"))
+
+
+def approx_top_evaluated_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_evaluated_drivers(_t(spark, root, "evaluations"))
+
+
+def sampled_system_mean(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    return approx.sampled_system_mean(_t(spark, root, "evaluations"), fraction, seed)
