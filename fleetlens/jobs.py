@@ -9,7 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import approx, fleet, quality, scoring, timeline
+from pyspark.sql import functions as F
+
+from fleetlens.operators import approx, archive, changes, fleet, graph, imports, quality, scoring, timeline
+from fleetlens.plans.storage import committed, read_back, write_once
+from fleetlens.plans.workspace import run_folder
 from fleetlens.sources.tables import load_tables, read_table, table_counts
 
 
@@ -246,3 +250,176 @@ def approx_top_evaluated_drivers(spark: SparkSession, root: str) -> DataFrame:
 
 def sampled_system_mean(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     return approx.sampled_system_mean(_t(spark, root, "evaluations"), fraction, seed)
+
+
+# --- imports -----------------------------------------------------------------------
+
+
+def check_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    return imports.check_workbooks(_t(spark, root, "workbook_files"))
+
+
+def import_preview(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    return imports.import_preview(_t(spark, root, "workbook_files"), _t(spark, root, "staged_vehicle_rows"), n)
+
+
+def import_vehicles(spark: SparkSession, root: str) -> DataFrame:
+    return imports.import_vehicles(_t(spark, root, "staged_vehicle_rows"), _t(spark, root, "vehicles"))
+
+
+def import_errors(spark: SparkSession, root: str) -> DataFrame:
+    return imports.import_errors(import_vehicles(spark, root))
+
+
+def import_summary(spark: SparkSession, root: str) -> DataFrame:
+    return imports.import_summary(import_vehicles(spark, root))
+
+
+def import_vehicle_workbooks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """End-to-end import of uploaded workbooks into ``out``.
+
+    Writes ``file_checks`` (status and missing headers per file), ``classified`` (every row
+    of the passing files with reason and id), ``vehicles_added`` (accepted rows in the
+    stored layout, the rows appended to the fleet), ``rejected`` and ``summary``. Each is
+    written once; a rerun after a stop reuses what was committed, so ids stay the same
+    and no vehicle is appended twice.
+    """
+    out = out or run_folder(spark, "import_vehicle_workbooks")
+    write_once(imports.check_workbooks(_t(spark, root, "workbook_files")), f"{out}/file_checks")
+    rows = _t(spark, root, "staged_vehicle_rows").join(
+        imports.valid_workbooks(_t(spark, root, "workbook_files")), "source_file", "left_semi"
+    )
+    classified = write_once(imports.classify_staged(rows, _t(spark, root, "vehicles")), f"{out}/classified")
+    write_once(imports.accepted_vehicles(classified), f"{out}/vehicles_added")
+    write_once(imports.import_errors(classified), f"{out}/rejected")
+    write_once(imports.import_summary(classified), f"{out}/summary")
+    return classified.select(*imports.CLASSIFIED_COLUMNS)
+
+
+# --- changes -----------------------------------------------------------------------
+
+
+def register_vehicles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Classify the vehicle submissions; append accepted vehicles and write rejects."""
+    out = out or run_folder(spark, "register_vehicles")
+    result = write_once(
+        changes.register_vehicles(_t(spark, root, "vehicles"), _t(spark, root, "vehicle_submissions")),
+        f"{out}/classified",
+    )
+    write_once(
+        result.filter(F.col("reason").isNull()).select(
+            "vehicle_id", "plate", "model", "vehicle_type", "ownership", "city", "model_year"
+        ),
+        f"{out}/vehicles_added",
+    )
+    write_once(result.filter(F.col("reason").isNotNull()), f"{out}/rejected")
+    return result.select("seq", "reason", "vehicle_id", "plate")
+
+
+def register_drivers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Classify the driver registrations; append accepted drivers and write rejects."""
+    out = out or run_folder(spark, "register_drivers")
+    result = write_once(
+        changes.register_drivers(
+            _t(spark, root, "drivers"), _t(spark, root, "vehicles"), _t(spark, root, "driver_submissions")
+        ),
+        f"{out}/classified",
+    )
+    write_once(
+        result.filter(F.col("reason").isNull()).select("driver_id", "name", "vehicle_id", "registered_on"),
+        f"{out}/drivers_added",
+    )
+    write_once(result.filter(F.col("reason").isNotNull()), f"{out}/rejected")
+    return result.select("seq", "reason", "driver_id", "name", "vehicle_id", "registered_on")
+
+
+def record_evaluations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Classify evaluation submissions; append accepted evaluations and write rejects."""
+    out = out or run_folder(spark, "record_evaluations")
+    result = write_once(
+        changes.record_evaluations(
+            _t(spark, root, "drivers"), _t(spark, root, "evaluations"), _t(spark, root, "evaluation_submissions")
+        ),
+        f"{out}/classified",
+    )
+    write_once(changes.accepted_evaluations(result), f"{out}/evaluations_added")
+    write_once(result.filter(F.col("reason").isNotNull()), f"{out}/rejected")
+    return result.select("seq", "reason", "evaluation_id", "driver_id", "points", "evaluator", "evaluated_at")
+
+
+def update_drivers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply the edits of the change log; write the new drivers table and invalid edits."""
+    out = out or run_folder(spark, "update_drivers")
+    new, rejected = changes.update_drivers(
+        _t(spark, root, "drivers"), _t(spark, root, "vehicles"), _t(spark, root, "driver_changes")
+    )
+    write_once(rejected, f"{out}/rejected")
+    return write_once(new, f"{out}/drivers")
+
+
+def delete_drivers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Cascade the deletes of the change log; write new drivers and evaluations tables and
+    list the surviving ids."""
+    out = out or run_folder(spark, "delete_drivers")
+    ids = write_once(changes.delete_ids(_t(spark, root, "driver_changes")), f"{out}/deleted_ids")
+    drivers, evaluations = changes.delete_drivers(_t(spark, root, "drivers"), _t(spark, root, "evaluations"), ids)
+    drivers = write_once(drivers, f"{out}/drivers")
+    evaluations = write_once(evaluations, f"{out}/evaluations")
+    return changes.surviving_ids(drivers, evaluations)
+
+
+def apply_driver_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Replay the driver change log into ``out``, resumable.
+
+    State lives in ``out``: ``drivers`` and ``evaluations`` versions named by the last
+    applied ``seq``, ``rejected`` changes, and ``progress`` (the last applied seq),
+    written last. A rerun starts from the recorded version and replays only later
+    changes; a stop before ``progress`` is written redoes that step with the same result.
+    """
+    out = out or run_folder(spark, "apply_driver_changes")
+    log = _t(spark, root, "driver_changes")
+    drivers, evaluations = _t(spark, root, "drivers"), _t(spark, root, "evaluations")
+    applied = None
+    if committed(spark, f"{out}/progress"):
+        applied = spark.read.parquet(f"{out}/progress").first()["applied_seq"]
+        drivers = read_back(spark, f"{out}/drivers/{applied}", drivers.schema)
+        evaluations = read_back(spark, f"{out}/evaluations/{applied}", evaluations.schema)
+        log = log.filter(F.col("seq") > F.lit(applied))
+    last = log.agg(F.max("seq").alias("m")).first()["m"]
+    if last is None:
+        return drivers
+    new_drivers, new_evaluations, rejected = changes.replay_driver_changes(
+        drivers, _t(spark, root, "vehicles"), evaluations, log
+    )
+    write_once(rejected, f"{out}/rejected/{last}")
+    new_drivers = write_once(new_drivers, f"{out}/drivers/{last}")
+    write_once(new_evaluations, f"{out}/evaluations/{last}")
+    spark.createDataFrame([(int(last),)], "applied_seq long").write.mode("overwrite").parquet(f"{out}/progress")
+    return new_drivers
+
+
+def driver_vehicle_history(spark: SparkSession, root: str) -> DataFrame:
+    return changes.driver_vehicle_history(
+        _t(spark, root, "drivers"), _t(spark, root, "vehicles"), _t(spark, root, "driver_changes")
+    )
+
+
+def vehicle_sharing_groups(spark: SparkSession, root: str) -> DataFrame:
+    return graph.vehicle_sharing_groups(_t(spark, root, "drivers"), _t(spark, root, "driver_changes"))
+
+
+# --- outputs -----------------------------------------------------------------------
+
+
+def vehicle_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the fleet report (plate order) to ``out`` and read it back."""
+    out = out or run_folder(spark, "vehicle_report")
+    fleet.write_vehicle_report(_t(spark, root, "vehicles"), out)
+    return spark.read.parquet(out)
+
+
+def evaluation_archive(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Archive evaluations by month into ``out``; report rows and points per month."""
+    out = out or run_folder(spark, "evaluation_archive")
+    archive.write_evaluation_archive(_t(spark, root, "evaluations"), out)
+    return archive.archive_report(archive.read_archive(spark, out))
