@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from fleetlens.operators import approx, archive, changes, fleet, graph, imports, quality, scoring, timeline
+from fleetlens.operators import approx, archive, changes, fleet, graph, imports, incremental, quality, scoring, timeline
 from fleetlens.plans.storage import committed, read_back, write_once
 from fleetlens.plans.workspace import run_folder
-from fleetlens.sources.tables import load_tables, read_table, table_counts
+from fleetlens.streaming import evaluations as streams
+from fleetlens.sources import tables as stored_tables
+from fleetlens.sources.tables import read_table
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -24,9 +26,9 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 # --- stored tables -----------------------------------------------------------------
 
 
-def load_tables_job(spark: SparkSession, root: str) -> DataFrame:
+def load_tables(spark: SparkSession, root: str) -> DataFrame:
     """Open (creating when absent) the three stored tables and count their rows."""
-    return table_counts(load_tables(spark, root))
+    return stored_tables.table_counts(stored_tables.load_tables(spark, root))
 
 
 # --- scoring -----------------------------------------------------------------------
@@ -423,3 +425,63 @@ def evaluation_archive(spark: SparkSession, root: str, out: str | None = None) -
     out = out or run_folder(spark, "evaluation_archive")
     archive.write_evaluation_archive(_t(spark, root, "evaluations"), out)
     return archive.archive_report(archive.read_archive(spark, out))
+
+
+# --- incremental and streaming -----------------------------------------------------
+
+
+def incremental_scorecards(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge the evaluation submissions into stored per-driver totals, kept in ``out``.
+
+    ``out/totals/<n>`` holds the totals after ``n`` merges, ``out/merged/<n>`` the seqs
+    merged by merge ``n`` and ``out/progress`` the current ``n``, written last. A rerun
+    merges only seqs not merged before.
+    """
+    out = out or run_folder(spark, "incremental_scorecards")
+    drivers = _t(spark, root, "drivers")
+    if committed(spark, f"{out}/progress"):
+        n = spark.read.parquet(f"{out}/progress").first()["version"]
+        totals = spark.read.parquet(f"{out}/totals/{n}")
+        merged_seqs = spark.read.parquet(f"{out}/merged")
+    else:
+        n = 0
+        totals = write_once(incremental.stored_totals(drivers, _t(spark, root, "evaluations")), f"{out}/totals/0")
+        merged_seqs = None
+    batch = incremental.accepted_batch(drivers, _t(spark, root, "evaluation_submissions"))
+    if merged_seqs is not None:
+        batch = batch.join(merged_seqs.select("seq"), "seq", "left_anti")
+    batch = write_once(batch, f"{out}/pending/{n + 1}")
+    if batch.limit(1).count() == 0:
+        return incremental.scorecard_totals(totals)
+    new = write_once(incremental.merge_batch(totals, batch), f"{out}/totals/{n + 1}")
+    write_once(batch.select("seq"), f"{out}/merged/version={n + 1}")
+    spark.createDataFrame([(n + 1,)], "version long").write.mode("overwrite").parquet(f"{out}/progress")
+    return incremental.scorecard_totals(new)
+
+
+def evaluation_stream_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Ingest ``evaluation_submissions`` under ``root`` as a stream until caught up, and
+    return every classified submission. Rerunning with the same ``out`` resumes."""
+    out = out or run_folder(spark, "evaluation_stream_ingest")
+    stream = streams.read_submission_stream(spark, root, "evaluation_submissions.parquet")
+    last_id = imports.max_id(_t(spark, root, "evaluations"), "evaluation_id")
+    streams.start_evaluation_ingest(stream, _t(spark, root, "drivers"), last_id, out).awaitTermination()
+    return streams.ingested(spark, out)
+
+
+def live_driver_ranking(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream the submissions into per-driver partials until caught up; rank drivers by
+    stored plus streamed evaluations."""
+    out = out or run_folder(spark, "live_driver_ranking")
+    stream = streams.read_submission_stream(spark, root, "evaluation_submissions.parquet")
+    drivers = _t(spark, root, "drivers")
+    streams.start_live_ranking(stream, drivers, out).awaitTermination()
+    return streams.live_ranking(spark, drivers, _t(spark, root, "evaluations"), out)
+
+
+def windowed_evaluation_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream the submissions into hourly partial counts until caught up; merge them."""
+    out = out or run_folder(spark, "windowed_evaluation_counts")
+    stream = streams.read_submission_stream(spark, root, "evaluation_submissions.parquet")
+    streams.start_windowed_counts(stream, out).awaitTermination()
+    return streams.windowed_counts(spark, out)
