@@ -210,7 +210,9 @@ def replay_driver_changes(
     gone = first_delete.join(stored, "driver_id", "inner").select("driver_id")
     applied_updates = c.filter(F.col("reason").isNull() & is_update)
     new_drivers = _apply_last_edit(drivers.join(gone, "driver_id", "left_anti"), applied_updates)
-    new_evaluations = evaluations.join(first_delete.select("driver_id"), "driver_id", "left_anti")
+    # A delete naming no stored driver does nothing, so only deleted stored drivers lose
+    # their evaluations.
+    new_evaluations = evaluations.join(gone, "driver_id", "left_anti")
     rejected = c.filter(F.col("reason").isNotNull()).select(
         "seq", "changed_at", "action", "driver_id", "name", "vehicle_id", "reason"
     )
