@@ -6,8 +6,8 @@ min-label propagation over the driver-vehicle edges. Each round is two grouped `
 aggregates (driver -> vehicle -> driver) with partial aggregation, so a pool vehicle
 shared by many drivers is combined map-side. Labels are written to the shared checkpoint
 folder after every round: that cuts the growing lineage and survives a lost executor.
-The loop stops when no label changes, which takes about as many rounds as the longest
-chain of shared vehicles.
+Each round also follows every label to that driver's own label (pointer jumping). The
+loop stops when no label changes.
 """
 
 from __future__ import annotations
@@ -38,10 +38,22 @@ def vehicle_sharing_groups(drivers: DataFrame, changes: DataFrame) -> DataFrame:
     for _ in range(MAX_ROUNDS):
         per_vehicle = edges.join(labels, "driver_id").groupBy("vehicle_id").agg(F.min("label").alias("vl"))
         reached = edges.join(per_vehicle, "vehicle_id").groupBy("driver_id").agg(F.min("vl").alias("nl"))
-        updated = labels.join(reached, "driver_id", "left").select(
+        stepped = labels.join(reached, "driver_id", "left").select(
             "driver_id",
-            F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
-            (F.col("nl") < F.col("label")).alias("_changed"),
+            "label",
+            F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("_nl"),
+        )
+        # Pointer jumping: a label is a driver of the same group, so that driver's label
+        # is a valid label too. Following it shortens long chains quickly.
+        jumped = stepped.alias("s").join(
+            stepped.select(F.col("driver_id").alias("_via"), F.col("_nl").alias("_jl")),
+            F.col("s._nl") == F.col("_via"),
+            "left",
+        )
+        updated = jumped.select(
+            "driver_id",
+            F.least(F.col("_nl"), F.coalesce(F.col("_jl"), F.col("_nl"))).alias("label"),
+            (F.least(F.col("_nl"), F.coalesce(F.col("_jl"), F.col("_nl"))) < F.col("label")).alias("_changed"),
         )
         updated = materialize(updated, "sharing-labels")
         if updated.filter(F.col("_changed")).limit(1).count() == 0:
