@@ -6,9 +6,6 @@ work stays inside whole-stage code generation; nothing here runs Python per row.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,29 +18,29 @@ _EDGE_SPACE = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
 _YEAR_TEXT = r"^([+-]?[0-9]+)(\.[0-9]+)?$"
 
 
+# Expressions over all criteria are written as SQL text: one call builds the whole
+# expression, where composing Column objects costs one gateway call per node.
+
+
 def points(criteria: tuple[str, ...] = CRITERIA) -> Column:
     """Integer sum of the criterion scores of one evaluation."""
-    return reduce(add, [F.col(c) for c in criteria])
+    return F.expr(" + ".join(f"`{c}`" for c in criteria))
 
 
 def scores_in_domain(criteria: tuple[str, ...] = CRITERIA) -> Column:
     """True when every score is non-null and within the form's 1..5 range."""
-    return reduce(
-        lambda a, b: a & b,
-        [F.coalesce(F.col(c).between(MIN_SCORE, MAX_SCORE), F.lit(False)) for c in criteria],
-    )
+    checks = " AND ".join(f"coalesce(`{c}` BETWEEN {MIN_SCORE} AND {MAX_SCORE}, false)" for c in criteria)
+    return F.expr(f"({checks})")
 
 
 def no_null_scores(criteria: tuple[str, ...] = CRITERIA) -> Column:
-    return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in criteria])
+    return F.expr("(" + " AND ".join(f"`{c}` IS NOT NULL" for c in criteria) + ")")
 
 
 def criteria_bad(criteria: tuple[str, ...] = CRITERIA) -> Column:
     """Names of the criteria whose stored score lies outside 1..5, in criterion order."""
-    flags = F.array(
-        *[F.when(~F.col(c).between(MIN_SCORE, MAX_SCORE), F.lit(c)) for c in criteria]
-    )
-    return F.filter(flags, lambda x: x.isNotNull())
+    flags = ", ".join(f"CASE WHEN NOT `{c}` BETWEEN {MIN_SCORE} AND {MAX_SCORE} THEN '{c}' END" for c in criteria)
+    return F.expr(f"filter(array({flags}), x -> x IS NOT NULL)")
 
 
 def fixed_decimals(x: Column | str, places: int) -> Column:

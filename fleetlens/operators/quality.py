@@ -84,35 +84,49 @@ def duplicate_evaluations(evaluations: DataFrame, window_seconds: int = 60) -> D
 
     A later evaluation B repeats an earlier A when driver, scores, comment and evaluator
     are equal (NULL equals NULL), A has the smaller id, and B was recorded within
-    ``window_seconds`` after A. Time is cut into buckets one window wide: A is offered to
-    its own bucket and the next, and B looks only in its own. That band join pairs rows
-    only when they are close in time and equal in content, never across a whole group.
+    ``window_seconds`` after A.
+
+    Plan: a band join on narrow rows. Time is cut into buckets one window wide. A is
+    offered to its own bucket and the next, and B looks only in its own, so rows are paired
+    only when close in time, never across a whole group. The join key is the bucket plus
+    a 64-bit hash of the content, so the join shuffles ids, times and hashes, not comment
+    text. The few candidate pairs are then checked for exact content equality against
+    the stored rows, so a hash collision cannot create a match.
     """
     width = int(window_seconds) * 1_000_000
     content = ["driver_id", *CRITERIA, "comment", "evaluator"]
-    base = evaluations.select("evaluation_id", *content, "evaluated_at").withColumn(
-        "_bucket", F.floor(_epoch_micros("evaluated_at") / F.lit(width)).cast("long")
+    # Null markers keep (NULL, 'x') and ('x', NULL) apart in the hash.
+    content_hash = F.xxhash64(*[F.col(c) for c in content], *[F.col(c).isNull() for c in content])
+    narrow = evaluations.select(
+        "evaluation_id",
+        "evaluated_at",
+        content_hash.alias("_h"),
+        F.floor(_epoch_micros("evaluated_at") / F.lit(width)).cast("long").alias("_bucket"),
     )
-    earlier = base.select(
-        *[F.col(c).alias(f"a_{c}") for c in content],
+    earlier = narrow.select(
         F.col("evaluation_id").alias("a_id"),
         F.col("evaluated_at").alias("a_at"),
+        F.col("_h").alias("a_h"),
         F.explode(F.array(F.col("_bucket"), F.col("_bucket") + 1)).alias("a_bucket"),
     )
-    cond = [F.col("_bucket") == F.col("a_bucket")]
-    cond += [F.col(c).eqNullSafe(F.col(f"a_{c}")) for c in content]
-    cond += [
-        F.col("a_id") < F.col("evaluation_id"),
-        F.col("a_at") <= F.col("evaluated_at"),
-        F.col("evaluated_at") <= F.col("a_at") + F.make_dt_interval(secs=F.lit(window_seconds)),
-    ]
-    pairs = base.join(earlier, cond, "inner").select(
-        "evaluation_id", "a_id", seconds_between("evaluated_at", "a_at").alias("delay")
+    candidates = narrow.join(
+        earlier,
+        (F.col("_bucket") == F.col("a_bucket"))
+        & (F.col("_h") == F.col("a_h"))
+        & (F.col("a_id") < F.col("evaluation_id"))
+        & (F.col("a_at") <= F.col("evaluated_at"))
+        & (F.col("evaluated_at") <= F.col("a_at") + F.make_dt_interval(secs=F.lit(window_seconds))),
+        "inner",
+    ).select("evaluation_id", "a_id", seconds_between("evaluated_at", "a_at").alias("delay"))
+    b_side = evaluations.select("evaluation_id", *content)
+    a_side = evaluations.select(F.col("evaluation_id").alias("a_id"), *[F.col(c).alias(f"a_{c}") for c in content])
+    verified = candidates.join(b_side, "evaluation_id").join(a_side, "a_id").filter(
+        F.expr(" AND ".join(f"`{c}` <=> `a_{c}`" for c in content))
     )
-    best = pairs.groupBy("evaluation_id").agg(F.max(F.struct("a_id", "delay")).alias("b"))
-    return best.select(
-        "evaluation_id", F.col("b.a_id").alias("original_id"), F.col("b.delay").alias("delay_seconds")
+    best = verified.groupBy("evaluation_id").agg(
+        F.max("a_id").alias("original_id"), F.max_by("delay", "a_id").alias("delay_seconds")
     )
+    return best
 
 
 @F.pandas_udf(T.StringType())

@@ -354,23 +354,29 @@ def criterion_leaders(drivers: DataFrame, evaluations: DataFrame, min_count: int
 def criterion_correlation(evaluations: DataFrame) -> DataFrame:
     """Pearson correlation of every pair of criteria over all evaluations (21 rows).
 
-    One aggregate computes all 21 coefficients with partial aggregation. A pair with a
-    constant column, or fewer than two evaluations, gives NULL.
+    One aggregate collects exact integer sums (n, sum a, sum a*a, sum a*b), which merge
+    across tasks without rounding. They are unpivoted to one row per pair, where a single
+    small expression forms the coefficient. A pair with a constant column, or fewer than
+    two evaluations, gives NULL.
     """
     pairs = [(a, b) for i, a in enumerate(CRITERIA) for b in CRITERIA[i + 1 :]]
-    aggs = []
-    for a, b in pairs:
-        aggs.append(F.corr(a, b).alias(f"{a}__{b}"))
-    aggs += [F.var_pop(c).alias(f"var__{c}") for c in CRITERIA]
-    row = evaluations.agg(*aggs)
-    entries = []
-    for a, b in pairs:
-        r = F.col(f"{a}__{b}")
-        valid = (F.col(f"var__{a}") > 0) & (F.col(f"var__{b}") > 0) & ~F.isnan(r)
-        entries.append(
-            F.struct(F.lit(a).alias("criterion_a"), F.lit(b).alias("criterion_b"), F.when(valid, r).alias("correlation"))
-        )
-    return row.select(F.inline(F.array(*entries)))
+    sums = ["count(1) AS n"]
+    sums += [f"sum(CAST(`{c}` AS BIGINT)) AS s_{c}" for c in CRITERIA]
+    sums += [f"sum(CAST(`{c}` AS BIGINT) * `{c}`) AS q_{c}" for c in CRITERIA]
+    sums += [f"sum(CAST(`{a}` AS BIGINT) * `{b}`) AS p_{a}__{b}" for a, b in pairs]
+    entries = ", ".join(
+        f"named_struct('criterion_a', '{a}', 'criterion_b', '{b}', 'sa', s_{a}, 'sb', s_{b}, "
+        f"'qa', q_{a}, 'qb', q_{b}, 'pab', p_{a}__{b})"
+        for a, b in pairs
+    )
+    long = evaluations.selectExpr(*sums).selectExpr("n", f"inline(array({entries}))")
+    return long.selectExpr(
+        "criterion_a",
+        "criterion_b",
+        "CASE WHEN n >= 2 AND n * qa - sa * sa > 0 AND n * qb - sb * sb > 0 "
+        "THEN CAST(n * pab - sa * sb AS DOUBLE) "
+        "/ sqrt(CAST(n * qa - sa * sa AS DOUBLE) * CAST(n * qb - sb * sb AS DOUBLE)) END AS correlation",
+    )
 
 
 def driver_consistency(drivers: DataFrame, evaluations: DataFrame) -> DataFrame:
