@@ -39,7 +39,7 @@ def _blank(c: str) -> F.Column:
 
 
 def _assign_ids(marked: DataFrame, id_col: str, last_id: int) -> DataFrame:
-    accepted = number_rows(marked.filter(F.col("reason").isNull()), ["seq"], name="_rank").withColumn(
+    accepted = number_rows(marked.filter(F.col("reason").isNull()), ["seq"], name="_rank", stage_input=True).withColumn(
         id_col, F.col("_rank") + F.lit(last_id)
     ).drop("_rank")
     rejected = marked.filter(F.col("reason").isNotNull()).withColumn(id_col, F.lit(None).cast("long"))

@@ -200,7 +200,9 @@ def _ranked_with(drivers: DataFrame, vehicles: DataFrame, evaluations: DataFrame
     joined = totals.join(vehicles.select("vehicle_id", group), "vehicle_id", "left").withColumn(
         "mean_score", mean_of_points("points_sum", "evaluation_count")
     )
-    ranked = number_rows(joined, [F.desc("mean_score"), F.asc("driver_id")], partition_by=[group], name="position")
+    ranked = number_rows(
+        joined, [F.desc("mean_score"), F.asc("driver_id")], partition_by=[group], name="position", stage_input=True
+    )
     return ranked.select("driver_id", group, "position", "mean_score", "evaluation_count")
 
 

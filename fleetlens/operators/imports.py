@@ -99,7 +99,7 @@ def classify_staged(staged: DataFrame, vehicles: DataFrame, last_id: int | None
     marked = cleaned.join(claims, order, "left").withColumn(
         "reason", F.coalesce(F.col("reason"), F.when(F.col("_accept").isNull(), F.lit(DUPLICATE_PLATE)))
     )
-    accepted = number_rows(marked.filter(F.col("reason").isNull()), order, name="_rank").withColumn(
+    accepted = number_rows(marked.filter(F.col("reason").isNull()), order, name="_rank", stage_input=True).withColumn(
         "vehicle_id", F.col("_rank") + F.lit(last_id)
     )
     rejected = marked.filter(F.col("reason").isNotNull()).withColumn("vehicle_id", F.lit(None).cast("long"))

@@ -48,7 +48,7 @@ def stored_driver_totals(drivers: DataFrame, evaluations: DataFrame, per_criteri
 
 def _ranked(totals: DataFrame) -> DataFrame:
     with_mean = totals.withColumn("mean_score", mean_of_points("points_sum", "evaluation_count"))
-    return number_rows(with_mean, [F.desc("mean_score"), F.asc("driver_id")], name="position")
+    return number_rows(with_mean, [F.desc("mean_score"), F.asc("driver_id")], name="position", stage_input=True)
 
 
 def driver_ranking(drivers: DataFrame, vehicles: DataFrame, evaluations: DataFrame) -> DataFrame:

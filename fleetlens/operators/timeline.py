@@ -113,7 +113,7 @@ def ranking_as_of(drivers: DataFrame, evaluations: DataFrame, as_of="2025-07-01
     counted = evaluations.filter(F.col("evaluated_at") < _ts(as_of))
     totals = driver_totals(counted).join(drivers.select("driver_id"), "driver_id", "left_semi")
     with_mean = totals.withColumn("mean_score", mean_of_points("points_sum", "evaluation_count"))
-    ranked = number_rows(with_mean, [F.desc("mean_score"), F.asc("driver_id")], name="position")
+    ranked = number_rows(with_mean, [F.desc("mean_score"), F.asc("driver_id")], name="position", stage_input=True)
     return ranked.select("position", "driver_id", "mean_score", "evaluation_count")
 
 

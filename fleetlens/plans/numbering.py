@@ -47,13 +47,21 @@ def number_rows(
     partition_by: Sequence[str] = (),
     name: str = "row_number",
     num_partitions: int | None = None,
+    stage_input: bool = False,
 ) -> DataFrame:
     """Add ``name``: 1..n in ``order_by`` order within each ``partition_by`` group.
 
     ``order_by`` must make the order total within a group, for example by ending in a
     unique id. Otherwise equal rows are numbered in an arbitrary order. Group keys may be
     NULL; NULL forms a group of its own.
+
+    The range boundaries are sampled in a pass of their own over ``df``. With
+    ``stage_input`` the rows are first written to the checkpoint folder, so an expensive
+    plan above them (such as an aggregate over all evaluations) runs once, not twice. It
+    is meant for inputs much smaller than what produced them.
     """
+    if stage_input:
+        df = materialize(df, "numbering-input")
     groups = list(partition_by)
     order = _cols(order_by)
     parts = _partition_count(df, num_partitions)

@@ -15,15 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster, as configured for this session."""
     root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
+    if root:
+        return root.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for the session "
             "or pass an explicit output location"
         )
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    # Registering the folder makes Spark create its own unique folder below it, which
+    # every later call then reuses.
+    spark.sparkContext.setCheckpointDir(configured)
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

@@ -158,7 +158,7 @@ def live_ranking(spark: SparkSession, drivers: DataFrame, evaluations: DataFrame
     totals = merged.groupBy("driver_id").agg(
         F.sum("evaluation_count").alias("evaluation_count"), F.sum("points_sum").alias("points_sum")
     ).withColumn("mean_score", mean_of_points("points_sum", "evaluation_count"))
-    ranked = number_rows(totals, [F.desc("mean_score"), F.asc("driver_id")], name="position")
+    ranked = number_rows(totals, [F.desc("mean_score"), F.asc("driver_id")], name="position", stage_input=True)
     return ranked.select("position", "driver_id", "mean_score", F.col("evaluation_count").cast("long"))
 
 
