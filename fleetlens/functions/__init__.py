@@ -4,12 +4,14 @@ from fleetlens.functions.columns import (
     clean_text,
     criteria_bad,
     days_between,
+    evaluation_count_text,
     fixed_decimals,
     medal,
     month_start,
     no_null_scores,
     parse_year,
     points,
+    score_out_of_five,
     scores_in_domain,
     seconds_between,
     stars,
@@ -21,12 +23,14 @@ __all__ = [
     "clean_text",
     "criteria_bad",
     "days_between",
+    "evaluation_count_text",
     "fixed_decimals",
     "medal",
     "month_start",
     "no_null_scores",
     "parse_year",
     "points",
+    "score_out_of_five",
     "scores_in_domain",
     "seconds_between",
     "stars",

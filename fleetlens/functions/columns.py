@@ -70,6 +70,18 @@ def medal(position: Column | str) -> Column:
     )
 
 
+def score_out_of_five(x: Column | str) -> Column:
+    """A single criterion score as shown on an evaluation: ``4/5``."""
+    c = F.col(x) if isinstance(x, str) else x
+    return F.concat(c.cast("string"), F.lit("/5"))
+
+
+def evaluation_count_text(n: Column | str) -> Column:
+    """The evaluation count as shown on a ranking card: ``12 avaliações``."""
+    c = F.col(n) if isinstance(n, str) else n
+    return F.concat(c.cast("string"), F.lit(" avaliações"))
+
+
 def vehicle_caption(plate: str = "plate", model: str = "model", fallback: str = "Sem veículo") -> Column:
     """``plate - model``, or the fallback text when there is no plate."""
     return F.when(

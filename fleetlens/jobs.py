@@ -485,3 +485,20 @@ def windowed_evaluation_counts(spark: SparkSession, root: str, out: str | None =
     stream = streams.read_submission_stream(spark, root, "evaluation_submissions.parquet")
     streams.start_windowed_counts(stream, out).awaitTermination()
     return streams.windowed_counts(spark, out)
+
+
+# --- queries of this library's own -------------------------------------------------
+
+
+def ranking_cards(spark: SparkSession, root: str) -> DataFrame:
+    return scoring.ranking_cards(_t(spark, root, "drivers"), _t(spark, root, "vehicles"), _t(spark, root, "evaluations"))
+
+
+def evaluator_driver_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return scoring.evaluator_driver_pairs(_t(spark, root, "evaluations"))
+
+
+def driver_period_scores(spark: SparkSession, root: str) -> DataFrame:
+    return changes.driver_period_scores(
+        _t(spark, root, "drivers"), _t(spark, root, "vehicles"), _t(spark, root, "evaluations"), _t(spark, root, "driver_changes")
+    )

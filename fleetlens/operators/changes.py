@@ -261,3 +261,64 @@ def driver_vehicle_history(drivers: DataFrame, vehicles: DataFrame, changes: Dat
         "valid_from",
         F.coalesce(F.col("_next_from"), F.col("_deleted_at")).alias("valid_to"),
     )
+
+
+def driver_period_scores(
+    drivers: DataFrame, vehicles: DataFrame, evaluations: DataFrame, changes: DataFrame
+) -> DataFrame:
+    """Mean score of each driver per vehicle period: every evaluation goes to the period
+    (from ``driver_vehicle_history``) in force when it was made. The first period also
+    takes evaluations made before the registration day. Periods with no evaluation give
+    no row.
+
+    This is a range join (the evaluation time falls in ``[valid_from, valid_to)``). Each
+    period is offered to the calendar months it covers, and the join is an equi-join on
+    ``(driver_id, month)`` plus the range test. An evaluation thus meets only the periods
+    of its own driver and month, never all of them, and a busy driver is spread over
+    its months.
+    """
+    history = driver_vehicle_history(drivers, vehicles, changes)
+    span = evaluations.agg(
+        F.min("evaluated_at").alias("lo"), F.max("evaluated_at").alias("hi")
+    ).first()
+    if span["lo"] is None:
+        return history.select(
+            "driver_id", "seq", "vehicle_id", "valid_from", "valid_to",
+            F.lit(0).cast("long").alias("evaluation_count"), F.lit(None).cast("double").alias("mean_score"),
+        ).limit(0)
+    first_month = F.lit(span["lo"].date().replace(day=1))
+    last_month = F.lit(span["hi"].date().replace(day=1))
+    # The first period has no lower bound for matching.
+    start = F.when(F.col("seq").isNull(), F.lit(None).cast("timestamp_ntz")).otherwise(F.col("valid_from"))
+    periods = history.withColumn("_start", start)
+    from_month = F.greatest(F.coalesce(F.trunc(F.col("_start").cast("date"), "month"), first_month), first_month)
+    to_month = F.least(F.coalesce(F.trunc(F.col("valid_to").cast("date"), "month"), last_month), last_month)
+    offered = periods.filter(from_month <= to_month).withColumn(
+        "_month", F.explode(F.sequence(from_month, to_month, F.expr("INTERVAL 1 MONTH")))
+    )
+    evals = evaluations.filter(F.col("driver_id").isNotNull()).select(
+        F.col("driver_id").alias("_d"),
+        "evaluated_at",
+        points().alias("_p"),
+        F.trunc(F.col("evaluated_at").cast("date"), "month").alias("_m"),
+    )
+    matched = evals.join(
+        offered,
+        (F.col("_d") == F.col("driver_id"))
+        & (F.col("_m") == F.col("_month"))
+        & (F.col("_start").isNull() | (F.col("evaluated_at") >= F.col("_start")))
+        & (F.col("valid_to").isNull() | (F.col("evaluated_at") < F.col("valid_to"))),
+        "inner",
+    )
+    grouped = matched.groupBy("driver_id", "seq", "vehicle_id", "valid_from", "valid_to").agg(
+        F.count(F.lit(1)).alias("evaluation_count"), F.sum("_p").cast("long").alias("_points")
+    )
+    return grouped.select(
+        "driver_id",
+        "seq",
+        "vehicle_id",
+        "valid_from",
+        "valid_to",
+        "evaluation_count",
+        F.try_divide(F.col("_points").cast("double"), (F.col("evaluation_count") * F.lit(len(CRITERIA))).cast("double")).alias("mean_score"),
+    )

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions import fixed_decimals, medal, points, stars, vehicle_caption
+from fleetlens.functions import evaluation_count_text, fixed_decimals, medal, points, stars, vehicle_caption
 from fleetlens.plans.numbering import number_rows
 from fleetlens.schemas import CRITERIA, CRITERION_LONG_LABELS, CRITERION_SHORT_LABELS
 
@@ -432,3 +432,32 @@ def evaluator_bias(evaluations: DataFrame, min_count: int = 20) -> DataFrame:
         mean.alias("mean_score"),
         (mean - F.lit(system_mean).cast("double")).alias("bias"),
     )
+
+
+def ranking_cards(drivers: DataFrame, vehicles: DataFrame, evaluations: DataFrame) -> DataFrame:
+    """The ranking as display cards: medal, name, vehicle, evaluation count text, the mean
+    with two decimals and its stars, in ranking order (``position``)."""
+    ranked = driver_ranking(drivers, vehicles, evaluations)
+    return ranked.select(
+        "position",
+        "medal",
+        "driver_id",
+        "name",
+        "vehicle_caption",
+        evaluation_count_text("evaluation_count").alias("count_text"),
+        "mean_text",
+        "stars",
+    )
+
+
+def evaluator_driver_pairs(evaluations: DataFrame) -> DataFrame:
+    """Per (exact evaluator text, non-null driver id): evaluations given and their mean.
+    Shows evaluators who keep rating the same drivers, and how."""
+    grouped = (
+        evaluations.filter(F.col("driver_id").isNotNull())
+        .groupBy("evaluator", "driver_id")
+        .agg(F.count(F.lit(1)).alias("evaluation_count"), F.sum(points()).cast("long").alias("_p"))
+    )
+    return grouped.select(
+        "evaluator", "driver_id", "evaluation_count", mean_of_points("_p", "evaluation_count").alias("mean_score")
+    )

@@ -286,3 +286,16 @@ def test_workbook_header_check(spark):
         "c.xlsx": ("missing_columns", "Placa, Cidade"),
         "d.xlsx": ("unreadable", None),
     }
+
+
+def test_load_tables_creates_missing_and_keeps_existing(spark, tmp_path, fleet_tables):
+    from fleetlens.sources import tables
+
+    vehicles, _, _ = fleet_tables
+    root = str(tmp_path)
+    vehicles.write.parquet(f"{root}/vehicles.parquet")
+    counts = {r.table_name: r.row_count for r in tables.table_counts(tables.load_tables(spark, root)).collect()}
+    assert counts == {"vehicles": 3, "drivers": 0, "evaluations": 0}
+    again = {r.table_name: r.row_count for r in tables.table_counts(tables.load_tables(spark, root)).collect()}
+    assert again == counts
+    assert tables.load_tables(spark, root)["evaluations"].columns == [f.name for f in schemas.EVALUATIONS.fields]
