@@ -35,10 +35,30 @@ def _cols(items: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in items]
 
 
-def _partition_count(df: DataFrame, num_partitions: int | None) -> int:
+# Target size of one range partition. Shuffled rows are about four times their size in
+# compressed Parquet.
+_TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+_SHUFFLE_EXPANSION = 4
+_MAX_PARTITIONS = 100_000
+
+
+def _folder_bytes(spark, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
+
+
+def _partition_count(df: DataFrame, num_partitions: int | None, staged_path: str | None) -> int:
+    """Range partitions for ``df``: about 128 MB of shuffled rows each. The size is measured
+    on the staged copy when there is one, else taken from Catalyst's estimate."""
     if num_partitions:
         return int(num_partitions)
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if staged_path is not None:
+        size = _folder_bytes(df.sparkSession, staged_path) * _SHUFFLE_EXPANSION
+    else:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return max(1, min(_MAX_PARTITIONS, -(-size // _TARGET_PARTITION_BYTES)))
 
 
 def number_rows(
@@ -60,11 +80,13 @@ def number_rows(
     plan above them (such as an aggregate over all evaluations) runs once, not twice. It
     is meant for inputs much smaller than what produced them.
     """
+    staged_path = None
     if stage_input:
         df = materialize(df, "numbering-input")
+        staged_path = df.inputFiles()[0].rsplit("/", 1)[0] if df.inputFiles() else None
     groups = list(partition_by)
     order = _cols(order_by)
-    parts = _partition_count(df, num_partitions)
+    parts = _partition_count(df, num_partitions, staged_path)
     cols = df.columns
 
     ranged = df.repartitionByRange(parts, *[F.col(g) for g in groups], *order).sortWithinPartitions(
