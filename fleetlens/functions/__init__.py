@@ -6,9 +6,11 @@ from fleetlens.functions.columns import (
     days_between,
     evaluation_count_text,
     fixed_decimals,
+    hour_start,
     medal,
     month_start,
     no_null_scores,
+    ntz_literal,
     parse_year,
     points,
     score_out_of_five,
@@ -25,9 +27,11 @@ __all__ = [
     "days_between",
     "evaluation_count_text",
     "fixed_decimals",
+    "hour_start",
     "medal",
     "month_start",
     "no_null_scores",
+    "ntz_literal",
     "parse_year",
     "points",
     "score_out_of_five",

@@ -109,6 +109,22 @@ def parse_year(c: Column | str) -> Column:
     return F.when(whole != "", whole.try_cast("int"))
 
 
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal from ISO text or a ``datetime``. It goes through text,
+    so neither the machine's nor the session's time zone can shift it."""
+    text = value if isinstance(value, str) else value.isoformat(sep=" ")
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def hour_start(ts: Column | str) -> Column:
+    """Start of the hour of a zone-less timestamp, still zone-less. ``date_trunc`` would
+    return a zoned timestamp and shift the hour across daylight saving changes."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.make_timestamp_ntz(
+        F.year(col), F.month(col), F.dayofmonth(col), F.hour(col), F.lit(0), F.lit(0)
+    )
+
+
 def month_start(ts: Column | str) -> Column:
     """First day of the calendar month, as a date."""
     col = F.col(ts) if isinstance(ts, str) else ts

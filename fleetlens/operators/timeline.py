@@ -9,12 +9,10 @@ the shuffle.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions import days_between, month_start, points, seconds_between
+from fleetlens.functions import days_between, month_start, ntz_literal, points, seconds_between
 from fleetlens.operators.scoring import driver_totals, mean_of_points
 from fleetlens.plans.numbering import number_rows
 from fleetlens.plans.windows import chunked_window
@@ -22,9 +20,7 @@ from fleetlens.schemas import CRITERIA
 
 
 def _ts(value) -> F.Column:
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz_literal(value)
 
 
 def monthly_evaluation_trend(evaluations: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlens.functions import points, scores_in_domain
+from fleetlens.functions import hour_start, ntz_literal, points, scores_in_domain
 from fleetlens.operators.changes import classify_evaluation_submissions
 from fleetlens.operators.scoring import driver_totals, mean_of_points
 from fleetlens.plans.numbering import number_rows
@@ -172,7 +172,7 @@ def start_windowed_counts(stream: DataFrame, out: str, lateness: str = "1 hour",
     once ``out/closed`` lists them; late arrivals still add to ``late_count``."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        rows = batch.dropDuplicates(["seq"]).withColumn("window_start", F.date_trunc("hour", "submitted_at"))
+        rows = batch.dropDuplicates(["seq"]).withColumn("window_start", hour_start("submitted_at"))
         end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
         late = F.col("received_at") > end + F.expr(f"INTERVAL {lateness}")
         valid_on_time = ~late & scores_in_domain()
@@ -189,7 +189,7 @@ def start_windowed_counts(stream: DataFrame, out: str, lateness: str = "1 hour",
         seen = batch.agg(F.max("received_at")).first()[0]
         if seen is not None:
             closed = partial.select("window_start").filter(
-                F.col("window_start") + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {lateness}") < F.lit(seen)
+                F.col("window_start") + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {lateness}") < ntz_literal(seen)
             )
             _write_epoch(closed, f"{out}/closed", epoch)
 
