@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import approx, archive, changes, fleet, graph, imports, incremental, quality, scoring, timeline
-from fleetlens.plans.storage import committed, read_back, write_once
+from fleetlens.plans.storage import committed_attempt, committed_versions, read_back, version_name, write_once
 from fleetlens.plans.workspace import run_folder
 from fleetlens.streaming import evaluations as streams
 from fleetlens.sources import tables as stored_tables
@@ -374,18 +374,21 @@ def apply_driver_changes(spark: SparkSession, root: str, out: str | None = None)
     """Replay the driver change log into ``out``, resumable.
 
     State lives in ``out``: ``drivers`` and ``evaluations`` versions named by the last
-    applied ``seq``, ``rejected`` changes, and ``progress`` (the last applied seq),
-    written last. A rerun starts from the recorded version and replays only later
-    changes; a stop before ``progress`` is written redoes that step with the same result.
+    applied ``seq``, the ``rejected`` changes, and ``progress`` entries (the last applied
+    seq), each written last in its step. A rerun starts from the newest recorded version
+    and replays only later changes; a stop before ``progress`` is written redoes that
+    step with the same result, reusing whatever was already committed.
     """
     out = out or run_folder(spark, "apply_driver_changes")
     log = _t(spark, root, "driver_changes")
     drivers, evaluations = _t(spark, root, "drivers"), _t(spark, root, "evaluations")
-    applied = None
-    if committed(spark, f"{out}/progress"):
-        applied = spark.read.parquet(f"{out}/progress").first()["applied_seq"]
-        drivers = read_back(spark, f"{out}/drivers/{applied}", drivers.schema)
-        evaluations = read_back(spark, f"{out}/evaluations/{applied}", evaluations.schema)
+    progress = committed_versions(spark, f"{out}/progress")
+    if progress:
+        applied = spark.read.parquet(progress[-1][1]).first()["applied_seq"]
+        drivers = read_back(spark, committed_attempt(spark, f"{out}/drivers/{version_name(applied)}"), drivers.schema)
+        evaluations = read_back(
+            spark, committed_attempt(spark, f"{out}/evaluations/{version_name(applied)}"), evaluations.schema
+        )
         log = log.filter(F.col("seq") > F.lit(applied))
     last = log.agg(F.max("seq").alias("m")).first()["m"]
     if last is None:
@@ -393,10 +396,11 @@ def apply_driver_changes(spark: SparkSession, root: str, out: str | None = None)
     new_drivers, new_evaluations, rejected = changes.replay_driver_changes(
         drivers, _t(spark, root, "vehicles"), evaluations, log
     )
-    write_once(rejected, f"{out}/rejected/{last}")
-    new_drivers = write_once(new_drivers, f"{out}/drivers/{last}")
-    write_once(new_evaluations, f"{out}/evaluations/{last}")
-    spark.createDataFrame([(int(last),)], "applied_seq long").write.mode("overwrite").parquet(f"{out}/progress")
+    step = version_name(last)
+    write_once(rejected, f"{out}/rejected/{step}")
+    new_drivers = write_once(new_drivers, f"{out}/drivers/{step}")
+    write_once(new_evaluations, f"{out}/evaluations/{step}")
+    write_once(spark.createDataFrame([(int(last),)], "applied_seq long"), f"{out}/progress/{step}")
     return new_drivers
 
 
@@ -416,8 +420,7 @@ def vehicle_sharing_groups(spark: SparkSession, root: str) -> DataFrame:
 def vehicle_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the fleet report (plate order) to ``out`` and read it back."""
     out = out or run_folder(spark, "vehicle_report")
-    fleet.write_vehicle_report(_t(spark, root, "vehicles"), out)
-    return spark.read.parquet(out)
+    return write_once(fleet.vehicle_report(_t(spark, root, "vehicles")), out)
 
 
 def evaluation_archive(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -434,28 +437,31 @@ def incremental_scorecards(spark: SparkSession, root: str, out: str | None = Non
     """Merge the evaluation submissions into stored per-driver totals, kept in ``out``.
 
     ``out/totals/<n>`` holds the totals after ``n`` merges, ``out/merged/<n>`` the seqs
-    merged by merge ``n`` and ``out/progress`` the current ``n``, written last. A rerun
-    merges only seqs not merged before.
+    merged by merge ``n``, and ``out/progress/<n>`` records that merge ``n`` is complete
+    (written last). A rerun merges only seqs not merged before.
     """
     out = out or run_folder(spark, "incremental_scorecards")
     drivers = _t(spark, root, "drivers")
-    if committed(spark, f"{out}/progress"):
-        n = spark.read.parquet(f"{out}/progress").first()["version"]
-        totals = spark.read.parquet(f"{out}/totals/{n}")
-        merged_seqs = spark.read.parquet(f"{out}/merged")
+    progress = committed_versions(spark, f"{out}/progress")
+    merged_parts = [attempt for _, attempt in committed_versions(spark, f"{out}/merged")]
+    if progress:
+        n = spark.read.parquet(progress[-1][1]).first()["version"]
+        totals = spark.read.parquet(committed_attempt(spark, f"{out}/totals/{version_name(n)}"))
     else:
         n = 0
-        totals = write_once(incremental.stored_totals(drivers, _t(spark, root, "evaluations")), f"{out}/totals/0")
-        merged_seqs = None
+        totals = write_once(
+            incremental.stored_totals(drivers, _t(spark, root, "evaluations")), f"{out}/totals/{version_name(0)}"
+        )
     batch = incremental.accepted_batch(drivers, _t(spark, root, "evaluation_submissions"))
-    if merged_seqs is not None:
-        batch = batch.join(merged_seqs.select("seq"), "seq", "left_anti")
-    batch = write_once(batch, f"{out}/pending/{n + 1}")
+    if merged_parts:
+        batch = batch.join(spark.read.parquet(*merged_parts).select("seq"), "seq", "left_anti")
+    step = version_name(n + 1)
+    batch = write_once(batch, f"{out}/pending/{step}")
     if batch.limit(1).count() == 0:
         return incremental.scorecard_totals(totals)
-    new = write_once(incremental.merge_batch(totals, batch), f"{out}/totals/{n + 1}")
-    write_once(batch.select("seq"), f"{out}/merged/version={n + 1}")
-    spark.createDataFrame([(n + 1,)], "version long").write.mode("overwrite").parquet(f"{out}/progress")
+    new = write_once(incremental.merge_batch(totals, batch), f"{out}/totals/{step}")
+    write_once(batch.select("seq"), f"{out}/merged/{step}")
+    write_once(spark.createDataFrame([(n + 1,)], "version long"), f"{out}/progress/{step}")
     return incremental.scorecard_totals(new)
 
 

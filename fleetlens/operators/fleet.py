@@ -49,7 +49,8 @@ def vehicle_report(vehicles: DataFrame) -> DataFrame:
 
 
 def write_vehicle_report(vehicles: DataFrame, path: str) -> None:
-    vehicle_report(vehicles).write.mode("overwrite").parquet(path)
+    """Write the report to a new folder ``path`` (an existing folder is an error)."""
+    vehicle_report(vehicles).write.mode("errorifexists").parquet(path)
 
 
 def driver_roster(drivers: DataFrame, vehicles: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ Redelivered copies (same ``seq``) are dropped with ``dropDuplicatesWithinWaterma
 with the watermark on the receiving time. Every micro-batch then goes through
 ``foreachBatch``:
 
-* its outputs are written to folders named by the batch's epoch, in overwrite mode, so a
-  replayed epoch (after a failure) replaces its own output and never adds copies;
+* its outputs are written once to folders named by the batch's epoch; a replayed epoch
+  (after a failure) finds its committed output and adds no copies;
 * values carried across epochs (the next free evaluation id) are read from earlier
   epochs only, so a replay computes the same result;
 * aggregates are stored as per-epoch partials (counts and sums) that merge by
@@ -20,16 +20,49 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.functions import hour_start, ntz_literal, points, scores_in_domain
 from fleetlens.operators.changes import classify_evaluation_submissions
 from fleetlens.operators.scoring import driver_totals, mean_of_points
 from fleetlens.plans.numbering import number_rows
+from fleetlens.plans.storage import committed_versions, version_name, write_once
 from fleetlens.schemas import CRITERIA, EVALUATION_SUBMISSIONS
 
 DEDUPE_DELAY = "1 hour"
 
+PROGRESS = T.StructType([T.StructField("accepted", T.LongType())])
+CLASSIFIED = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("evaluation_id", T.LongType()),
+        T.StructField("driver_id", T.LongType()),
+        T.StructField("points", T.IntegerType()),
+        T.StructField("evaluator", T.StringType()),
+        T.StructField("evaluated_at", T.TimestampNTZType()),
+    ]
+    + [T.StructField(c, T.IntegerType()) for c in CRITERIA]
+    + [T.StructField("comment", T.StringType())]
+)
+DRIVER_PARTIAL = T.StructType(
+    [
+        T.StructField("driver_id", T.LongType()),
+        T.StructField("evaluation_count", T.LongType()),
+        T.StructField("points_sum", T.LongType()),
+    ]
+)
+WINDOW_PARTIAL = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampNTZType()),
+        T.StructField("submission_count", T.LongType()),
+        T.StructField("late_count", T.LongType()),
+        T.StructField("points_sum", T.LongType()),
+        T.StructField("valid_count", T.LongType()),
+    ]
+)
+
 
 def _as_instant(c: str) -> F.Column:
     """A zone-less timestamp as an instant (its wall time read as UTC), for watermarks."""
@@ -47,21 +80,25 @@ def read_submission_stream(spark: SparkSession, folder: str, file_glob: str = "*
     return stream.withWatermark("_received", DEDUPE_DELAY).dropDuplicatesWithinWatermark(["seq"]).drop("_received")
 
 
-def _epochs_before(spark: SparkSession, path: str, epoch: int) -> DataFrame | None:
-    if not committed_any(spark, path):
-        return None
-    return spark.read.parquet(path).filter(F.col("epoch") < F.lit(epoch))
+def _epoch_paths(spark: SparkSession, path: str, before: int | None = None) -> list[str]:
+    """Committed outputs of the epochs written below ``path`` (optionally only those of
+    epochs before ``before``)."""
+    return [
+        attempt
+        for name, attempt in committed_versions(spark, path)
+        if before is None or int(name) < before
+    ]
 
 
-def committed_any(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def _read_epochs(spark: SparkSession, path: str, schema, before: int | None = None) -> DataFrame:
+    paths = _epoch_paths(spark, path, before)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
 
 
-def _write_epoch(df: DataFrame, path: str, epoch: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
+def _write_epoch(df: DataFrame, path: str, epoch: int) -> DataFrame:
+    return write_once(df, f"{path}/{version_name(epoch)}")
 
 
 def _run(stream: DataFrame, handle, out: str, available_now: bool) -> StreamingQuery:
@@ -82,8 +119,8 @@ def start_evaluation_ingest(
 
     def handle(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        earlier = _epochs_before(spark, f"{out}/progress", epoch)
-        used = 0 if earlier is None else (earlier.agg(F.sum("accepted")).first()[0] or 0)
+        earlier = _read_epochs(spark, f"{out}/progress", PROGRESS, before=epoch)
+        used = earlier.agg(F.sum("accepted")).first()[0] or 0
         marked = classify_evaluation_submissions(drivers, batch.dropDuplicates(["seq"]))
         accepted = number_rows(marked.filter(F.col("reason").isNull()), ["seq"], name="_rank").withColumn(
             "evaluation_id", F.col("_rank") + F.lit(stored_max_id + used)
@@ -101,8 +138,7 @@ def start_evaluation_ingest(
             *CRITERIA,
             "comment",
         )
-        _write_epoch(classified, f"{out}/classified", epoch)
-        written = spark.read.parquet(f"{out}/classified/epoch={epoch}")
+        written = _write_epoch(classified, f"{out}/classified", epoch)
         _write_epoch(
             written.filter(F.col("reason").isNull()).select(
                 "evaluation_id", "driver_id", *CRITERIA, "comment", "evaluator", "evaluated_at"
@@ -118,7 +154,7 @@ def start_evaluation_ingest(
 
 def ingested(spark: SparkSession, out: str) -> DataFrame:
     """Every classified submission written by the ingest so far."""
-    return spark.read.parquet(f"{out}/classified").select(
+    return _read_epochs(spark, f"{out}/classified", CLASSIFIED).select(
         "seq", "reason", "evaluation_id", "driver_id", "points", "evaluator", "evaluated_at"
     )
 
@@ -149,12 +185,9 @@ def start_live_ranking(stream: DataFrame, drivers: DataFrame, out: str, availabl
 def live_ranking(spark: SparkSession, drivers: DataFrame, evaluations: DataFrame, out: str) -> DataFrame:
     """Current ranking: stored totals plus every committed partial."""
     stored = driver_totals(evaluations).join(drivers.select("driver_id"), "driver_id", "left_semi")
-    parts = [stored.select("driver_id", "evaluation_count", "points_sum")]
-    if committed_any(spark, f"{out}/partials"):
-        parts.append(spark.read.parquet(f"{out}/partials").select("driver_id", "evaluation_count", "points_sum"))
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
+    merged = stored.select("driver_id", "evaluation_count", "points_sum").unionByName(
+        _read_epochs(spark, f"{out}/partials", DRIVER_PARTIAL)
+    )
     totals = merged.groupBy("driver_id").agg(
         F.sum("evaluation_count").alias("evaluation_count"), F.sum("points_sum").alias("points_sum")
     ).withColumn("mean_score", mean_of_points("points_sum", "evaluation_count"))
@@ -198,7 +231,7 @@ def start_windowed_counts(stream: DataFrame, out: str, lateness: str = "1 hour",
 
 def windowed_counts(spark: SparkSession, out: str) -> DataFrame:
     """Merged hourly counts over every committed partial."""
-    parts = spark.read.parquet(f"{out}/partials")
+    parts = _read_epochs(spark, f"{out}/partials", WINDOW_PARTIAL)
     merged = parts.groupBy("window_start").agg(
         F.sum("submission_count").cast("long").alias("submission_count"),
         F.sum("late_count").cast("long").alias("late_count"),

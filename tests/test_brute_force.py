@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetlens import jobs
 from fleetlens.plans.numbering import number_rows
+from fleetlens.plans.storage import committed_attempt
 from fleetlens.schemas import CRITERIA
 
 
@@ -138,7 +139,7 @@ def test_write_jobs_rerun_without_duplicates(spark, sf001):
     first = sorted(map(tuple, jobs.import_vehicle_workbooks(spark, sf001, out).collect()), key=str)
     again = sorted(map(tuple, jobs.import_vehicle_workbooks(spark, sf001, out).collect()), key=str)
     assert first == again
-    added = spark.read.parquet(f"{out}/vehicles_added")
+    added = spark.read.parquet(committed_attempt(spark, f"{out}/vehicles_added"))
     assert added.count() == added.select("vehicle_id").distinct().count() == sum(1 for r in first if r[2] is None)
 
     out2 = tempfile.mkdtemp(prefix="fleetlens-replay-")
@@ -151,6 +152,11 @@ def test_write_jobs_rerun_without_duplicates(spark, sf001):
     d = sorted(map(tuple, jobs.incremental_scorecards(spark, sf001, out3).collect()))
     assert c == d
 
+    out4 = tempfile.mkdtemp(prefix="fleetlens-archive-")
+    first_archive = sorted(map(tuple, jobs.evaluation_archive(spark, sf001, out4).collect()))
+    second_archive = sorted(map(tuple, jobs.evaluation_archive(spark, sf001, out4).collect()))
+    assert first_archive == second_archive
+
 
 def test_stream_resumes_without_double_counting(spark, sf001):
     out = tempfile.mkdtemp(prefix="fleetlens-stream-")
