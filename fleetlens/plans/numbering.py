@@ -50,15 +50,17 @@ def _folder_bytes(spark, path: str) -> int:
 
 
 def _partition_count(df: DataFrame, num_partitions: int | None, staged_path: str | None) -> int:
-    """Range partitions for ``df``: about 128 MB of shuffled rows each. The size is measured
-    on the staged copy when there is one, else taken from Catalyst's estimate."""
+    """Range partitions for ``df``: about 128 MB of shuffled rows each, and at least one
+    per core of the cluster so small inputs still use every core. The size is measured on
+    the staged copy when there is one, else taken from Catalyst's estimate."""
     if num_partitions:
         return int(num_partitions)
     if staged_path is not None:
         size = _folder_bytes(df.sparkSession, staged_path) * _SHUFFLE_EXPANSION
     else:
         size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return max(1, min(_MAX_PARTITIONS, -(-size // _TARGET_PARTITION_BYTES)))
+    cores = int(df.sparkSession.sparkContext.defaultParallelism)
+    return max(1, cores, min(_MAX_PARTITIONS, -(-size // _TARGET_PARTITION_BYTES)))
 
 
 def number_rows(
