@@ -35,70 +35,94 @@ def load_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def driver_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Every evaluated stored driver, ranked 1..n by mean score, then driver id."""
     return scoring.driver_ranking(_t(spark, root, "drivers"), _t(spark, root, "vehicles"), _t(spark, root, "evaluations"))
 
 
 def top_drivers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` best-ranked drivers for the podium view."""
     return scoring.top_drivers(_t(spark, root, "drivers"), _t(spark, root, "vehicles"), _t(spark, root, "evaluations"), k)
 
 
 def driver_scorecards(spark: SparkSession, root: str) -> DataFrame:
+    """Per evaluated stored driver: seven criterion means, overall mean, stars, count
+    and latest evaluation time."""
     return scoring.driver_scorecards(_t(spark, root, "drivers"), _t(spark, root, "evaluations"))
 
 
 def criterion_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Seven labelled criterion means per evaluated driver, in fixed order (radar
+    charts)."""
     return scoring.criterion_profile(_t(spark, root, "drivers"), _t(spark, root, "evaluations"))
 
 
 def driver_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """One row per evaluated stored driver with headline figures, the seven criterion
+    means and the ids of the newest evaluations."""
     return scoring.driver_dashboard(_t(spark, root, "drivers"), _t(spark, root, "vehicles"), _t(spark, root, "evaluations"))
 
 
 def evaluation_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every evaluation of a non-null driver id with its points and mean, numbered per
+    driver from the newest (``history_rank``)."""
     return scoring.evaluation_history(_t(spark, root, "evaluations"))
 
 
 def recent_evaluations(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The ``n`` newest evaluations of each driver with their display captions."""
     return scoring.recent_evaluations(_t(spark, root, "evaluations"), n)
 
 
 def system_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Exactly one row: number of drivers, of evaluations and the overall mean score."""
     return scoring.system_overview(_t(spark, root, "drivers"), _t(spark, root, "evaluations"))
 
 
 def criterion_system_means(spark: SparkSession, root: str) -> DataFrame:
+    """Mean of each criterion over all evaluations, orphans included; seven rows."""
     return scoring.criterion_system_means(_t(spark, root, "evaluations"))
 
 
 def score_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Histogram of stored score values per criterion, out-of-range values included."""
     return scoring.score_distribution(_t(spark, root, "evaluations"))
 
 
 def all_fives_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per exact evaluator text, how often all seven scores were left at five."""
     return scoring.all_fives_share(_t(spark, root, "evaluations"))
 
 
 def weakest_criterion(spark: SparkSession, root: str) -> DataFrame:
+    """Per evaluated stored driver, the criterion with the lowest mean; the earlier
+    criterion wins a tie."""
     return scoring.weakest_criterion(_t(spark, root, "drivers"), _t(spark, root, "evaluations"))
 
 
 def criterion_leaders(spark: SparkSession, root: str, min_count: int = 5) -> DataFrame:
+    """The best eligible driver on each criterion (highest mean, then more evaluations,
+    then smaller id) among stored drivers with at least ``min_count`` evaluations."""
     return scoring.criterion_leaders(_t(spark, root, "drivers"), _t(spark, root, "evaluations"), min_count)
 
 
 def criterion_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlation of every pair of criteria over all evaluations (21 rows)."""
     return scoring.criterion_correlation(_t(spark, root, "evaluations"))
 
 
 def driver_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Spread of each stored driver's per-evaluation means (drivers with two or more)."""
     return scoring.driver_consistency(_t(spark, root, "drivers"), _t(spark, root, "evaluations"))
 
 
 def evaluator_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per exact evaluator text (NULL is one group): evaluations given, drivers covered,
+    mean score given and first and last evaluation time."""
     return scoring.evaluator_activity(_t(spark, root, "evaluations"))
 
 
 def evaluator_bias(spark: SparkSession, root: str, min_count: int = 20) -> DataFrame:
+    """How far each active evaluator's mean lies above (or below) the system mean."""
     return scoring.evaluator_bias(_t(spark, root, "evaluations"), min_count)
 
 
@@ -106,50 +130,69 @@ def evaluator_bias(spark: SparkSession, root: str, min_count: int = 20) -> DataF
 
 
 def fleet_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row: vehicles, owned (exactly 'Próprio'), rented (exactly 'Alugado') and the
+    number of distinct vehicle types; an empty fleet gives zeros."""
     return fleet.fleet_summary(_t(spark, root, "vehicles"))
 
 
 def vehicle_listing(spark: SparkSession, root: str) -> DataFrame:
+    """All vehicles with all columns, numbered 1..n in byte order of plate."""
     return fleet.vehicle_listing(_t(spark, root, "vehicles"))
 
 
 def driver_roster(spark: SparkSession, root: str) -> DataFrame:
+    """Every driver with the vehicle's plate, model, type and city, numbered by name."""
     return fleet.driver_roster(_t(spark, root, "drivers"), _t(spark, root, "vehicles"))
 
 
 def driver_details(spark: SparkSession, root: str) -> DataFrame:
+    """Drivers looked up by id with vehicle, caption and the vehicle an edit form
+    preselects: the driver's own when it is stored, else the first vehicle by plate."""
     return fleet.driver_details(_t(spark, root, "drivers"), _t(spark, root, "vehicles"))
 
 
 def vehicle_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Selection index ``plate - model (city)`` -> vehicle id; when labels collide, the
+    vehicle with the greatest plate wins."""
     return fleet.vehicle_labels(_t(spark, root, "vehicles"))
 
 
 def driver_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Selection index ``name - plate model`` -> driver id; equal labels collapse to the
+    greatest driver id."""
     return fleet.driver_labels(_t(spark, root, "drivers"), _t(spark, root, "vehicles"))
 
 
 def drivers_per_vehicle(spark: SparkSession, root: str) -> DataFrame:
+    """Drivers assigned to each stored vehicle, zero included."""
     return fleet.drivers_per_vehicle(_t(spark, root, "vehicles"), _t(spark, root, "drivers"))
 
 
 def city_fleet_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per stored city (exact text): vehicles, owned, rented, distinct types and
+    drivers."""
     return fleet.city_fleet_summary(_t(spark, root, "vehicles"), _t(spark, root, "drivers"))
 
 
 def fleet_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicle counts per (type, ownership), subtotals per type (ownership NULL) and a
+    grand total (both NULL)."""
     return fleet.fleet_mix(_t(spark, root, "vehicles"))
 
 
 def fleet_age_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per stored model year: vehicles, drivers assigned, their evaluations and mean."""
     return fleet.fleet_age_profile(_t(spark, root, "vehicles"), _t(spark, root, "drivers"), _t(spark, root, "evaluations"))
 
 
 def ranking_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Evaluated drivers ranked within the city of their current vehicle (NULL city for
+    no or unknown vehicle forms one group)."""
     return fleet.ranking_by_city(_t(spark, root, "drivers"), _t(spark, root, "vehicles"), _t(spark, root, "evaluations"))
 
 
 def ranking_by_vehicle_type(spark: SparkSession, root: str) -> DataFrame:
+    """Evaluated drivers ranked within the exact type text of their current vehicle."""
     return fleet.ranking_by_vehicle_type(
         _t(spark, root, "drivers"), _t(spark, root, "vehicles"), _t(spark, root, "evaluations")
     )
@@ -159,34 +202,45 @@ def ranking_by_vehicle_type(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_evaluations(spark: SparkSession, root: str) -> DataFrame:
+    """Evaluations with no driver id ('null_driver') or an id of no stored driver
+    ('unknown_driver')."""
     return quality.orphan_evaluations(_t(spark, root, "evaluations"), _t(spark, root, "drivers"))
 
 
 def unevaluated_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Stored drivers that no evaluation names."""
     return quality.unevaluated_drivers(_t(spark, root, "drivers"), _t(spark, root, "evaluations"))
 
 
 def dangling_vehicle_refs(spark: SparkSession, root: str) -> DataFrame:
+    """Drivers whose non-null vehicle id is not a stored vehicle."""
     return quality.dangling_vehicle_refs(_t(spark, root, "drivers"), _t(spark, root, "vehicles"))
 
 
 def plate_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Plates that are equal once trimmed of Unicode white space and upper-cased but are
+    stored as different vehicles."""
     return quality.plate_conflicts(_t(spark, root, "vehicles"))
 
 
 def vehicle_domain_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Stored vehicles breaking the registration form's rules, with one flag per rule."""
     return quality.vehicle_domain_violations(_t(spark, root, "vehicles"))
 
 
 def score_domain_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Stored evaluations with a score outside 1..5, naming the offending criteria."""
     return quality.score_domain_violations(_t(spark, root, "evaluations"))
 
 
 def duplicate_evaluations(spark: SparkSession, root: str, window_seconds: int = 60) -> DataFrame:
+    """Evaluations recorded again moments after an identical one (double submission)."""
     return quality.duplicate_evaluations(_t(spark, root, "evaluations"), window_seconds)
 
 
 def namesake_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of two or more drivers whose names match ignoring case, spacing and accent
+    encoding."""
     return quality.namesake_drivers(_t(spark, root, "drivers"))
 
 
@@ -194,44 +248,58 @@ def namesake_drivers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_evaluation_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per calendar month: evaluations, mean score and distinct drivers evaluated."""
     return timeline.monthly_evaluation_trend(_t(spark, root, "evaluations"))
 
 
 def driver_monthly_means(spark: SparkSession, root: str) -> DataFrame:
+    """Per non-null driver id and month: evaluations and mean score."""
     return timeline.driver_monthly_means(_t(spark, root, "evaluations"))
 
 
 def rolling_driver_mean(spark: SparkSession, root: str, w: int = 5) -> DataFrame:
+    """At every evaluation of a driver, the mean over it and up to ``w - 1`` before it."""
     return timeline.rolling_driver_mean(_t(spark, root, "evaluations"), w)
 
 
 def evaluation_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Time since the same driver's previous evaluation, for every evaluation but the
+    first."""
     return timeline.evaluation_gaps(_t(spark, root, "evaluations"))
 
 
 def overdue_drivers(spark: SparkSession, root: str, as_of="2026-07-01 00:00:00", days: int = 90) -> DataFrame:
+    """Stored drivers whose latest evaluation before ``as_of`` is older than ``days``
+    days, or who have none."""
     return timeline.overdue_drivers(_t(spark, root, "drivers"), _t(spark, root, "evaluations"), as_of, days)
 
 
 def ranking_as_of(spark: SparkSession, root: str, as_of="2025-07-01 00:00:00") -> DataFrame:
+    """The ranking of current drivers counting only evaluations made before ``as_of``."""
     return timeline.ranking_as_of(_t(spark, root, "drivers"), _t(spark, root, "evaluations"), as_of)
 
 
 def ranking_changes(
     spark: SparkSession, root: str, before="2025-01-01 00:00:00", after="2026-01-01 00:00:00"
 ) -> DataFrame:
+    """Position of each driver at two moments and how far it moved (positive: up)."""
     return timeline.ranking_changes(_t(spark, root, "drivers"), _t(spark, root, "evaluations"), before, after)
 
 
 def most_improved_drivers(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Mean of each driver's last ``k`` evaluations minus that of the first ``k``, for
+    stored drivers with at least ``2k`` evaluations."""
     return timeline.most_improved_drivers(_t(spark, root, "drivers"), _t(spark, root, "evaluations"), k)
 
 
 def registration_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Drivers per registration month, how many were evaluated and how they scored."""
     return timeline.registration_cohorts(_t(spark, root, "drivers"), _t(spark, root, "evaluations"))
 
 
 def first_evaluation_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Days from registration (midnight) to the first evaluation; negative when the
+    first evaluation comes before the registration day."""
     return timeline.first_evaluation_latency(_t(spark, root, "drivers"), _t(spark, root, "evaluations"))
 
 
@@ -239,18 +307,23 @@ def first_evaluation_latency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_evaluator_count(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct non-null evaluator texts per month (HyperLogLog++)."""
     return approx.approx_evaluator_count(_t(spark, root, "evaluations"))
 
 
 def approx_driver_mean_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quantiles of the mean score of every evaluated stored driver."""
     return approx.approx_driver_mean_quantiles(_t(spark, root, "drivers"), _t(spark, root, "evaluations"))
 
 
 def approx_top_evaluated_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Driver ids (orphans included) holding at least ``share`` of all evaluations."""
     return approx.approx_top_evaluated_drivers(_t(spark, root, "evaluations"))
 
 
 def sampled_system_mean(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """System mean estimated from a Bernoulli sample of evaluations (same seed and data,
+    same sample)."""
     return approx.sampled_system_mean(_t(spark, root, "evaluations"), fraction, seed)
 
 
@@ -258,22 +331,30 @@ def sampled_system_mean(spark: SparkSession, root: str, fraction: float = 0.01,
 
 
 def check_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Status of every uploaded workbook: 'unreadable', 'missing_columns' (with the
+    missing required headers, in required order) or 'ok'."""
     return imports.check_workbooks(_t(spark, root, "workbook_files"))
 
 
 def import_preview(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The first ``n`` raw staged rows of every valid workbook (grouped limit below the
+    shuffle, so a large file forwards at most ``n`` rows per task)."""
     return imports.import_preview(_t(spark, root, "workbook_files"), _t(spark, root, "staged_vehicle_rows"), n)
 
 
 def import_vehicles(spark: SparkSession, root: str) -> DataFrame:
+    """Classification of every staged row: ``source_file, source_row, reason,
+    vehicle_id, plate, model_year``."""
     return imports.import_vehicles(_t(spark, root, "staged_vehicle_rows"), _t(spark, root, "vehicles"))
 
 
 def import_errors(spark: SparkSession, root: str) -> DataFrame:
+    """One message per rejected row, naming its sheet row: ``Linha 5: invalid_year``."""
     return imports.import_errors(import_vehicles(spark, root))
 
 
 def import_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted and rejected row counts per file."""
     return imports.import_summary(import_vehicles(spark, root))
 
 
@@ -405,12 +486,15 @@ def apply_driver_changes(spark: SparkSession, root: str, out: str | None = None)
 
 
 def driver_vehicle_history(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicle periods per stored driver: the stored assignment from the registration
+    day, then one period per applied update."""
     return changes.driver_vehicle_history(
         _t(spark, root, "drivers"), _t(spark, root, "vehicles"), _t(spark, root, "driver_changes")
     )
 
 
 def vehicle_sharing_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Per stored driver: ``group_id`` (smallest driver id of its group) and group size."""
     return graph.vehicle_sharing_groups(_t(spark, root, "drivers"), _t(spark, root, "driver_changes"))
 
 
@@ -497,14 +581,19 @@ def windowed_evaluation_counts(spark: SparkSession, root: str, out: str | None =
 
 
 def ranking_cards(spark: SparkSession, root: str) -> DataFrame:
+    """The ranking as display cards: medal, name, vehicle, evaluation count text, the
+    mean with two decimals and its stars, in ranking order (``position``)."""
     return scoring.ranking_cards(_t(spark, root, "drivers"), _t(spark, root, "vehicles"), _t(spark, root, "evaluations"))
 
 
 def evaluator_driver_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Per (exact evaluator text, non-null driver id): evaluations given and their mean."""
     return scoring.evaluator_driver_pairs(_t(spark, root, "evaluations"))
 
 
 def driver_period_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Mean score of each driver per vehicle period: every evaluation goes to the period
+    (from ``driver_vehicle_history``) in force when it was made."""
     return changes.driver_period_scores(
         _t(spark, root, "drivers"), _t(spark, root, "vehicles"), _t(spark, root, "evaluations"), _t(spark, root, "driver_changes")
     )

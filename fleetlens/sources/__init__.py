@@ -1,0 +1 @@
+"""Sources: the stored tables and uploaded .xlsx workbooks."""
