@@ -27,8 +27,12 @@ def orphan_evaluations(evaluations: DataFrame, drivers: DataFrame) -> DataFrame:
 
 
 def unevaluated_drivers(drivers: DataFrame, evaluations: DataFrame) -> DataFrame:
-    """Stored drivers that no evaluation names."""
-    evaluated = evaluations.filter(F.col("driver_id").isNotNull()).select("driver_id")
+    """Stored drivers that no evaluation names.
+
+    The evaluated ids are reduced to distinct values first (deduplicated map-side), so a
+    driver with a tenth of all evaluations is one row on the anti-join's right side.
+    """
+    evaluated = evaluations.filter(F.col("driver_id").isNotNull()).select("driver_id").distinct()
     return drivers.select("driver_id", "name", "registered_on").join(evaluated, "driver_id", "left_anti")
 
 
