@@ -245,3 +245,11 @@ def windowed_counts(spark: SparkSession, out: str) -> DataFrame:
         "late_count",
         F.when(F.col("_n") > 0, mean_of_points("_p", "_n")).alias("mean_score"),
     )
+
+
+def closed_window_counts(spark: SparkSession, out: str) -> DataFrame:
+    """The merged counts of the windows already closed for on-time submissions, as
+    recorded by the stream. Their ``submission_count`` and ``mean_score`` can no longer
+    change; ``late_count`` still grows with very late arrivals."""
+    closed = _read_epochs(spark, f"{out}/closed", T.StructType([T.StructField("window_start", T.TimestampNTZType())]))
+    return windowed_counts(spark, out).join(closed.distinct(), "window_start", "left_semi")

@@ -36,3 +36,13 @@ def test_ingest_over_batches_and_restart(spark, sf001):
     assert ids.count() == ids.distinct().count() == want.filter(F.col("reason").isNull()).count()
     assert ids.agg(F.min("evaluation_id")).first()[0] > top
     assert len(os.listdir(f"{out}/classified")) >= 3
+
+
+def test_windowed_counts_close_windows(spark, sf001):
+    out = tempfile.mkdtemp(prefix="fleetlens-windows-")
+    stream = streams.read_submission_stream(spark, sf001, "evaluation_submissions.parquet")
+    streams.start_windowed_counts(stream, out).awaitTermination()
+    merged = streams.windowed_counts(spark, out)
+    closed = streams.closed_window_counts(spark, out)
+    assert 0 < closed.count() <= merged.count()
+    assert closed.exceptAll(merged).count() == 0
