@@ -299,3 +299,25 @@ def test_load_tables_creates_missing_and_keeps_existing(spark, tmp_path, fleet_t
     again = {r.table_name: r.row_count for r in tables.table_counts(tables.load_tables(spark, root)).collect()}
     assert again == counts
     assert tables.load_tables(spark, root)["evaluations"].columns == [f.name for f in schemas.EVALUATIONS.fields]
+
+
+def test_driver_period_scores(fleet_tables, spark):
+    vehicles, drivers, evaluations = fleet_tables
+    log = spark.createDataFrame(
+        [
+            (1, dt.datetime(2025, 3, 2, 0, 0), "update", 1, "Bruno", 2),
+            (2, dt.datetime(2025, 3, 6, 12, 0), "update", 4, "Bruno", 2),
+            (3, dt.datetime(2025, 3, 7, 12, 0), "delete", 4, None, None),
+        ],
+        schemas.DRIVER_CHANGES,
+    )
+    rows = {(r.driver_id, r.seq): r for r in changes.driver_period_scores(drivers, vehicles, evaluations, log).collect()}
+    # Driver 1: evaluation 1 (5s) before the move, evaluation 2 (3s) after it.
+    assert rows[(1, None)].evaluation_count == 1 and rows[(1, None)].mean_score == 5.0
+    assert rows[(1, 1)].evaluation_count == 1 and rows[(1, 1)].vehicle_id == 2
+    # Driver 4: evaluations 6, 7, 8 before the edit; only evaluation 9 in the period that
+    # the delete closes; evaluations 10 and 5 come after the delete and match no period.
+    assert rows[(4, None)].evaluation_count == 3
+    assert rows[(4, 2)].evaluation_count == 1
+    assert rows[(4, 2)].valid_to == dt.datetime(2025, 3, 7, 12, 0)
+    assert sum(r.evaluation_count for (d, _), r in rows.items() if d == 4) == 4
