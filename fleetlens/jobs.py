@@ -16,6 +16,7 @@ from fleetlens.plans.storage import committed_attempt, committed_versions, read_
 from fleetlens.plans.workspace import run_folder
 from fleetlens.streaming import evaluations as streams
 from fleetlens.sources import tables as stored_tables
+from fleetlens.sources import workbooks
 from fleetlens.sources.tables import read_table
 
 
@@ -358,6 +359,16 @@ def import_summary(spark: SparkSession, root: str) -> DataFrame:
     return imports.import_summary(import_vehicles(spark, root))
 
 
+def _import_workbooks(spark: SparkSession, files: DataFrame, staged: DataFrame, vehicles: DataFrame, out: str) -> DataFrame:
+    write_once(imports.check_workbooks(files), f"{out}/file_checks")
+    rows = staged.join(imports.valid_workbooks(files), "source_file", "left_semi")
+    classified = write_once(imports.classify_staged(rows, vehicles), f"{out}/classified")
+    write_once(imports.accepted_vehicles(classified), f"{out}/vehicles_added")
+    write_once(imports.import_errors(classified), f"{out}/rejected")
+    write_once(imports.import_summary(classified), f"{out}/summary")
+    return classified.select(*imports.CLASSIFIED_COLUMNS)
+
+
 def import_vehicle_workbooks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """End-to-end import of uploaded workbooks into ``out``.
 
@@ -368,15 +379,26 @@ def import_vehicle_workbooks(spark: SparkSession, root: str, out: str | None = N
     and no vehicle is appended twice.
     """
     out = out or run_folder(spark, "import_vehicle_workbooks")
-    write_once(imports.check_workbooks(_t(spark, root, "workbook_files")), f"{out}/file_checks")
-    rows = _t(spark, root, "staged_vehicle_rows").join(
-        imports.valid_workbooks(_t(spark, root, "workbook_files")), "source_file", "left_semi"
+    return _import_workbooks(
+        spark,
+        _t(spark, root, "workbook_files"),
+        _t(spark, root, "staged_vehicle_rows"),
+        _t(spark, root, "vehicles"),
+        out,
+    )
+
+
+def import_workbook_folder(spark: SparkSession, folder: str, root: str, out: str | None = None) -> DataFrame:
+    """The same end-to-end import, reading the ``.xlsx`` files under ``folder`` directly
+    (headers and rows decoded in parallel), against the stored vehicles under ``root``."""
+    out = out or run_folder(spark, "import_workbook_folder")
+    return _import_workbooks(
+        spark,
+        workbooks.read_workbook_headers(spark, folder),
+        workbooks.read_workbooks(spark, folder),
+        _t(spark, root, "vehicles"),
+        out,
     )
-    classified = write_once(imports.classify_staged(rows, _t(spark, root, "vehicles")), f"{out}/classified")
-    write_once(imports.accepted_vehicles(classified), f"{out}/vehicles_added")
-    write_once(imports.import_errors(classified), f"{out}/rejected")
-    write_once(imports.import_summary(classified), f"{out}/summary")
-    return classified.select(*imports.CLASSIFIED_COLUMNS)
 
 
 # --- changes -----------------------------------------------------------------------
