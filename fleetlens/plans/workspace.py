@@ -7,6 +7,7 @@ given an explicit output location writes a fresh run folder below it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and spark.sparkContext.master.startswith("local["):
+        # One process: a folder of this machine is shared by all tasks.
+        configured = tempfile.mkdtemp(prefix="fleetlens-")
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for the session "
