@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.quality import bind
 from fleetlens.llm.tables import read_corpus, whole_row
+from fleetlens.plans.workspace import materialize
 
 MIN_WORDS = 50
 _WORD = "[^\\x20\\x09-\\x0D]+"
@@ -102,7 +103,7 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     lines = bind(_worded_lines(F.coalesce("text", F.lit(""))), lambda x: _stretches(x, min_words))
     places = documents.select("doc_id", document_key().alias("key"), F.explode(lines).alias("s"))
     place = F.struct(F.col("doc_id").isNull().alias("last_of_all"), "doc_id", "key", "s.first")
-    places = places.select("s.name", place.alias("place"), "s.last")
+    places = materialize(places.select("s.name", place.alias("place"), "s.last"), "line-runs")
     kept = places.groupBy("name").agg(F.min("place").alias("kept"), F.max("place").alias("end"))
     kept = kept.filter(F.col("kept") != F.col("end")).select("name", "kept")
     return (
