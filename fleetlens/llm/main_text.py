@@ -15,7 +15,7 @@ from html.parser import HTMLParser
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.tables import read_corpus
@@ -162,9 +162,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     named = different.select("host", "page", F.explode("around").alias("subtree")).join(template, ["host", "subtree"], "left_semi")
     gone = named.groupBy("host", "page").agg(F.collect_set("subtree").alias("gone"))
     left = F.filter("blocks", lambda b: ~F.arrays_overlap(b["around"], F.coalesce("gone", F.array().cast("array<bigint>"))))
-    return parsed.join(gone, ["host", "page"], "left").select(
-        "page_id", "url", F.array_join(F.transform(left, lambda b: b["text"]), "\n").alias("text")
-    )
+
+    def joined(pages: DataFrame, blocks: Column) -> DataFrame:
+        return pages.select("page_id", "url", F.array_join(F.transform(blocks, lambda b: b["text"]), "\n").alias("text"))
+
+    # Pages that mark their article are done, and needn't be shuffled.
+    done = parsed.filter(~F.exists("blocks", lambda b: F.size(b["around"]) > 0))
+    return joined(done, F.col("blocks")).union(joined(loose.join(gone, ["host", "page"], "left"), left))
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
