@@ -39,6 +39,8 @@ _COUNTED = 1 << 21
 #: Frequent shingles are those with more than this part of all uses, so they are as many at most.
 _FREQUENT_PART = 1_000_000
 _FREQUENT_LEAST = 50
+#: Ids that go to all tasks at once, 16 MB.
+_BROADCAST_IDS = 2_000_000
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(5).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -209,7 +211,9 @@ def verified(pairs: DataFrame, classes: DataFrame, documents: DataFrame) -> Data
             lists = pa.array([x.tobytes() for x in found], pa.binary())
             yield pa.RecordBatch.from_arrays([names, lists], ["class", "set"])
 
-    needed = near.select(F.explode(F.array("doc_id_a", "doc_id_b")).alias("doc_id")).distinct()
+    needed = materialize(near.select(F.explode(F.array("doc_id_a", "doc_id_b")).alias("doc_id")).distinct(), "compared")
+    if needed.count() <= _BROADCAST_IDS:  # else the texts are shuffled
+        needed = F.broadcast(needed)
     texts = documents.select(F.col("doc_id").cast("long"), "text").join(needed, "doc_id", "left_semi")
     # Rows may share a doc_id; every class keeps one copy of its set.
     found = texts.select("text").mapInArrow(sets, "class long, set binary").dropDuplicates(["class"])
