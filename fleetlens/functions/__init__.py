@@ -7,6 +7,7 @@ from fleetlens.functions.columns import (
     evaluation_count_text,
     fixed_decimals,
     hour_start,
+    zoneless_text,
     medal,
     month_start,
     no_null_scores,
@@ -28,6 +29,7 @@ __all__ = [
     "evaluation_count_text",
     "fixed_decimals",
     "hour_start",
+    "zoneless_text",
     "medal",
     "month_start",
     "no_null_scores",

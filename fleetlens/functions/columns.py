@@ -116,6 +116,12 @@ def ntz_literal(value) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def zoneless_text(ts: Column | str) -> Column:
+    """``dd/MM/yyyy HH:mm`` of a zone-less timestamp, whatever the session's time zone."""
+    text = (F.col(ts) if isinstance(ts, str) else ts).cast("string")
+    return F.regexp_replace(text, r"^(\d+)-(\d+)-(\d+) (\d+:\d+).*$", "$3/$2/$1 $4")
+
+
 def hour_start(ts: Column | str) -> Column:
     """Start of the hour of a zone-less timestamp, still zone-less. ``date_trunc`` would
     return a zoned timestamp and shift the hour across daylight saving changes."""

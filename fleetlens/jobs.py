@@ -7,17 +7,19 @@ below the cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
 from fleetlens.operators import approx, archive, changes, fleet, graph, imports, incremental, quality, scoring, timeline
-from fleetlens.plans.storage import committed_attempt, committed_versions, read_back, version_name, write_once
+from fleetlens.plans.storage import committed_attempt, committed_versions, file_states, read_back, version_name, write_once
 from fleetlens.plans.workspace import run_folder
 from fleetlens.streaming import evaluations as streams
 from fleetlens.sources import tables as stored_tables
 from fleetlens.sources import workbooks
-from fleetlens.sources.tables import read_table
+from fleetlens.sources.tables import read_table, table_path
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -45,10 +47,10 @@ def top_drivers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return scoring.top_drivers(_t(spark, root, "drivers"), _t(spark, root, "vehicles"), _t(spark, root, "evaluations"), k)
 
 
-def driver_scorecards(spark: SparkSession, root: str) -> DataFrame:
+def driver_scorecards(spark: SparkSession, root: str, ids: DataFrame | None = None) -> DataFrame:
     """Per evaluated stored driver: seven criterion means, overall mean, stars, count
-    and latest evaluation time."""
-    return scoring.driver_scorecards(_t(spark, root, "drivers"), _t(spark, root, "evaluations"))
+    and latest evaluation time. ``ids`` (``driver_id``) limits it to some drivers."""
+    return scoring.driver_scorecards(_t(spark, root, "drivers"), _t(spark, root, "evaluations"), ids)
 
 
 def criterion_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -63,10 +65,10 @@ def driver_dashboard(spark: SparkSession, root: str) -> DataFrame:
     return scoring.driver_dashboard(_t(spark, root, "drivers"), _t(spark, root, "vehicles"), _t(spark, root, "evaluations"))
 
 
-def evaluation_history(spark: SparkSession, root: str) -> DataFrame:
+def evaluation_history(spark: SparkSession, root: str, ids: DataFrame | None = None) -> DataFrame:
     """Every evaluation of a non-null driver id with its points and mean, numbered per
-    driver from the newest (``history_rank``)."""
-    return scoring.evaluation_history(_t(spark, root, "evaluations"))
+    driver from the newest (``history_rank``). ``ids`` (``driver_id``) limits it to some drivers."""
+    return scoring.evaluation_history(_t(spark, root, "evaluations"), ids)
 
 
 def recent_evaluations(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
@@ -74,6 +76,12 @@ def recent_evaluations(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     return scoring.recent_evaluations(_t(spark, root, "evaluations"), n)
 
 
+def recent_evaluation_texts(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The ``n`` newest evaluations of each driver opened up: every criterion as a labelled
+    ``n/5`` text, then the comment."""
+    return scoring.recent_evaluation_texts(_t(spark, root, "evaluations"), n)
+
+
 def system_overview(spark: SparkSession, root: str) -> DataFrame:
     """Exactly one row: number of drivers, of evaluations and the overall mean score."""
     return scoring.system_overview(_t(spark, root, "drivers"), _t(spark, root, "evaluations"))
@@ -146,10 +154,10 @@ def driver_roster(spark: SparkSession, root: str) -> DataFrame:
     return fleet.driver_roster(_t(spark, root, "drivers"), _t(spark, root, "vehicles"))
 
 
-def driver_details(spark: SparkSession, root: str) -> DataFrame:
+def driver_details(spark: SparkSession, root: str, ids: DataFrame | None = None) -> DataFrame:
     """Drivers looked up by id with vehicle, caption and the vehicle an edit form
-    preselects: the driver's own when it is stored, else the first vehicle by plate."""
-    return fleet.driver_details(_t(spark, root, "drivers"), _t(spark, root, "vehicles"))
+    preselects: the driver's own when it is stored, else the first vehicle by plate. ``ids`` (``driver_id``) limits it to some drivers."""
+    return fleet.driver_details(_t(spark, root, "drivers"), _t(spark, root, "vehicles"), ids)
 
 
 def vehicle_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -359,13 +367,36 @@ def import_summary(spark: SparkSession, root: str) -> DataFrame:
     return imports.import_summary(import_vehicles(spark, root))
 
 
+def _input_version(*tables: DataFrame) -> str:
+    """Names the content of the tables' files, so a job run again in the same output folder
+    tells a rerun from new input."""
+    spark = tables[0].sparkSession
+    files = sorted({f for table in tables for f in table.inputFiles()})
+    return hashlib.sha256("\n".join(map(str, file_states(spark, files))).encode()).hexdigest()[:32]
+
+
+def _with_added(table: DataFrame, added: str, version: str | None = None) -> DataFrame:
+    """``table`` and the rows appended below ``added``, except those of input ``version``."""
+    spark = table.sparkSession
+    paths = [attempt for name, attempt in committed_versions(spark, added) if name != version]
+    return table.unionByName(spark.read.schema(table.schema).parquet(*paths)) if paths else table
+
+
+def current_table(spark: SparkSession, root: str, name: str, out: str) -> DataFrame:
+    """A stored table (``vehicles``, ``drivers`` or ``evaluations``) with every row that jobs have
+    appended in ``out``. The next batch in ``out`` is checked and numbered against it."""
+    return _with_added(_t(spark, root, name), f"{out}/{name}_added")
+
+
 def _import_workbooks(spark: SparkSession, files: DataFrame, staged: DataFrame, vehicles: DataFrame, out: str) -> DataFrame:
-    write_once(imports.check_workbooks(files), f"{out}/file_checks")
+    version = _input_version(files, staged)
+    vehicles = _with_added(vehicles, f"{out}/vehicles_added", version)
+    write_once(imports.check_workbooks(files), f"{out}/file_checks/{version}")
     rows = staged.join(imports.valid_workbooks(files), "source_file", "left_semi")
-    classified = write_once(imports.classify_staged(rows, vehicles), f"{out}/classified")
-    write_once(imports.accepted_vehicles(classified), f"{out}/vehicles_added")
-    write_once(imports.import_errors(classified), f"{out}/rejected")
-    write_once(imports.import_summary(classified), f"{out}/summary")
+    classified = write_once(imports.classify_staged(rows, vehicles), f"{out}/classified/{version}")
+    write_once(imports.accepted_vehicles(classified), f"{out}/vehicles_added/{version}")
+    write_once(imports.import_errors(classified), f"{out}/rejected/{version}")
+    write_once(imports.import_summary(classified), f"{out}/summary/{version}")
     return classified.select(*imports.CLASSIFIED_COLUMNS)
 
 
@@ -401,75 +432,91 @@ def import_workbook_folder(spark: SparkSession, folder: str, root: str, out: str
     )
 
 
+def read_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """The staged rows of every readable workbook in the table of uploads."""
+    return workbooks.read_uploads(spark.read.parquet(table_path(root, "workbook_uploads")))
+
+
 # --- changes -----------------------------------------------------------------------
 
 
 def register_vehicles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Classify the vehicle submissions; append accepted vehicles and write rejects."""
     out = out or run_folder(spark, "register_vehicles")
+    submissions = _t(spark, root, "vehicle_submissions")
+    version = _input_version(submissions)
+    vehicles = _with_added(_t(spark, root, "vehicles"), f"{out}/vehicles_added", version)
     result = write_once(
-        changes.register_vehicles(_t(spark, root, "vehicles"), _t(spark, root, "vehicle_submissions")),
-        f"{out}/classified",
+        changes.register_vehicles(vehicles, submissions),
+        f"{out}/classified/{version}",
     )
     write_once(
         result.filter(F.col("reason").isNull()).select(
             "vehicle_id", "plate", "model", "vehicle_type", "ownership", "city", "model_year"
         ),
-        f"{out}/vehicles_added",
+        f"{out}/vehicles_added/{version}",
     )
-    write_once(result.filter(F.col("reason").isNotNull()), f"{out}/rejected")
+    write_once(result.filter(F.col("reason").isNotNull()), f"{out}/rejected/{version}")
     return result.select("seq", "reason", "vehicle_id", "plate")
 
 
 def register_drivers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Classify the driver registrations; append accepted drivers and write rejects."""
     out = out or run_folder(spark, "register_drivers")
+    submissions = _t(spark, root, "driver_submissions")
+    version = _input_version(submissions)
+    drivers = _with_added(_t(spark, root, "drivers"), f"{out}/drivers_added", version)
     result = write_once(
         changes.register_drivers(
-            _t(spark, root, "drivers"), _t(spark, root, "vehicles"), _t(spark, root, "driver_submissions")
+            drivers, _t(spark, root, "vehicles"), submissions
         ),
-        f"{out}/classified",
+        f"{out}/classified/{version}",
     )
     write_once(
         result.filter(F.col("reason").isNull()).select("driver_id", "name", "vehicle_id", "registered_on"),
-        f"{out}/drivers_added",
+        f"{out}/drivers_added/{version}",
     )
-    write_once(result.filter(F.col("reason").isNotNull()), f"{out}/rejected")
+    write_once(result.filter(F.col("reason").isNotNull()), f"{out}/rejected/{version}")
     return result.select("seq", "reason", "driver_id", "name", "vehicle_id", "registered_on")
 
 
 def record_evaluations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Classify evaluation submissions; append accepted evaluations and write rejects."""
     out = out or run_folder(spark, "record_evaluations")
+    submissions = _t(spark, root, "evaluation_submissions")
+    version = _input_version(submissions)
+    evaluations = _with_added(_t(spark, root, "evaluations"), f"{out}/evaluations_added", version)
     result = write_once(
         changes.record_evaluations(
-            _t(spark, root, "drivers"), _t(spark, root, "evaluations"), _t(spark, root, "evaluation_submissions")
+            _t(spark, root, "drivers"), evaluations, submissions
         ),
-        f"{out}/classified",
+        f"{out}/classified/{version}",
     )
-    write_once(changes.accepted_evaluations(result), f"{out}/evaluations_added")
-    write_once(result.filter(F.col("reason").isNotNull()), f"{out}/rejected")
+    write_once(changes.accepted_evaluations(result), f"{out}/evaluations_added/{version}")
+    write_once(result.filter(F.col("reason").isNotNull()), f"{out}/rejected/{version}")
     return result.select("seq", "reason", "evaluation_id", "driver_id", "points", "evaluator", "evaluated_at")
 
 
 def update_drivers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Apply the edits of the change log; write the new drivers table and invalid edits."""
     out = out or run_folder(spark, "update_drivers")
-    new, rejected = changes.update_drivers(
-        _t(spark, root, "drivers"), _t(spark, root, "vehicles"), _t(spark, root, "driver_changes")
-    )
-    write_once(rejected, f"{out}/rejected")
-    return write_once(new, f"{out}/drivers")
+    tables = [_t(spark, root, name) for name in ("drivers", "vehicles", "driver_changes")]
+    version = _input_version(*tables)
+    new, rejected = changes.update_drivers(*tables)
+    write_once(rejected, f"{out}/rejected/{version}")
+    return write_once(new, f"{out}/drivers/{version}")
 
 
 def delete_drivers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Cascade the deletes of the change log; write new drivers and evaluations tables and
     list the surviving ids."""
     out = out or run_folder(spark, "delete_drivers")
-    ids = write_once(changes.delete_ids(_t(spark, root, "driver_changes")), f"{out}/deleted_ids")
-    drivers, evaluations = changes.delete_drivers(_t(spark, root, "drivers"), _t(spark, root, "evaluations"), ids)
-    drivers = write_once(drivers, f"{out}/drivers")
-    evaluations = write_once(evaluations, f"{out}/evaluations")
+    drivers, evaluations, log = (_t(spark, root, name) for name in ("drivers", "evaluations", "driver_changes"))
+    version = _input_version(drivers, evaluations, log)
+    ids = write_once(changes.delete_ids(log), f"{out}/deleted_ids/{version}")
+    drivers, evaluations = changes.delete_drivers(drivers, evaluations, ids)
+    drivers = write_once(drivers, f"{out}/drivers/{version}")
+    evaluations = write_once(evaluations, f"{out}/evaluations/{version}")
     return changes.surviving_ids(drivers, evaluations)
 
 
@@ -526,7 +573,8 @@ def vehicle_sharing_groups(spark: SparkSession, root: str) -> DataFrame:
 def vehicle_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the fleet report (plate order) to ``out`` and read it back."""
     out = out or run_folder(spark, "vehicle_report")
-    return write_once(fleet.vehicle_report(_t(spark, root, "vehicles")), out)
+    vehicles = _t(spark, root, "vehicles")
+    return write_once(fleet.vehicle_report(vehicles), f"{out}/{_input_version(vehicles)}")
 
 
 def evaluation_archive(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -562,20 +610,21 @@ def incremental_scorecards(spark: SparkSession, root: str, out: str | None = Non
     if merged_parts:
         batch = batch.join(spark.read.parquet(*merged_parts).select("seq"), "seq", "left_anti")
     step = version_name(n + 1)
-    batch = write_once(batch, f"{out}/pending/{step}")
-    if batch.limit(1).count() == 0:
+    if batch.isEmpty() and committed_attempt(spark, f"{out}/pending/{step}") is None:
         return incremental.scorecard_totals(totals)
-    new = write_once(incremental.merge_batch(totals, batch), f"{out}/totals/{step}")
+    # A stopped merge left its batch here; it is finished before newer submissions.
+    batch = write_once(batch, f"{out}/pending/{step}")
+    write_once(incremental.merge_batch(totals, batch), f"{out}/totals/{step}")
     write_once(batch.select("seq"), f"{out}/merged/{step}")
     write_once(spark.createDataFrame([(n + 1,)], "version long"), f"{out}/progress/{step}")
-    return incremental.scorecard_totals(new)
+    return incremental_scorecards(spark, root, out)
 
 
 def evaluation_stream_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Ingest ``evaluation_submissions`` under ``root`` as a stream until caught up, and
     return every classified submission. Rerunning with the same ``out`` resumes."""
     out = out or run_folder(spark, "evaluation_stream_ingest")
-    stream = streams.read_submission_stream(spark, root, "evaluation_submissions.parquet")
+    stream = streams.read_submission_table(spark, table_path(root, "evaluation_submissions"))
     last_id = imports.max_id(_t(spark, root, "evaluations"), "evaluation_id")
     streams.start_evaluation_ingest(stream, _t(spark, root, "drivers"), last_id, out).awaitTermination()
     return streams.ingested(spark, out)
@@ -585,7 +634,7 @@ def live_driver_ranking(spark: SparkSession, root: str, out: str | None = None)
     """Stream the submissions into per-driver partials until caught up; rank drivers by
     stored plus streamed evaluations."""
     out = out or run_folder(spark, "live_driver_ranking")
-    stream = streams.read_submission_stream(spark, root, "evaluation_submissions.parquet")
+    stream = streams.read_submission_table(spark, table_path(root, "evaluation_submissions"))
     drivers = _t(spark, root, "drivers")
     streams.start_live_ranking(stream, drivers, out).awaitTermination()
     return streams.live_ranking(spark, drivers, _t(spark, root, "evaluations"), out)
@@ -594,7 +643,7 @@ def live_driver_ranking(spark: SparkSession, root: str, out: str | None = None)
 def windowed_evaluation_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stream the submissions into hourly partial counts until caught up; merge them."""
     out = out or run_folder(spark, "windowed_evaluation_counts")
-    stream = streams.read_submission_stream(spark, root, "evaluation_submissions.parquet")
+    stream = streams.read_submission_table(spark, table_path(root, "evaluation_submissions"))
     streams.start_windowed_counts(stream, out).awaitTermination()
     return streams.windowed_counts(spark, out)
 

@@ -60,6 +60,8 @@ def approx_top_evaluated_drivers(evaluations: DataFrame, share: float = 0.01) ->
 def sampled_system_mean(evaluations: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """System mean estimated from a Bernoulli sample of evaluations (same seed and data,
     same sample)."""
-    sample = evaluations.sample(withReplacement=False, fraction=fraction, seed=seed)
+    # By a hash of the id, so the sample doesn't depend on how the files are split.
+    place = F.pmod(F.xxhash64("evaluation_id", F.lit(seed)), F.lit(1_000_000))
+    sample = evaluations.filter(place < F.lit(round(fraction * 1_000_000)))
     agg = sample.agg(F.count(F.lit(1)).alias("sample_count"), F.sum(points()).cast("long").alias("_p"))
     return agg.select("sample_count", mean_of_points("_p", "sample_count").alias("mean_score"))

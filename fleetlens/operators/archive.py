@@ -27,6 +27,8 @@ def write_evaluation_archive(evaluations: DataFrame, path: str) -> str:
     target = new_attempt(path)
     (
         evaluations.withColumn("month", month_start("evaluated_at"))
+        # Months meet in few files each, and busy months are split.
+        .repartitionByRange("month", "evaluation_id")
         .write.mode("errorifexists")
         .partitionBy("month")
         .parquet(target)

@@ -55,10 +55,11 @@ def write_vehicle_report(vehicles: DataFrame, path: str) -> None:
 
 def driver_roster(drivers: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Every driver with the vehicle's plate, model, type and city, numbered by name."""
-    joined = drivers.join(
+    numbered = number_rows(drivers, [F.asc("name"), F.asc("driver_id")], name="roster_position")
+    joined = numbered.join(
         vehicles.select("vehicle_id", "plate", "model", "vehicle_type", "city"), "vehicle_id", "left"
     )
-    roster = joined.select(
+    return joined.select(
         "driver_id",
         "name",
         "plate",
@@ -68,8 +69,8 @@ def driver_roster(drivers: DataFrame, vehicles: DataFrame) -> DataFrame:
         "registered_on",
         vehicle_caption(fallback="Veículo não encontrado").alias("vehicle_caption"),
         F.coalesce(F.nullif(F.col("city"), F.lit("")), F.lit("N/A")).alias("city_text"),
+        "roster_position",
     )
-    return number_rows(roster, [F.asc("name"), F.asc("driver_id")], name="roster_position")
 
 
 def first_vehicle_by_plate(vehicles: DataFrame):

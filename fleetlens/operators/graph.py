@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from fleetlens.plans.workspace import materialize
 
-MAX_ROUNDS = 10_000
-
 
 def driver_vehicle_edges(drivers: DataFrame, changes: DataFrame) -> DataFrame:
     stored = drivers.select("driver_id")
@@ -35,7 +33,7 @@ def vehicle_sharing_groups(drivers: DataFrame, changes: DataFrame) -> DataFrame:
     """Per stored driver: ``group_id`` (smallest driver id of its group) and group size."""
     edges = materialize(driver_vehicle_edges(drivers, changes), "sharing-edges")
     labels = materialize(drivers.select("driver_id", F.col("driver_id").alias("label")), "sharing-labels")
-    for _ in range(MAX_ROUNDS):
+    while True:
         per_vehicle = edges.join(labels, "driver_id").groupBy("vehicle_id").agg(F.min("label").alias("vl"))
         reached = edges.join(per_vehicle, "vehicle_id").groupBy("driver_id").agg(F.min("vl").alias("nl"))
         stepped = labels.join(reached, "driver_id", "left").select(

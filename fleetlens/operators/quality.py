@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.functions import clean_text, criteria_bad, seconds_between
+from fleetlens.plans.workspace import materialize
 from fleetlens.schemas import CRITERIA, MAX_MODEL_YEAR, MIN_MODEL_YEAR, OWNERSHIP_VALUES, VEHICLE_TYPES
 
 
@@ -122,6 +123,8 @@ def duplicate_evaluations(evaluations: DataFrame, window_seconds: int = 60) -> D
         & (F.col("evaluated_at") <= F.col("a_at") + F.make_dt_interval(secs=F.lit(window_seconds))),
         "inner",
     ).select("evaluation_id", "a_id", seconds_between("evaluated_at", "a_at").alias("delay"))
+    # Written once, their size is known, and few ids needn't shuffle the comments.
+    candidates = materialize(candidates, "double-submissions")
     b_side = evaluations.select("evaluation_id", *content)
     a_side = evaluations.select(F.col("evaluation_id").alias("a_id"), *[F.col(c).alias(f"a_{c}") for c in content])
     verified = candidates.join(b_side, "evaluation_id").join(a_side, "a_id").filter(

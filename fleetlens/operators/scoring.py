@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions import evaluation_count_text, fixed_decimals, medal, points, stars, vehicle_caption
+from fleetlens.functions import evaluation_count_text, fixed_decimals, medal, points, score_out_of_five, stars, vehicle_caption, zoneless_text
 from fleetlens.plans.numbering import number_rows
 from fleetlens.schemas import CRITERIA, CRITERION_LONG_LABELS, CRITERION_SHORT_LABELS
 
@@ -148,12 +148,23 @@ def _newest(evaluations: DataFrame, n: int) -> DataFrame:
     )
 
 
+def recent_evaluation_texts(evaluations: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` newest evaluations of each driver as lines of text: every criterion as
+    ``label: score/5``, then the comment if there is one."""
+    # This view spells one label out.
+    labels = dict(zip(CRITERIA, CRITERION_LONG_LABELS)) | {"maintenance_knowledge": "Conhecimento de Manutenção"}
+    scores = [F.concat(F.lit(f"{label}: "), score_out_of_five(c)) for c, label in labels.items()]
+    comment = F.concat(F.lit("Comentário: "), F.nullif(F.col("comment"), F.lit("")))
+    lines = F.array_compact(F.array(*scores, comment))
+    return _newest(evaluations, n).select("driver_id", "recency", "evaluation_id", lines.alias("lines"))
+
+
 def recent_evaluations(evaluations: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` newest evaluations of each driver with their display captions."""
     newest = _newest(evaluations, n)
     mean = points().cast("double") / F.lit(float(len(CRITERIA)))
     mean_text = fixed_decimals(mean, 1)
-    evaluated_text = F.date_format("evaluated_at", "dd/MM/yyyy HH:mm")
+    evaluated_text = zoneless_text("evaluated_at")
     return newest.select(
         "driver_id",
         "recency",
@@ -370,9 +381,18 @@ def criterion_correlation(evaluations: DataFrame) -> DataFrame:
         for a, b in pairs
     )
     long = evaluations.selectExpr(*sums).selectExpr("n", f"inline(array({entries}))")
+    return correlation_of_sums(long)
+
+
+def correlation_of_sums(sums: DataFrame) -> DataFrame:
+    """``correlation`` of each pair from its count ``n``, sums ``sa, sb``, sums of squares ``qa,
+    qb`` and of products ``pab``."""
+    wide = [f"CAST({c} AS DECIMAL(19, 0)) AS {c}" for c in ("n", "sa", "sb", "qa", "qb", "pab")]
+    long = sums.selectExpr("criterion_a", "criterion_b", *wide)
     return long.selectExpr(
         "criterion_a",
         "criterion_b",
+        # n * q passes 64 bits below a billion evaluations.
         "CASE WHEN n >= 2 AND n * qa - sa * sa > 0 AND n * qb - sb * sb > 0 "
         "THEN CAST(n * pab - sa * sb AS DOUBLE) "
         "/ sqrt(CAST(n * qa - sa * sa AS DOUBLE) * CAST(n * qb - sb * sb AS DOUBLE)) END AS correlation",

@@ -128,8 +128,7 @@ def ranking_changes(
 def most_improved_drivers(drivers: DataFrame, evaluations: DataFrame, k: int = 3) -> DataFrame:
     """Mean of each driver's last ``k`` evaluations minus that of the first ``k``, for
     stored drivers with at least ``2k`` evaluations."""
-    rows = evaluations.filter(F.col("driver_id").isNotNull()).join(drivers.select("driver_id"), "driver_id", "left_semi")
-    rows = rows.select("driver_id", "evaluation_id", "evaluated_at", points().alias("_p"))
+    rows = evaluations.filter(F.col("driver_id").isNotNull()).select("driver_id", "evaluation_id", "evaluated_at", points().alias("_p"))
     first = Window.partitionBy("driver_id").orderBy(F.asc("evaluated_at"), F.asc("evaluation_id"))
     last = Window.partitionBy("driver_id").orderBy(F.desc("evaluated_at"), F.desc("evaluation_id"))
     firsts = (
@@ -145,6 +144,8 @@ def most_improved_drivers(drivers: DataFrame, evaluations: DataFrame, k: int = 3
         .agg(F.sum("_p").alias("_pl"))
     )
     counts = rows.groupBy("driver_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2 * k)
+    # Drivers come last: until here each task keeps k rows of a driver at most.
+    counts = counts.join(drivers.select("driver_id"), "driver_id", "left_semi")
     joined = counts.join(firsts, "driver_id").join(lasts, "driver_id")
     denom = float(len(CRITERIA) * k)
     first_mean = F.col("_pf").cast("double") / F.lit(denom)

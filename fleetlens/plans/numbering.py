@@ -39,7 +39,6 @@ def _cols(items: Sequence[Column | str]) -> list[Column]:
 # compressed Parquet.
 _TARGET_PARTITION_BYTES = 128 * 1024 * 1024
 _SHUFFLE_EXPANSION = 4
-_MAX_PARTITIONS = 100_000
 
 
 def _folder_bytes(spark, path: str) -> int:
@@ -60,7 +59,7 @@ def _partition_count(df: DataFrame, num_partitions: int | None, staged_path: str
     else:
         size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     cores = int(df.sparkSession.sparkContext.defaultParallelism)
-    return max(1, cores, min(_MAX_PARTITIONS, -(-size // _TARGET_PARTITION_BYTES)))
+    return max(1, cores, -(-size // _TARGET_PARTITION_BYTES))
 
 
 def number_rows(

@@ -30,6 +30,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def file_states(spark: SparkSession, paths: list[str]) -> list[tuple[str, int, int]]:
+    """Path, size and modification time of each file."""
+    found = []
+    for path in paths:
+        fs, hpath = _fs(spark, path)
+        status = fs.getFileStatus(hpath)
+        found.append((path, status.getLen(), status.getModificationTime()))
+    return found
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly below ``path`` (empty when it does not exist)."""
     fs, hpath = _fs(spark, path)

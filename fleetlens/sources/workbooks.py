@@ -85,9 +85,13 @@ def parse_workbook(content: bytes) -> list[tuple[int, dict[int, str]]]:
             shared = [_unescape(_text(si)) for si in root.iter(f"{_MAIN}si")]
         sheet = ET.fromstring(book.read(_first_sheet_path(book)))
     rows = []
+    number = 0
     for row in sheet.iter(f"{_MAIN}row"):
-        cells = {}
+        # Positions are optional: a row or cell without one follows the one before it.
+        number = int(row.get("r", number + 1))
+        cells, column = {}, -1
         for c in row.iter(f"{_MAIN}c"):
+            column = _column_index(c.get("r")) if c.get("r") else column + 1
             kind = c.get("t")
             if kind == "inlineStr":
                 node = c.find(f"{_MAIN}is")
@@ -103,8 +107,8 @@ def parse_workbook(content: bytes) -> list[tuple[int, dict[int, str]]]:
                 else:
                     value = _unescape(v.text)
             if value is not None:
-                cells[_column_index(c.get("r", "A"))] = value
-        rows.append((int(row.get("r")), cells))
+                cells[column] = value
+        rows.append((number, cells))
     return rows
 
 
@@ -143,8 +147,8 @@ def _list_files(spark: SparkSession, path: str) -> DataFrame:
     return files.withColumn("path", rel)
 
 
-def _parsed(spark: SparkSession, path: str) -> DataFrame:
-    return _list_files(spark, path).select("path", "content").mapInPandas(_parse_files, _PARSED)
+def _parsed(files: DataFrame) -> DataFrame:
+    return files.select("path", "content").mapInPandas(_parse_files, _PARSED)
 
 
 def read_workbook_headers(spark: SparkSession, path: str) -> DataFrame:
@@ -154,15 +158,24 @@ def read_workbook_headers(spark: SparkSession, path: str) -> DataFrame:
         F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
         F.col("length").alias("size_bytes"),
     )
-    heads = _parsed(spark, path).filter(F.col("source_row").isNull()).select("source_file", "header_cells")
+    heads = _parsed(_list_files(spark, path)).filter(F.col("source_row").isNull()).select("source_file", "header_cells")
     return meta.join(heads, "source_file", "left").select(*[f.name for f in WORKBOOK_FILES.fields])
 
 
 def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
     """Staged rows (all text) of every readable ``.xlsx`` workbook under ``path``."""
+    return _staged(_list_files(spark, path))
+
+
+def read_uploads(uploads: DataFrame) -> DataFrame:
+    """The same rows from a table of uploaded workbooks, ``source_file, content``."""
+    return _staged(uploads.select(F.col("source_file").alias("path"), "content"))
+
+
+def _staged(files: DataFrame) -> DataFrame:
     # Every data row carries its file's header, so each file is decoded once and no
     # join is needed to place the cells.
-    joined = _parsed(spark, path).filter(F.col("source_row").isNotNull())
+    joined = _parsed(files).filter(F.col("source_row").isNotNull())
     fields = []
     for header, field in zip(WORKBOOK_HEADERS, STAGED_FIELDS):
         pos = F.array_position(F.col("header_cells"), F.lit(header))

@@ -1,10 +1,9 @@
 """Evaluation submissions as a stream.
 
 The source is a folder of Parquet files read with ``readStream`` and its declared schema.
-Redelivered copies (same ``seq``) are dropped with ``dropDuplicatesWithinWatermark``,
-with the watermark on the receiving time. Every micro-batch then goes through
-``foreachBatch``:
+Every micro-batch goes through ``foreachBatch``:
 
+* submissions (``seq``) that an earlier epoch had are dropped, however late a copy comes;
 * its outputs are written once to folders named by the batch's epoch; a replayed epoch
   (after a failure) finds its committed output and adds no copies;
 * values carried across epochs (the next free evaluation id) are read from earlier
@@ -27,11 +26,9 @@ from fleetlens.functions import hour_start, ntz_literal, points, scores_in_domai
 from fleetlens.operators.changes import classify_evaluation_submissions
 from fleetlens.operators.scoring import driver_totals, mean_of_points
 from fleetlens.plans.numbering import number_rows
-from fleetlens.plans.storage import committed_versions, version_name, write_once
+from fleetlens.plans.storage import committed_versions, is_folder, version_name, write_once
 from fleetlens.schemas import CRITERIA, EVALUATION_SUBMISSIONS
 
-DEDUPE_DELAY = "1 hour"
-
 PROGRESS = T.StructType([T.StructField("accepted", T.LongType())])
 CLASSIFIED = T.StructType(
     [
@@ -64,20 +61,20 @@ WINDOW_PARTIAL = T.StructType(
 )
 
 
-def _as_instant(c: str) -> F.Column:
-    """A zone-less timestamp as an instant (its wall time read as UTC), for watermarks."""
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(c))
-    return F.timestamp_micros(micros)
-
-
 def read_submission_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of evaluation submissions from the Parquet files in ``folder``, one row per
-    ``seq`` (copies delivered again are dropped)."""
+    """Stream of evaluation submissions from the Parquet files in ``folder``, as delivered."""
     reader = spark.readStream.schema(EVALUATION_SUBMISSIONS).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(folder).withColumn("_received", _as_instant("received_at"))
-    return stream.withWatermark("_received", DEDUPE_DELAY).dropDuplicatesWithinWatermark(["seq"]).drop("_received")
+    return reader.parquet(folder)
+
+
+def read_submission_table(spark: SparkSession, path: str) -> DataFrame:
+    """The same stream from a table at ``path``, either a folder of files or one file."""
+    if is_folder(spark, path):
+        return read_submission_stream(spark, path)
+    folder, _, name = path.rpartition("/")
+    return read_submission_stream(spark, folder, name)
 
 
 def _epoch_paths(spark: SparkSession, path: str, before: int | None = None) -> list[str]:
@@ -101,6 +98,15 @@ def _write_epoch(df: DataFrame, path: str, epoch: int) -> DataFrame:
     return write_once(df, f"{path}/{version_name(epoch)}")
 
 
+def _new_submissions(batch: DataFrame, out: str, epoch: int) -> DataFrame:
+    """The submissions of a micro-batch that no earlier epoch had, one row per seq, written
+    once to ``out/received``. There is no time limit: a copy is dropped however late it comes,
+    and a first delivery counts however late it is."""
+    earlier = _read_epochs(batch.sparkSession, f"{out}/received", EVALUATION_SUBMISSIONS, before=epoch)
+    new = batch.dropDuplicates(["seq"]).join(earlier.select("seq"), "seq", "left_anti")
+    return _write_epoch(new.select(*batch.columns), f"{out}/received", epoch)
+
+
 def _run(stream: DataFrame, handle, out: str, available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -121,7 +127,7 @@ def start_evaluation_ingest(
         spark = batch.sparkSession
         earlier = _read_epochs(spark, f"{out}/progress", PROGRESS, before=epoch)
         used = earlier.agg(F.sum("accepted")).first()[0] or 0
-        marked = classify_evaluation_submissions(drivers, batch.dropDuplicates(["seq"]))
+        marked = classify_evaluation_submissions(drivers, _new_submissions(batch, out, epoch))
         accepted = number_rows(marked.filter(F.col("reason").isNull()), ["seq"], name="_rank").withColumn(
             "evaluation_id", F.col("_rank") + F.lit(stored_max_id + used)
         ).drop("_rank")
@@ -162,20 +168,17 @@ def ingested(spark: SparkSession, out: str) -> DataFrame:
 # --- live ranking ------------------------------------------------------------------
 
 
-def counted_submissions(batch: DataFrame, drivers: DataFrame) -> DataFrame:
-    """Submissions that count: a stored driver and seven scores within 1..5."""
-    return batch.filter(scores_in_domain()).join(drivers.select("driver_id"), "driver_id", "left_semi")
-
-
 def start_live_ranking(stream: DataFrame, drivers: DataFrame, out: str, available_now: bool = True) -> StreamingQuery:
     """Per micro-batch, per-driver count and points of counted submissions, stored as
     partials under ``out/partials``."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
         partial = (
-            counted_submissions(batch.dropDuplicates(["seq"]), drivers)
+            _new_submissions(batch, out, epoch)
+            .filter(scores_in_domain())
             .groupBy("driver_id")
             .agg(F.count(F.lit(1)).alias("evaluation_count"), F.sum(points()).cast("long").alias("points_sum"))
+            .join(drivers.select("driver_id"), "driver_id", "left_semi")
         )
         _write_epoch(partial, f"{out}/partials", epoch)
 
@@ -201,11 +204,10 @@ def live_ranking(spark: SparkSession, drivers: DataFrame, evaluations: DataFrame
 def start_windowed_counts(stream: DataFrame, out: str, lateness: str = "1 hour", available_now: bool = True) -> StreamingQuery:
     """Per micro-batch and hour of submission: on-time and late counts and the on-time
     valid score sums, stored as partials. A submission is late when it was received more
-    than ``lateness`` after its window closed. Windows are closed for on-time counting
-    once ``out/closed`` lists them; late arrivals still add to ``late_count``."""
+    than ``lateness`` after its window closed."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        rows = batch.dropDuplicates(["seq"]).withColumn("window_start", hour_start("submitted_at"))
+        rows = _new_submissions(batch, out, epoch).withColumn("window_start", hour_start("submitted_at"))
         end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
         late = F.col("received_at") > end + F.expr(f"INTERVAL {lateness}")
         valid_on_time = ~late & scores_in_domain()
@@ -214,17 +216,8 @@ def start_windowed_counts(stream: DataFrame, out: str, lateness: str = "1 hour",
             F.count_if(late).cast("long").alias("late_count"),
             F.sum(F.when(valid_on_time, points())).cast("long").alias("points_sum"),
             F.count_if(valid_on_time).cast("long").alias("valid_count"),
-            F.max("received_at").alias("_seen"),
         )
-        _write_epoch(partial.drop("_seen"), f"{out}/partials", epoch)
-        # Windows whose lateness limit has passed by the latest receiving time seen so far
-        # can no longer gain on-time submissions: record them as closed.
-        seen = batch.agg(F.max("received_at")).first()[0]
-        if seen is not None:
-            closed = partial.select("window_start").filter(
-                F.col("window_start") + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {lateness}") < ntz_literal(seen)
-            )
-            _write_epoch(closed, f"{out}/closed", epoch)
+        _write_epoch(partial, f"{out}/partials", epoch)
 
     return _run(stream, handle, out, available_now)
 
@@ -247,9 +240,10 @@ def windowed_counts(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
-def closed_window_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The merged counts of the windows already closed for on-time submissions, as
-    recorded by the stream. Their ``submission_count`` and ``mean_score`` can no longer
-    change; ``late_count`` still grows with very late arrivals."""
-    closed = _read_epochs(spark, f"{out}/closed", T.StructType([T.StructField("window_start", T.TimestampNTZType())]))
-    return windowed_counts(spark, out).join(closed.distinct(), "window_start", "left_semi")
+def closed_window_counts(spark: SparkSession, out: str, lateness: str = "1 hour") -> DataFrame:
+    """The merged counts of the windows that are closed: by the latest receiving time of any
+    epoch, their lateness limit has passed. Their ``submission_count`` and ``mean_score`` can
+    no longer change; ``late_count`` still grows with very late arrivals."""
+    seen = _read_epochs(spark, f"{out}/received", EVALUATION_SUBMISSIONS).agg(F.max("received_at")).first()[0]
+    limit = F.col("window_end") + F.expr(f"INTERVAL {lateness}")
+    return windowed_counts(spark, out).filter(limit < ntz_literal(seen) if seen else F.lit(False))

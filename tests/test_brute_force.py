@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetlens import jobs
 from fleetlens.plans.numbering import number_rows
-from fleetlens.plans.storage import committed_attempt
+from fleetlens.plans.storage import committed_versions
 from fleetlens.schemas import CRITERIA
 
 
@@ -139,7 +139,7 @@ def test_write_jobs_rerun_without_duplicates(spark, sf001):
     first = sorted(map(tuple, jobs.import_vehicle_workbooks(spark, sf001, out).collect()), key=str)
     again = sorted(map(tuple, jobs.import_vehicle_workbooks(spark, sf001, out).collect()), key=str)
     assert first == again
-    added = spark.read.parquet(committed_attempt(spark, f"{out}/vehicles_added"))
+    added = spark.read.parquet(committed_versions(spark, f"{out}/vehicles_added")[0][1])
     assert added.count() == added.select("vehicle_id").distinct().count() == sum(1 for r in first if r[2] is None)
 
     out2 = tempfile.mkdtemp(prefix="fleetlens-replay-")

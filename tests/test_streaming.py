@@ -38,11 +38,38 @@ def test_ingest_over_batches_and_restart(spark, sf001):
     assert len(os.listdir(f"{out}/classified")) >= 3
 
 
-def test_windowed_counts_close_windows(spark, sf001):
+def _batches(spark, sf001, *filters):
+    """A folder table that grows by one delivery at a time."""
+    subs = read_table(spark, sf001, "evaluation_submissions").dropDuplicates(["seq"])
+    folder = f"{tempfile.mkdtemp(prefix='fleetlens-source-')}/evaluation_submissions.parquet"
+    for condition in filters:
+        subs.filter(condition).coalesce(1).write.parquet(folder, mode="append")
+        yield folder, subs
+
+
+def test_each_seq_counts_once_however_late(spark, sf001):
+    drivers = read_table(spark, sf001, "drivers")
+    out = tempfile.mkdtemp(prefix="fleetlens-live-")
+    # The newest rows come first, the rest weeks late, and some come again.
+    for folder, subs in _batches(spark, sf001, "seq % 3 = 0 and seq > 50", "seq % 3 > 0 or seq <= 50", "seq % 5 = 0"):
+        streams.start_windowed_counts(streams.read_submission_table(spark, folder), out).awaitTermination()
+        streams.start_live_ranking(streams.read_submission_table(spark, folder), drivers, f"{out}/live").awaitTermination()
+    counts = streams.windowed_counts(spark, out).agg(F.sum(F.col("submission_count") + F.col("late_count"))).first()[0]
+    assert counts == subs.count()
+    streamed = streams.live_ranking(spark, drivers, read_table(spark, sf001, "evaluations").limit(0), f"{out}/live")
+    accepted = changes.record_evaluations(drivers, read_table(spark, sf001, "evaluations"), subs).filter("reason is null")
+    assert streamed.agg(F.sum("evaluation_count")).first()[0] == accepted.count()
+
+
+def test_windows_close_in_a_later_batch(spark, sf001):
     out = tempfile.mkdtemp(prefix="fleetlens-windows-")
-    stream = streams.read_submission_stream(spark, sf001, "evaluation_submissions.parquet")
-    streams.start_windowed_counts(stream, out).awaitTermination()
-    merged = streams.windowed_counts(spark, out)
-    closed = streams.closed_window_counts(spark, out)
-    assert 0 < closed.count() <= merged.count()
-    assert closed.exceptAll(merged).count() == 0
+    early = F.col("received_at") < F.lit("2025-01-01 00:00:00").cast("timestamp_ntz")
+    open_windows = None
+    for folder, _ in _batches(spark, sf001, early, ~early):
+        streams.start_windowed_counts(streams.read_submission_table(spark, folder), out).awaitTermination()
+        closed = streams.closed_window_counts(spark, out)
+        if open_windows is None:
+            open_windows = streams.windowed_counts(spark, out).join(closed, "window_start", "left_anti").select("window_start").collect()
+    assert open_windows
+    found = {r.window_start for r in closed.collect()}
+    assert {r.window_start for r in open_windows} <= found
