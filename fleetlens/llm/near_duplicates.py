@@ -10,8 +10,8 @@ every link, with token-combination prefixes:
   have shingles. In a prefix of 7/12 they must then have two shared shingles side by side.
   So pairs of neighbouring frequent shingles are the keys there.
 
-Equal sets are one class from the start. A class is first compared with the smallest class of
-each of its index lists. That joins groups of copies without pairing all their members. Then
+Equal sets are one class from the start. A class is first compared with one other, the class
+that comes first in most of its index lists. That joins groups of copies without pairing all their members. Then
 only classes of different groups that still share a list are compared. Before sets are
 compared, sizes and 1024-bit parity sketches rule out most pairs: where the parity of a cell
 differs, so do the sets.
@@ -248,7 +248,10 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
         F.first("n").alias("n"), F.first("sketch").alias("sketch"), F.min("doc_id").alias("doc_id")
     )
     lists = materialize(index_lists(documents, _frequent_shingles(described)), "index-lists")
-    stars = lists.select(F.col("leader").alias("a"), F.col("class").alias("b")).distinct()
+    # Each class first meets the one class that leads most of its lists.
+    met = lists.groupBy("class", "leader").agg(F.count("*").alias("lists"))
+    stars = met.groupBy(F.col("class").alias("b")).agg(F.max_by("leader", F.struct("lists", "leader")).alias("a"))
+    stars = materialize(stars.select("a", "b"), "first-pairs")
     links = materialize(verified(stars, classes, documents), "links")
     groups = components(links)
 
