@@ -13,7 +13,7 @@ every link, with token-combination prefixes:
 Equal sets are one class from the start. A class is first compared with one other, the class
 that comes first in most of its index lists. That joins groups of copies without pairing all their members. Then
 only classes of different groups that still share a list are compared. Before sets are
-compared, sizes and 1024-bit parity sketches rule out most pairs: where the parity of a cell
+compared, sizes and parity sketches rule out most pairs: where the parity of a cell
 differs, so do the sets.
 
 Sets hold 64-bit shingle hashes; classes are named by a 64-bit hash of the set.
@@ -39,6 +39,8 @@ _COUNTED = 1 << 21
 #: Frequent shingles are those with more than this part of all uses, so they are as many at most.
 _FREQUENT_PART = 1_000_000
 _FREQUENT_LEAST = 50
+#: Sets with 1024-bit sketches; larger ones have 8192 bits.
+_SHORT_SET = 1200
 #: Ids that go to all tasks at once, 16 MB.
 _BROADCAST_IDS = 2_000_000
 _BASE = 0x9E3779B97F4A7C15
@@ -78,8 +80,9 @@ def _class_of(shingles: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def _sketch(shingles: np.ndarray) -> bytes:
-    odd = np.bincount((shingles >> np.uint64(54)).astype(np.int64), minlength=1024) & 1
+def _sketch(shingles: np.ndarray) -> list[int]:
+    bits = 10 if len(shingles) <= _SHORT_SET else 13
+    odd = np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits) & 1
     return np.packbits(odd.astype(np.uint8)).view("<i8").tolist()
 
 
@@ -201,7 +204,9 @@ def verified(pairs: DataFrame, classes: DataFrame, documents: DataFrame) -> Data
     )
     # Sets that differ in d shingles have (n_a + n_b - d) / 2 in common.
     possible = 100 * F.least("n_a", "n_b") >= 75 * F.greatest("n_a", "n_b")
-    near = both.filter(possible & (7 * apart <= F.col("n_a") + F.col("n_b")))
+    # Sketches of different sizes can't be compared.
+    close = (F.size("sketch_a") != F.size("sketch_b")) | (7 * apart <= F.col("n_a") + F.col("n_b"))
+    near = both.filter(possible & close)
     near = materialize(near.select("a", "b", "doc_id_a", "doc_id_b", "n_a", "n_b"), "candidates")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
