@@ -41,8 +41,8 @@ _FREQUENT_PART = 1_000_000
 _FREQUENT_LEAST = 50
 #: Sets with 1024-bit sketches; larger ones have 8192 bits.
 _SHORT_SET = 1200
-#: Ids that go to all tasks at once, 16 MB.
-_BROADCAST_IDS = 2_000_000
+#: Pairs that go to all tasks at once, 32 bytes each.
+_BROADCAST_PAIRS = 500_000
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(5).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -86,29 +86,34 @@ def _sketch(shingles: np.ndarray) -> list[int]:
     return np.packbits(odd.astype(np.uint8)).view("<i8").tolist()
 
 
+def _source() -> Column:
+    """Names the text of a row: its doc_id, or a hash of the text for rows without one."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("source")
+
+
 def describe(documents: DataFrame) -> DataFrame:
-    """A row for each document, ``doc_id, n, class, sketch`` (no class without words), and rows
-    with shingles that a task met repeatedly: ``shingles, uses``."""
+    """A row for each document, ``doc_id, source, n, class, sketch`` (no class without words), and
+    rows with shingles that a task met repeatedly: ``shingles, uses``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met, held, size = set(), [], 0
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int64())]
+        kinds = [*[pa.int64()] * 4, *[pa.list_(pa.int64())] * 3]
 
         def batch_of(rows: list[tuple]) -> pa.RecordBatch:
-            names = ["doc_id", "n", "class", "sketch", "shingles", "uses"]
+            names = ["doc_id", "source", "n", "class", "sketch", "shingles", "uses"]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
 
         def repeated() -> pa.RecordBatch:
             found, uses = np.unique(np.concatenate(held), return_counts=True)
             often = uses > 2
-            return batch_of([(None, -1, None, None, found[often].view(np.int64), uses[often])])
+            return batch_of([(None, None, -1, None, None, found[often].view(np.int64), uses[often])])
 
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+            for doc_id, source, text in zip(batch["doc_id"].to_pylist(), batch["source"].to_pylist(), batch["text"]):
                 shingles = shingle_set(text.as_py())
                 name = _class_of(shingles) if len(shingles) else None
-                rows.append((doc_id, len(shingles), name, _sketch(shingles), None, None))
+                rows.append((doc_id, source, len(shingles), name, _sketch(shingles), None, None))
                 if name is not None and name not in met:
                     met.add(name)
                     held.append(shingles)
@@ -121,8 +126,8 @@ def describe(documents: DataFrame) -> DataFrame:
         if held:
             yield repeated()
 
-    schema = "doc_id long, n long, class long, sketch array<long>, shingles array<long>, uses array<long>"
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+    schema = "doc_id long, source long, n long, class long, sketch array<long>, shingles array<long>, uses array<long>"
+    return documents.select(F.col("doc_id").cast("long"), _source(), "text").mapInArrow(run, schema)
 
 
 def _frequent_shingles(described: DataFrame) -> np.ndarray:
@@ -191,13 +196,11 @@ def index_lists(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
     return rows.select("key", "class").mapInArrow(shared, "key long, class long, leader long")
 
 
-def _similar(n_a: Column, n_b: Column, common: Column) -> Column:
-    return 100 * common >= 75 * (n_a + n_b - common)
-
-
 def verified(pairs: DataFrame, classes: DataFrame, documents: DataFrame) -> DataFrame:
-    """The ``pairs`` (``a, b``) of classes that link."""
-    sides = [classes.select(*[F.col(c).alias(f"{c}_{s}") for c in ("class", "n", "sketch", "doc_id")]) for s in "ab"]
+    """The ``pairs`` (``a, b``) of classes that link.
+
+    Texts are shuffled, not their sets: compressed, they take a fraction of the room."""
+    sides = [classes.select(*[F.col(c).alias(f"{c}_{s}") for c in ("class", "n", "sketch", "source")]) for s in "ab"]
     both = pairs.join(sides[0], F.col("a") == F.col("class_a")).join(sides[1], F.col("b") == F.col("class_b"))
     apart = F.aggregate(
         F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x
@@ -206,39 +209,34 @@ def verified(pairs: DataFrame, classes: DataFrame, documents: DataFrame) -> Data
     possible = 100 * F.least("n_a", "n_b") >= 75 * F.greatest("n_a", "n_b")
     # Sketches of different sizes can't be compared.
     close = (F.size("sketch_a") != F.size("sketch_b")) | (7 * apart <= F.col("n_a") + F.col("n_b"))
-    near = both.filter(possible & close)
-    near = materialize(near.select("a", "b", "doc_id_a", "doc_id_b", "n_a", "n_b"), "candidates")
+    near = materialize(both.filter(possible & close).select("a", "b", "source_a", "source_b"), "candidates")
+    few = near.count() <= _BROADCAST_PAIRS  # else the texts are shuffled to the pairs
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shingle_set(t.as_py()) for t in batch["text"]]
-            names = pa.array([_class_of(x) for x in found], pa.int64())
-            lists = pa.array([x.tobytes() for x in found], pa.binary())
-            yield pa.RecordBatch.from_arrays([names, lists], ["class", "set"])
-
-    needed = materialize(near.select(F.explode(F.array("doc_id_a", "doc_id_b")).alias("doc_id")).distinct(), "compared")
-    if needed.count() <= _BROADCAST_IDS:  # else the texts are shuffled
-        needed = F.broadcast(needed)
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(needed, "doc_id", "left_semi")
-    # Rows may share a doc_id; every class keeps one copy of its set.
-    found = texts.select("text").mapInArrow(sets, "class long, set binary").dropDuplicates(["class"])
-    found = materialize(found, "shingle-sets")
+    def with_text(wanted: DataFrame, side: str) -> DataFrame:
+        texts = documents.select(_source().alias(f"source_{side}"), F.col("text").alias(f"text_{side}"))
+        return texts.join(F.broadcast(wanted) if few else wanted, f"source_{side}").drop(f"source_{side}")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, x, x_class = None, None, None
         for batch in batches:
-            common = [
-                len(np.intersect1d(np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64), True))
-                for x, y in zip(batch["set_a"], batch["set_b"])
-            ]
-            columns = [batch[c] for c in ("a", "b", "n_a", "n_b")] + [pa.array(common, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "n_a", "n_b", "common"])
-
-    with_sets = near.join(found.select(F.col("class").alias("a"), F.col("set").alias("set_a")), "a")
-    with_sets = with_sets.join(found.select(F.col("class").alias("b"), F.col("set").alias("set_b")), "b")
-    compared = with_sets.select("a", "b", "n_a", "n_b", "set_a", "set_b").mapInArrow(
-        compare, "a long, b long, n_a long, n_b long, common long"
-    )
-    return compared.filter(_similar(F.col("n_a"), F.col("n_b"), F.col("common"))).select("a", "b")
+            linked = []
+            for a, b, text_a, text_b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), batch["text_a"], batch["text_b"]):
+                text_a = text_a.as_py()
+                if text_a != last:  # rows with the same first text mostly follow each other
+                    last, x = text_a, shingle_set(text_a)
+                    x_class = _class_of(x)
+                y = shingle_set(text_b.as_py())
+                # Rows may share a doc_id and yet have texts of other classes.
+                if x_class == a and _class_of(y) == b:
+                    common = len(np.intersect1d(x, y, True))
+                    if 100 * common >= 75 * (len(x) + len(y) - common):
+                        linked.append((a, b))
+            columns = zip(*linked) if linked else ([], [])
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b"])
+
+    first = with_text(near.select("a", "source_a").distinct(), "a")
+    second = with_text(near.select("a", "b", "source_b"), "b")
+    return second.join(first, "a").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
 def group_near_duplicates(documents: DataFrame) -> DataFrame:
@@ -250,7 +248,7 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     described = materialize(describe(documents), "shingled")
     rows = described.filter("n >= 0")
     classes = rows.filter("n > 0").groupBy("class").agg(
-        F.first("n").alias("n"), F.first("sketch").alias("sketch"), F.min("doc_id").alias("doc_id")
+        F.first("n").alias("n"), F.first("sketch").alias("sketch"), F.coalesce(F.min("doc_id"), F.min("source")).alias("source")
     )
     lists = materialize(index_lists(documents, _frequent_shingles(described)), "index-lists")
     # Each class first meets the one class that leads most of its lists.

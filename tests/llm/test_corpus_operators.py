@@ -122,6 +122,10 @@ def test_near_duplicates_match_all_pairs(spark, nothing):
         if k % 6:
             words[_RANDOM.randrange(len(words))] = "edit"
         rows.append((100 + k, " ".join(words)))
+    # Texts without doc_id link others, and a doc_id may stand for different texts.
+    words = _prose(40).split()
+    chain = [words[:36], words[3:40], words]
+    rows += [(300, " ".join(chain[0])), (None, " ".join(chain[2])), (301, " ".join(chain[1])), (300, _prose(50))]
     sets = []
     for _, text in rows:
         words = (text or "").lower().split()
