@@ -5,10 +5,11 @@ every link, with token-combination prefixes:
 
 * Shingles are ordered with rare ones first. Similar sets can't differ in all of the first
   quarter of their shingles, so rare shingles in that prefix are index keys on their own.
-* Frequent shingles would make huge index lists. If two similar sets share no rare shingle,
-  all they share is frequent, and they differ in at most a third as many places as they
-  have shingles. In a prefix of 7/12 they must then have two shared shingles side by side.
-  So pairs of neighbouring frequent shingles are the keys there.
+* Frequent shingles would make huge index lists. They matter only to sets with too few rare
+  ones to fill that prefix. If two such sets share no rare shingle, all they share is
+  frequent, and they differ in at most a third as many places as they have shingles. In a
+  prefix of 7/12 they must then have two shared shingles side by side. So pairs of
+  neighbouring frequent shingles are the keys there.
 
 Equal sets are one class from the start. A class is first compared with one other, the class
 that comes first in most of its index lists. That joins groups of copies without pairing all their members. Then
@@ -146,6 +147,8 @@ def prefix_keys(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     at = np.searchsorted(frequent, shingles)
     often = (frequent[np.minimum(at, len(frequent) - 1)] == shingles) if len(frequent) else np.zeros(n, bool)
     rare = shingles[~often]
+    if len(rare) >= single:
+        return rare[:single]
     ordered = np.concatenate([rare, shingles[often]])[: n // 3 + 2 + single]
     shared = ordered[len(rare) :]
     neighbours = (shared[:-1] * np.uint64(_BASE)) ^ shared[1:]
@@ -270,9 +273,12 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
         .agg(F.max_by("component", "n").alias("largest"), F.count("*").alias("groups"))
         .filter("groups > 1")
     )
-    members = materialize(members.join(largest, "key"), "apart")
-    small = members.filter("component != largest").select("key", F.col("class").alias("x"), F.col("component").alias("own"))
-    apart = members.join(small, "key").filter("component != own")
+    members = materialize(members.join(largest, "key").join(classes.select("class", "n"), "class"), "apart")
+    small = members.filter("component != largest").select(
+        "key", F.col("class").alias("x"), F.col("component").alias("own"), F.col("n").alias("size")
+    )
+    # Sets whose sizes differ by more than a quarter can't be similar.
+    apart = members.join(small, "key").filter("component != own and 4 * least(n, size) >= 3 * greatest(n, size)")
     pairs = apart.select(F.least("class", "x").alias("a"), F.greatest("class", "x").alias("b")).distinct()
     more = verified(pairs.join(stars, ["a", "b"], "left_anti"), classes, documents)
     groups = components(links.union(more))
