@@ -12,10 +12,13 @@ every link, with token-combination prefixes:
   neighbouring frequent shingles are the keys there.
 
 Equal sets are one class from the start. A class is first compared with one other, the class
-that comes first in most of its index lists. That joins groups of copies without pairing all their members. Then
-only classes of different groups that still share a list are compared. Before sets are
-compared, sizes and parity sketches rule out most pairs: where the parity of a cell
-differs, so do the sets.
+that leads most of its index lists. The set with the fewest rare shingles leads a list: among
+edited copies of a text, it is the one nearest to all. That joins groups of copies without
+pairing all their members. Then only classes of different groups that still share a list are
+compared. Sets that meet in the list of a frequent key, and not in that of a rare shingle,
+share frequent shingles only, so heavily edited copies drop out of such lists unpaired. Before
+sets are compared, sizes and parity sketches rule out most other pairs: where the parity of a
+cell differs, so do the sets.
 
 Sets hold 64-bit shingle hashes; classes are named by a 64-bit hash of the set.
 """
@@ -140,63 +143,71 @@ def _frequent_shingles(described: DataFrame) -> np.ndarray:
     return np.sort(often.toPandas()["shingles"].to_numpy(np.int64).view(np.uint64))
 
 
-def prefix_keys(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """The index keys of a set."""
+def prefix_keys(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, int]:
+    """The index keys of a set, even for rare shingles and odd for frequent ones, and the number of
+    its rare shingles."""
     n = len(shingles)
     single = n - -(-3 * n // 4) + 1
     at = np.searchsorted(frequent, shingles)
     often = (frequent[np.minimum(at, len(frequent) - 1)] == shingles) if len(frequent) else np.zeros(n, bool)
-    rare = shingles[~often]
-    if len(rare) >= single:
-        return rare[:single]
-    ordered = np.concatenate([rare, shingles[often]])[: n // 3 + 2 + single]
-    shared = ordered[len(rare) :]
-    neighbours = (shared[:-1] * np.uint64(_BASE)) ^ shared[1:]
-    # Sets under 24 shingles may be too small for neighbours; their partners have up to 31.
-    singles = ordered[:single] if n < 32 else rare[:single]
-    return singles if n < 24 else np.concatenate([singles, neighbours])
+    rare, shared = shingles[~often], shingles[often]
+    keys = [rare[:single] & ~np.uint64(1)]
+    if len(rare) < single:
+        # Sets under 24 shingles may be too small for neighbours; their partners have up to 31.
+        if n < 32:
+            keys.append(shared[: single - len(rare)] | np.uint64(1))
+        if n >= 24:
+            shared = shared[: n // 3 + 2 + single - len(rare)]
+            keys.append((shared[:-1] * np.uint64(_BASE)) ^ shared[1:] | np.uint64(1))
+    return np.concatenate(keys), len(rare)
 
 
 def index_lists(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """``key, class, leader``: the index lists with two or more classes, and their smallest."""
+    """The index lists with two or more classes, ``key, class, rare, leader, leader_rare``: a row for
+    each class but the leader, which has the fewest rare shingles."""
     known = documents.sparkSession.sparkContext.broadcast(frequent)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met = set()
         for batch in batches:
-            names, lists = [], []
+            names, counts, lists = [], [], []
             for text in batch["text"]:
                 shingles = shingle_set(text.as_py())
                 name = _class_of(shingles)
                 if len(shingles) and name not in met:
                     met.add(name)
                     names.append(name)
-                    lists.append(prefix_keys(shingles, known.value).view(np.int64))
+                    found, rare = prefix_keys(shingles, known.value)
+                    counts.append(rare)
+                    lists.append(found.view(np.int64))
             if len(met) > _COUNTED:
                 met = set()
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(lists, pa.list_(pa.int64()))], ["class", "keys"])
+            columns = [pa.array(names, pa.int64()), pa.array(counts, pa.int64()), pa.array(lists, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["class", "rare", "keys"])
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Keeps the classes of a key that has several; rows come sorted by key and class."""
-        key = first = last = None
+        """Keeps the classes of a key that has several; rows come sorted by key, rare and class."""
+        carried = None  # the first and the last row of the key met last
         for batch in batches:
-            k, c = batch["key"].to_numpy(), batch["class"].to_numpy()
-            if not len(k):
+            rows = np.stack([batch[name].to_numpy() for name in ("key", "class", "rare")])
+            if not rows.shape[1]:
                 continue
-            if key is not None:
-                k, c = np.concatenate([[key], k]), np.concatenate([[last], c])
-            new_key = np.concatenate([[True], k[1:] != k[:-1]])
-            leaders = c[np.maximum.accumulate(np.where(new_key, np.arange(len(k)), 0))]
-            if key is not None:
-                leaders[: np.argmax(new_key[1:]) + 1 if new_key[1:].any() else len(k)] = first
-            follows = np.concatenate([[False], (k[1:] == k[:-1]) & (c[1:] != c[:-1])])
-            out = [pa.array(x[follows], pa.int64()) for x in (k, c, leaders)]
-            yield pa.RecordBatch.from_arrays(out, ["key", "class", "leader"])
-            key, first, last = k[-1], leaders[-1], c[-1]
-
-    listed = documents.select("text").mapInArrow(keys, "class long, keys array<long>")
-    rows = listed.select("class", F.explode("keys").alias("key")).repartition("key").sortWithinPartitions("key", "class")
-    return rows.select("key", "class").mapInArrow(shared, "key long, class long, leader long")
+            if carried is not None:
+                rows = np.concatenate([carried, rows], axis=1)
+            key, name, rare = rows
+            new_key = np.concatenate([[True], key[1:] != key[:-1]])
+            leader = np.maximum.accumulate(np.where(new_key, np.arange(len(key)), 0))
+            follows = ~new_key & (name != np.roll(name, 1))
+            if carried is not None:
+                follows[:2] = False
+            out = [pa.array(x[follows]) for x in (key, name, rare, name[leader], rare[leader])]
+            yield pa.RecordBatch.from_arrays(out, ["key", "class", "rare", "leader", "leader_rare"])
+            carried = rows[:, [leader[-1], -1]]
+
+    listed = documents.select("text").mapInArrow(keys, "class long, rare long, keys array<long>")
+    rows = listed.select(F.explode("keys").alias("key"), "class", "rare")
+    rows = rows.repartition("key").sortWithinPartitions("key", "rare", "class")
+    return rows.mapInArrow(shared, "key long, class long, rare long, leader long, leader_rare long")
 
 
 def verified(pairs: DataFrame, classes: DataFrame, documents: DataFrame) -> DataFrame:
@@ -262,23 +273,31 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     groups = components(links)
 
     # What is still apart but shares an index list: the smaller groups against the others.
-    members = lists.select("key", "class").union(lists.select("key", F.col("leader").alias("class"))).distinct()
-    members = members.join(groups.withColumnRenamed("node", "class"), "class", "left").select(
-        "key", "class", F.coalesce("component", "class").alias("component")
+    leaders = lists.select("key", F.col("leader").alias("class"), F.col("leader_rare").alias("rare"))
+    members = lists.select("key", "class", "rare").union(leaders.distinct())
+    members = members.join(classes.select("class", "n"), "class").join(groups.withColumnRenamed("node", "class"), "class", "left")
+    members = members.select(
+        "key",
+        "class",
+        "n",
+        # As many shingles it can share with those of the list that it meets in no other way.
+        F.when(F.col("key") % 2 == 0, F.col("n")).otherwise(F.col("n") - F.col("rare")).alias("common"),
+        F.coalesce("component", "class").alias("component"),
     )
     largest = (
         members.groupBy("key", "component")
-        .agg(F.count("*").alias("n"))
+        .agg(F.count("*").alias("n"), F.min("n").alias("least"))
         .groupBy("key")
-        .agg(F.max_by("component", "n").alias("largest"), F.count("*").alias("groups"))
+        .agg(F.max_by("component", "n").alias("largest"), F.count("*").alias("groups"), F.min("least").alias("least"))
         .filter("groups > 1")
     )
-    members = materialize(members.join(largest, "key").join(classes.select("class", "n"), "class"), "apart")
+    # Similar sets have 3/7 of their summed sizes in common, and sizes within a quarter of each other.
+    able = members.join(largest, "key").filter("7 * common >= 3 * (n + greatest(least, 0.75 * n))")
+    members = materialize(able.drop("least", "groups"), "apart")
     small = members.filter("component != largest").select(
-        "key", F.col("class").alias("x"), F.col("component").alias("own"), F.col("n").alias("size")
+        "key", F.col("class").alias("x"), F.col("component").alias("own"), F.col("n").alias("size"), F.col("common").alias("most")
     )
-    # Sets whose sizes differ by more than a quarter can't be similar.
-    apart = members.join(small, "key").filter("component != own and 4 * least(n, size) >= 3 * greatest(n, size)")
+    apart = members.join(small, "key").filter("component != own and 7 * least(common, most) >= 3 * (n + size)")
     pairs = apart.select(F.least("class", "x").alias("a"), F.greatest("class", "x").alias("b")).distinct()
     more = verified(pairs.join(stars, ["a", "b"], "left_anti"), classes, documents)
     groups = components(links.union(more))
