@@ -16,7 +16,8 @@ that leads most of its index lists. The set with the fewest rare shingles leads
 edited copies of a text, it is the one nearest to all. That joins groups of copies without
 pairing all their members. Then only classes of different groups that still share a list are
 compared. Sets that meet in the list of a frequent key, and not in that of a rare shingle,
-share frequent shingles only, so heavily edited copies drop out of such lists unpaired. Before
+share frequent shingles only, so heavily edited copies drop out of such lists unpaired. Sets
+with rare shingles enough must meet in several lists, the more the closer their sizes. Before
 sets are compared, sizes and parity sketches rule out most other pairs: where the parity of a
 cell differs, so do the sets.
 
@@ -282,6 +283,7 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
         "n",
         # As many shingles it can share with those of the list that it meets in no other way.
         F.when(F.col("key") % 2 == 0, F.col("n")).otherwise(F.col("n") - F.col("rare")).alias("common"),
+        F.expr("rare + ceil(0.75 * n) <= n").alias("few_rare"),
         F.coalesce("component", "class").alias("component"),
     )
     largest = (
@@ -294,11 +296,16 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     # Similar sets have 3/7 of their summed sizes in common, and sizes within a quarter of each other.
     able = members.join(largest, "key").filter("7 * common >= 3 * (n + greatest(least, 0.75 * n))")
     members = materialize(able.drop("least", "groups"), "apart")
-    small = members.filter("component != largest").select(
-        "key", F.col("class").alias("x"), F.col("component").alias("own"), F.col("n").alias("size"), F.col("common").alias("most")
+    small = members.filter("component != largest").selectExpr(
+        "key", "class AS x", "component AS own", "n AS size", "common AS most", "few_rare AS also_few"
     )
-    apart = members.join(small, "key").filter("component != own and 7 * least(common, most) >= 3 * (n + size)")
-    pairs = apart.select(F.least("class", "x").alias("a"), F.greatest("class", "x").alias("b")).distinct()
+    apart = members.join(small, "key").filter(
+        "component != own and (component = largest or class < x) and 7 * least(common, most) >= 3 * (n + size)"
+    )
+    # Similar sets differ in so few places that their prefixes of rare shingles share several.
+    least = F.expr("if(few_rare and also_few, 1, ceil(3 * (n + size) / 7) + 1 - ceil(0.75 * greatest(n, size)))")
+    pairs = apart.select(F.least("class", "x").alias("a"), F.greatest("class", "x").alias("b"), least.alias("least"))
+    pairs = pairs.groupBy("a", "b", "least").count().filter("count >= least").select("a", "b")
     more = verified(pairs.join(stars, ["a", "b"], "left_anti"), classes, documents)
     groups = components(links.union(more))
 

@@ -115,13 +115,19 @@ def test_benchmark_passages(spark, documents, nothing):
     assert decontamination.remove_contaminated(nothing, benchmark).count() == 0
 
 
-def test_near_duplicates_match_all_pairs(spark, nothing):
+def test_near_duplicates_match_all_pairs(spark, nothing, monkeypatch):
     rows = [(r[0], r[1]) for r in ROWS]
     for k in range(60):  # chains of edited copies, and short texts
         words = rows[-1][1].split() if k % 6 else _prose(_RANDOM.choice([6, 12, 25, 30, 200])).split()
         if k % 6:
             words[_RANDOM.randrange(len(words))] = "edit"
         rows.append((100 + k, " ".join(words)))
+    copied = _prose(90).split()
+    for k in range(60):  # many copies of one text, some edited too much to be similar
+        words = list(copied)
+        for _ in range(k % 8):
+            words[_RANDOM.randrange(len(words))] = f"edit{k}"
+        rows.append((200 + k, " ".join(words[: len(words) - k % 5 * 4])))
     # Texts without doc_id link others, and a doc_id may stand for different texts.
     words = _prose(40).split()
     chain = [words[:36], words[3:40], words]
@@ -139,6 +145,8 @@ def test_near_duplicates_match_all_pairs(spark, nothing):
     want = Counter((r[0], len(s), smallest[g]) for r, s, g in zip(rows, sets, group))
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     assert Counter(map(tuple, near_duplicates.group_near_duplicates(documents).collect())) == want
+    monkeypatch.setattr(near_duplicates, "_FREQUENT_LEAST", 8)  # so more shingles are frequent
+    assert Counter(map(tuple, near_duplicates.group_near_duplicates(documents).collect())) == want
     assert near_duplicates.keep_one_of_each_group(nothing).count() == 0
 
 
