@@ -39,6 +39,9 @@ def _cols(items: Sequence[Column | str]) -> list[Column]:
 # compressed Parquet.
 _TARGET_PARTITION_BYTES = 128 * 1024 * 1024
 _SHUFFLE_EXPANSION = 4
+# Catalyst gives rows of unknown size exabytes, and multiplies the sizes of joined tables.
+# Larger estimates than this are therefore replaced by the size of a written copy.
+_LARGEST_ESTIMATE = 1 << 50
 
 
 def _folder_bytes(spark, path: str) -> int:
@@ -48,6 +51,10 @@ def _folder_bytes(spark, path: str) -> int:
     return int(fs.getContentSummary(hpath).getLength())
 
 
+def _estimated_bytes(df: DataFrame) -> int:
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _partition_count(df: DataFrame, num_partitions: int | None, staged_path: str | None) -> int:
     """Range partitions for ``df``: about 128 MB of shuffled rows each, and at least one
     per core of the cluster so small inputs still use every core. The size is measured on
@@ -57,7 +64,7 @@ def _partition_count(df: DataFrame, num_partitions: int | None, staged_path: str
     if staged_path is not None:
         size = _folder_bytes(df.sparkSession, staged_path) * _SHUFFLE_EXPANSION
     else:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        size = _estimated_bytes(df)
     cores = int(df.sparkSession.sparkContext.defaultParallelism)
     return max(1, cores, -(-size // _TARGET_PARTITION_BYTES))
 
@@ -79,10 +86,11 @@ def number_rows(
     The range boundaries are sampled in a pass of their own over ``df``. With
     ``stage_input`` the rows are first written to the checkpoint folder, so an expensive
     plan above them (such as an aggregate over all evaluations) runs once, not twice. It
-    is meant for inputs much smaller than what produced them.
+    is meant for inputs much smaller than what produced them. Inputs of unknown size are
+    written in any case, to measure them.
     """
     staged_path = None
-    if stage_input:
+    if stage_input or (not num_partitions and _estimated_bytes(df) > _LARGEST_ESTIMATE):
         df = materialize(df, "numbering-input")
         staged_path = df.inputFiles()[0].rsplit("/", 1)[0] if df.inputFiles() else None
     groups = list(partition_by)
