@@ -1,21 +1,27 @@
 """Main text of web pages: semantic markup, and removal of each site's repeated template.
 
-A page is parsed once into blocks of text and the hashes of the element subtrees around them.
-Blocks inside navigation, forms, adverts and the like are dropped by their markup. If a page
-marks its article, only blocks inside count. On other pages, subtrees that recur on many
-pages of the same host are the site's template and go. Spark counts them per host. Copies of
-a whole page count once, so an article isn't taken for a template because its page was copied.
+A page is parsed into blocks of text, each with the hash of the smallest element subtree around
+it. Blocks inside navigation, forms, adverts and the like are dropped by their markup. If one
+marked article holds most of a page's text, only blocks inside count; small articles, such as
+teaser cards, don't displace the text around them. Subtrees that recur on many pages of the
+same host are the site's template and go, inside articles too. If a larger subtree recurs, so do
+those inside, so the smallest is enough. Spark counts them per host. Copies of a whole text
+count once, so an article isn't taken for a template because its page was copied.
+
+Pages are parsed twice, first for the hashes alone: that costs less than keeping all texts until
+the templates are known.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.tables import read_corpus
@@ -48,19 +54,22 @@ _ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "for
 class _Element:
     __slots__ = ("tag", "dropped", "article", "blocks", "hash")
 
-    def __init__(self, tag: str, dropped: bool, article: bool, first: int):
+    def __init__(self, tag: str, dropped: bool, article: int, first: int):
         self.tag, self.dropped, self.article, self.blocks = tag, dropped, article, first
         self.hash = xxhash.xxh64(tag)
 
 
 class PageBlocks(HTMLParser):
-    """Collects ``blocks`` (text, in the article, hashes of the subtrees around it)."""
+    """Collects ``blocks``: text, number of the outermost article around it (0 if none), and hash
+    of the smallest subtree around it (none outside all elements)."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, bool, list[int]]] = []
+        self.blocks: list[tuple[str, int, int | None]] = []
+        self.unnamed: list[int] = []
+        self.articles = 0
         self.text: list[str] = []
-        self.open = [_Element("", False, False, 0)]
+        self.open = [_Element("", False, 0, 0)]
         self.feed(html)
         self.close()
         self._end_block()
@@ -73,16 +82,17 @@ class PageBlocks(HTMLParser):
         if text:
             self.open[-1].hash.update(text)
             if not self.open[-1].dropped:
-                self.blocks.append((text, self.open[-1].article, []))
+                self.unnamed.append(len(self.blocks))
+                self.blocks.append((text, self.open[-1].article, None))
 
     def _close_element(self) -> None:
         element = self.open.pop()
         self.open[-1].hash.update(element.hash.digest())
-        if not element.article and element.tag not in _INLINE:
+        if element.tag not in _INLINE:
             name = element.hash.intdigest() - (1 << 63)
-            for _, _, around in self.blocks[element.blocks :]:
-                if len(around) < 8:
-                    around.append(name)
+            while self.unnamed and self.unnamed[-1] >= element.blocks:
+                k = self.unnamed.pop()
+                self.blocks[k] = (*self.blocks[k][:2], name)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -99,7 +109,10 @@ class PageBlocks(HTMLParser):
             if tag == "hr":
                 return
         parent = self.open[-1]
-        article = parent.article or tag in _ARTICLE
+        article = parent.article
+        if tag in _ARTICLE and not article:
+            self.articles += 1
+            article = self.articles
         marks = dict(attrs)
         dropped = parent.dropped or tag in _DROPPED or (tag == "header" and not article)
         if not dropped and tag not in ("html", "body", *_ARTICLE):
@@ -126,24 +139,36 @@ class PageBlocks(HTMLParser):
         self.text.append(data)
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """``page_id, url, page`` (hash of the html) and ``blocks``, article blocks only if there are
-    any."""
+def main_blocks(html: str) -> list[tuple[str, int | None]]:
+    """Text and subtree of a page's blocks: those of its article if that has most of the text."""
+    blocks = PageBlocks(html).blocks
+    sizes = Counter()
+    for text, article, _ in blocks:
+        sizes[article] += len(text)
+    marked = [a for a in sizes if a]
+    if len(marked) == 1 and 2 * sizes[marked[0]] >= sizes.total():
+        blocks = [b for b in blocks if b[1]]
+    return [(text, subtree) for text, _, subtree in blocks]
+
+
+def parse_pages(pages: DataFrame, with_text: bool) -> DataFrame:
+    """``host, page`` (hash of its text) and ``subtrees`` (of its blocks); also ``page_id, url`` and
+    ``texts`` (of its blocks) if asked for."""
+    names = ["host", "page", "subtrees"] + ["page_id", "url", "texts"] * with_text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("text", pa.string()), ("around", pa.list_(pa.int64()))]))
         for batch in batches:
-            found, names = [], []
-            for html in batch["html"]:
-                blocks = PageBlocks(html.as_py() or "").blocks
-                own = any(article for _, article, _ in blocks)
-                found.append([{"text": t, "around": [] if own else around} for t, article, around in blocks if article or not own])
-                names.append(xxhash.xxh64("\n".join(t for t, *_ in blocks)).intdigest() - (1 << 63))
-            columns = [batch["page_id"], batch["url"], pa.array(names, pa.int64()), pa.array(found, kind)]
-            yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "page", "blocks"])
+            found = [main_blocks(html.as_py() or "") for html in batch["html"]]
+            hashes = [xxhash.xxh64("\n".join(t for t, _ in blocks)).intdigest() - (1 << 63) for blocks in found]
+            subtrees = pa.array([[subtree for _, subtree in blocks] for blocks in found], pa.list_(pa.int64()))
+            columns = [batch["host"], pa.array(hashes, pa.int64()), subtrees]
+            if with_text:
+                texts = pa.array([[t for t, _ in blocks] for blocks in found], pa.list_(pa.string()))
+                columns += [batch["page_id"], batch["url"], texts]
+            yield pa.RecordBatch.from_arrays(columns, names)
 
-    schema = "page_id long, url string, page long, blocks array<struct<text:string,around:array<bigint>>>"
-    return pages.select(F.col("page_id").cast("long"), "url", "html").mapInArrow(run, schema)
+    schema = "host string, page long, subtrees array<bigint>" + ", page_id long, url string, texts array<string>" * with_text
+    return pages.select(F.col("page_id").cast("long"), "url", "html", host_of(F.col("url")).alias("host")).mapInArrow(run, schema)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -152,23 +177,18 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Blocks are joined by a line break. Null and empty pages give an empty text; repeated rows
     each give theirs. Pages without a host share a template count.
     """
-    parsed = materialize(parse_pages(pages), "pages").withColumn("host", host_of(F.col("url")))
-    loose = parsed.filter(F.exists("blocks", lambda b: F.size(b["around"]) > 0))
-    different = loose.select("host", "page", F.array_distinct(F.flatten("blocks.around")).alias("around")).dropDuplicates(["host", "page"])
+    hashes = parse_pages(pages, with_text=False).select(F.coalesce("host", F.lit("")).alias("host"), "page", F.array_distinct("subtrees").alias("subtrees"))
+    different = materialize(hashes.dropDuplicates(["host", "page"]), "pages")
     sizes = different.groupBy("host").agg(F.count("*").alias("pages"))
-    seen = different.select("host", F.explode("around").alias("subtree")).groupBy("host", "subtree").agg(F.count("*").alias("n"))
+    each = different.select("host", "page", F.explode("subtrees").alias("subtree"))
+    seen = each.groupBy("host", "subtree").agg(F.count("*").alias("n"))
     template = seen.filter(F.col("n") >= MIN_PAGES).join(sizes, "host").filter(F.col("n") >= MIN_SHARE * F.col("pages"))
     # Back to the pages that have template subtrees, by page.
-    named = different.select("host", "page", F.explode("around").alias("subtree")).join(template, ["host", "subtree"], "left_semi")
+    named = each.join(template, ["host", "subtree"], "left_semi")
     gone = named.groupBy("host", "page").agg(F.collect_set("subtree").alias("gone"))
-    left = F.filter("blocks", lambda b: ~F.arrays_overlap(b["around"], F.coalesce("gone", F.array().cast("array<bigint>"))))
-
-    def joined(pages: DataFrame, blocks: Column) -> DataFrame:
-        return pages.select("page_id", "url", F.array_join(F.transform(blocks, lambda b: b["text"]), "\n").alias("text"))
-
-    # Pages that mark their article are done, and needn't be shuffled.
-    done = parsed.filter(~F.exists("blocks", lambda b: F.size(b["around"]) > 0))
-    return joined(done, F.col("blocks")).union(joined(loose.join(gone, ["host", "page"], "left"), left))
+    parsed = parse_pages(pages, with_text=True).withColumn("host", F.coalesce("host", F.lit("")))
+    left = F.filter("texts", lambda _, i: ~F.coalesce(F.array_contains("gone", F.get("subtrees", i)), F.lit(False)))
+    return parsed.join(gone, ["host", "page"], "left").select("page_id", "url", F.array_join(left, "\n").alias("text"))
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

@@ -213,6 +213,17 @@ def test_page_text(spark):
     assert "Our site" not in rows[10] and rows[10].startswith("Text 0 is here")
 
 
+def test_site_boxes_in_articles_and_teasers(spark):
+    # Invented pages: a recurring box inside the article, and a small article beside the real text.
+    boxed = "<article><p>Story {0} tells of {0} things</p><div>Read our other stories</div></article>"
+    teaser = "<div><p>Report {0} is the long text of this page, with {0} details</p></div><article>Next {0}</article>"
+    pages = [(k, f"http://c.org/{k}", boxed.format(k)) for k in range(8)]
+    pages += [(10 + k, f"http://d.org/{k}", teaser.format(k)) for k in range(8)]
+    rows = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert rows[3] == "Story 3 tells of 3 things"
+    assert rows[13].startswith("Report 3 is the long text")
+
+
 def test_license_notices(spark):
     texts = ["Intro. Licensed under the Apache License, Version 2.0. End", "released under an MIT license", "a license to run", None, ""]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
