@@ -21,6 +21,7 @@ from fleetlens.llm import (
     token_archive,
     url_filter,
 )
+from fleetlens.llm.license_wordings import full_texts, notices
 from fleetlens.llm.tokens import default_tokenizer, encoder
 
 _RANDOM = random.Random(7)
@@ -231,3 +232,22 @@ def test_license_notices(spark):
     assert found == {0: ["Apache-2.0"], 1: ["MIT"], 2: [], 3: [], 4: []}
     assert license_scan.align("a b c d".split(), "x a c y b d".split())[-1] == (3, 5)
     assert re.search(r"\w", texts[0])
+
+
+def test_usual_notices_and_full_license_texts():
+    known = license_scan.prepare([notices(), full_texts()])
+
+    def names(text):
+        return [n["license"] for n in license_scan.scan_text(text, known, license_scan.MIN_COVERAGE)]
+
+    gnu = "You may change it under the terms of the GNU {} License as published by the Free Software Foundation; either version {} of the License."
+    assert names(gnu.format("General Public", 2)) == ["GPL-2.0"]
+    assert names(gnu.format("Lesser General Public", 3)) == ["LGPL-3.0"]
+    assert names(gnu.format("Affero General Public", 3)) == ["AGPL-3.0"]
+    assert names("Licensed under a Creative Commons Attribution 4.0 International License.") == ["CC-BY-4.0"]
+    assert names("Licensed under CC BY-NC 4.0. Released under the MIT License.") == ["CC-BY-NC-4.0", "MIT"]
+    assert names("Released under the MIT License. Licensed under CC BY-NC 4.0.") == ["MIT", "CC-BY-NC-4.0"]
+    assert names("Released under the house license, which the press had under review.") == []
+    for license, (text,) in full_texts().items():
+        assert license in names(f"Some words before.\n{text}\nSome words after."), license
+    assert names(2 * full_texts()["MIT-text"][0]) == ["MIT-text"] * 2
