@@ -4,10 +4,12 @@ Two histograms describe a document: its characters by class, and its words by ho
 uses each common function word. The same histograms summed over all documents of a language
 are that language's reference. A document is rejected if the Jensen-Shannon distance (0 equal,
 1 disjoint) of either histogram from its reference passes a limit. Short documents give
-noisy histograms, so each comparison has a minimum length and passes below it.
+noisy histograms, so each comparison has a minimum length and passes below it. So does any
+document of a language with too little text for a reference. Documents without a language are
+judged by their characters if their common words show one of the listed languages.
 
 Two plain rules come first: too few words, or too many words inside repeated word windows.
-Everything is column expressions; the references are one row for each listed language.
+Everything is column expressions; the references are one row with an entry for each language.
 """
 
 from __future__ import annotations
@@ -27,7 +29,9 @@ MIN_WORDS_CHARACTERS = 50
 MIN_WORDS_COMMON = 100
 MAX_CHARACTER_DISTANCE = 0.25
 MAX_COMMON_DISTANCE = 0.23
-#: Frequent function words by language. Other languages share one reference.
+#: Words from which a language's documents make a reference.
+MIN_REFERENCE_WORDS = 10_000
+#: Frequent function words by language.
 COMMON_WORDS = {
     "en": "the of and to in a is that it with",
     "fr": "le la de les et un une des en que",
@@ -141,10 +145,6 @@ def distance(a: Column, b: Column) -> Column:
     return F.when(empty, 0.0).otherwise(bind(shares(a), lambda p: bind(shares(b), lambda q: divergence(p, q))))
 
 
-def _language(lang: Column) -> Column:
-    return F.when(lang.isin(list(COMMON_WORDS)), lang).otherwise("")
-
-
 def measure(documents: DataFrame) -> DataFrame:
     """``row`` (all columns of ``documents``), the measures ``m`` and histograms ``h`` of its
     text, and its ``language``."""
@@ -153,33 +153,44 @@ def measure(documents: DataFrame) -> DataFrame:
         whole_row(documents).alias("row"),
         text_measures(text).alias("m"),
         histograms(text).alias("h"),
-        _language(F.col("lang")).alias("language"),
+        F.col("lang").alias("language"),
     )
 
 
 def language_references(measured: DataFrame) -> DataFrame:
-    """``language, characters, common``: the histograms summed over all its documents."""
+    """``references``, in one row: ``language, characters, common`` of each language with enough
+    text, the histograms summed over all its documents."""
     sums = [F.sum(F.get(F.col("h.characters"), F.lit(i))).cast("double") for i in range(5)]
     uses = [F.sum(F.get(F.col("h.common"), F.lit(i))).cast("double") for i in range(len(_ALL_COMMON) + 1)]
-    return measured.groupBy("language").agg(F.array(*sums).alias("characters"), F.array(*uses).alias("common"))
+    summed = measured.filter("language is not null").groupBy("language")
+    summed = summed.agg(F.array(*sums).alias("characters"), F.array(*uses).alias("common"), F.sum("m.n_words").alias("n_words"))
+    enough = summed.filter(F.col("n_words") >= MIN_REFERENCE_WORDS)
+    return enough.agg(F.collect_list(F.struct("language", "characters", "common")).alias("references"))
 
 
 def judge_quality(measured: DataFrame) -> DataFrame:
     """``row``, the measures of its text, ``base_failed``, ``character_distance``,
     ``common_distance`` and ``kept``, from the result of ``measure``.
 
-    A null text is empty and fails for its length; unknown and null languages share a
-    reference. Repeated rows are judged alike.
+    A null text is empty and fails for its length. Repeated rows are judged alike.
     """
-    references = F.broadcast(language_references(measured)).select(
-        "language", F.struct("characters", "common").alias("reference")
-    )
-    measured = measured.join(references, "language", "left")
+
+    def own(reference: Column) -> Column:
+        shown = reference["language"].isin(list(COMMON_WORDS)) & (
+            distance(F.col("h.common"), reference["common"]) <= MAX_COMMON_DISTANCE
+        )
+        return F.when(F.col("language").isNull(), shown).otherwise(reference["language"] == F.col("language"))
+
+    def nearest(histogram: str) -> Column:
+        found = F.transform("own", lambda r: distance(F.col(f"h.{histogram}"), r[histogram]))
+        return F.coalesce(F.array_min(found), F.lit(0.0))
+
+    measured = measured.crossJoin(F.broadcast(language_references(measured))).withColumn("own", F.filter("references", own))
     judged = measured.select(
         "row",
         "m.*",
-        distance(F.col("h.characters"), F.col("reference.characters")).alias("character_distance"),
-        distance(F.col("h.common"), F.col("reference.common")).alias("common_distance"),
+        nearest("characters").alias("character_distance"),
+        nearest("common").alias("common_distance"),
     )
     few = F.col("n_words") < MIN_WORDS
     repeated = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")

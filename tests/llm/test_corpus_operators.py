@@ -176,6 +176,15 @@ def test_quality_measures(documents, nothing):
     assert quality.keep_good_documents(documents).columns == documents.columns
 
 
+def test_each_language_has_its_own_reference(spark):
+    # Invented texts in other scripts, one language with a tenth of the other's text.
+    russian, korean = " ".join(["слово", "другое", "третье"] * 60), " ".join(["한국어", "문장", "단어들"] * 60)
+    rows = [(k, russian + f" {k}", "ru") for k in range(600)] + [(1000 + k, korean + f" {k}", "ko") for k in range(60)]
+    rows += [(2000, korean, "xx"), (2001, korean, None), (2002, "%^~ " * 180, "ru")]
+    judged = quality.judge_quality(quality.measure(spark.createDataFrame(rows, "doc_id long, text string, lang string")))
+    assert [r.row.doc_id for r in judged.filter(f"character_distance > {quality.MAX_CHARACTER_DISTANCE}").collect()] == [2002]
+
+
 def test_personal_data_and_contexts(spark, nothing):
     # Invented identifiers.
     key = "0123456789abcdef" * 2
