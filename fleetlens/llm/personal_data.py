@@ -1,8 +1,8 @@
 """Personal data: known formats, and identifiers found through the words before them.
 
 Emails, IP addresses, card and phone numbers have patterns of their own. Others are found by
-bootstrapping. Seeds are the known formats and long hexadecimal keys. The two words before a
-seed are a context. A context's confidence is the share of its distinct identifiers that are
+bootstrapping. Seeds are the known formats and long hexadecimal keys. The up to two words before
+an identifier, on one line, are its context; identifiers in a list share that of the first. A context's confidence is the share of its distinct identifiers that are
 known; a trusted context makes all identifiers behind it known. This repeats on the graph of
 contexts and identifiers until a round finds nothing new or ``rounds`` have passed.
 
@@ -27,8 +27,14 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = [*PATTERNS, "other"]
-#: Two words, then a quoted or bare word with a digit.
-_IN_CONTEXT = r"[^\s\x22]++\s[^\s\x22]++\s\x22?[A-Za-z0-9_@+/.-]*[0-9][A-Za-z0-9_@+/.-]*"
+_LETTERS = r"\p{L}\p{M}_@+/.\-"
+_APART = rf"[^{_LETTERS}\p{{N}}]"
+_WORD = rf"(?<![{_LETTERS}\p{{N}}])[{_LETTERS}]++"
+#: Up to two words without digits, then a word with a digit.
+_IN_CONTEXT = (
+    rf"(?:(?:{_WORD}[^{_LETTERS}\p{{N}}\n]++)?{_WORD}{_APART}++)?"
+    rf"(?<![{_LETTERS}\p{{N}}])[A-Za-z_@+/.-]*+[0-9][A-Za-z0-9_@+/.-]*+"
+)
 _IDENTIFIER = r"[A-Za-z0-9_@+/.-]*$"
 _KEY = "^[0-9a-fA-F]{32,}$"
 MIN_CONFIDENCE = 0.5
@@ -90,6 +96,42 @@ def _as_spans(found: Column, kind: int) -> Column:
     )
 
 
+def _candidates(near: Column) -> Column:
+    """``context, identifier, start, end`` of the matches of ``_IN_CONTEXT``."""
+
+    def split(m: Column) -> Column:
+        def parts(value: Column) -> Column:
+            before = F.substring(m["text"], F.lit(1), F.length(m["text"]) - F.length(value))
+            end = m["start"] + F.length(m["text"])
+            return F.struct(
+                F.lower(F.trim(F.regexp_replace(before, f"{_APART}+", " "))).alias("context"),
+                value.alias("identifier"),
+                (end - F.length(value)).alias("start"),
+                end.alias("end"),
+            )
+
+        return bind(F.regexp_extract(m["text"], _IDENTIFIER, 0), parts)
+
+    def carried(found: Column) -> Column:
+        """No words of its own: an identifier follows another one, and shares its context."""
+
+        def add(a: Column, x: Column) -> Column:
+            return bind(
+                F.when(x["context"] == "", a["context"]).otherwise(x["context"]),
+                lambda c: F.struct(c.alias("context"), F.concat(a["contexts"], F.array(c)).alias("contexts")),
+            )
+
+        start = F.struct(F.lit("").alias("context"), F.array().cast("array<string>").alias("contexts"))
+        contexts = F.aggregate(found, start, add, lambda a: a["contexts"])
+        return F.zip_with(
+            found,
+            contexts,
+            lambda x, c: F.struct(c.alias("context"), x["identifier"].alias("identifier"), x["start"].alias("start"), x["end"].alias("end")),
+        )
+
+    return bind(F.transform(near, split), lambda f: F.when(F.exists(f, lambda x: x["context"] == ""), carried(f)).otherwise(f))
+
+
 def known_identifiers(candidates: DataFrame, rounds: int = 3) -> DataFrame:
     """``identifier``: those reached from the seeds. ``candidates`` has ``context, identifier,
     seed``."""
@@ -99,7 +141,7 @@ def known_identifiers(candidates: DataFrame, rounds: int = 3) -> DataFrame:
     for _ in range(rounds):
         marked = graph.join(known.withColumn("known", F.lit(True)), "identifier", "left")
         scores = marked.groupBy("context").agg(F.count("known").alias("known"), F.count("*").alias("all"))
-        trusted = scores.filter((F.col("known") >= MIN_KNOWN) & (F.col("known") >= MIN_CONFIDENCE * F.col("all")))
+        trusted = scores.filter((F.col("context") != "") & (F.col("known") >= MIN_KNOWN) & (F.col("known") >= MIN_CONFIDENCE * F.col("all")))
         found = graph.join(trusted.select("context"), "context", "left_semi").select("identifier")
         known = materialize(known.union(found).distinct(), "identifiers")
         before, size = size, known.count()
@@ -123,17 +165,9 @@ def find_personal_data(documents: DataFrame, rounds: int = 3) -> DataFrame:
         _matches(text, _IN_CONTEXT).alias("near"),
     )
     scanned = materialize(scanned, "personal-data")
-    words = F.split("m.text", "\\s")
-    value = F.regexp_extract("m.text", _IDENTIFIER, 0)
-    end = F.col("m.start") + F.length("m.text")
-    candidates = scanned.select("key", "base", F.explode("near").alias("m")).select(
-        "key",
-        F.lower(F.concat_ws(" ", F.get(words, F.lit(0)), F.get(words, F.lit(1)))).alias("context"),
-        value.alias("identifier"),
-        (end - F.length(value)).alias("start"),
-        end.alias("end"),
-        "base",
-    )
+    candidates = scanned.select("key", "base", F.explode(_candidates(F.col("near"))).alias("m")).select("key", "base", "m.*")
+    # The later groups of digits in a card or phone number are no identifiers.
+    candidates = candidates.filter(~F.exists("base", lambda b: (b["start"] < F.col("start")) & (b["end"] > F.col("start"))))
     overlaps = F.exists("base", lambda b: (b["start"] < F.col("end")) & (b["end"] > F.col("start")))
     candidates = candidates.withColumn("overlaps", overlaps).withColumn("seed", F.col("overlaps") | F.col("identifier").rlike(_KEY))
     known = known_identifiers(candidates.select("context", "identifier", "seed"), rounds)

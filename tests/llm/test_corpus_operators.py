@@ -199,6 +199,17 @@ def test_personal_data_and_contexts(spark, nothing):
     assert personal_data.find_personal_data(nothing).count() == 0
 
 
+def test_identifiers_in_lists_and_forms(spark):
+    # Invented identifiers.
+    keys = [f"{k}a" * 16 for k in range(1, 5)]
+    rows = [(k, f"our member ids: {key}") for k, key in enumerate(keys)] + [(4 + k, f"Passport: {key}") for k, key in enumerate(keys)]
+    rows += [(20, "our member ids: A-101, A-102, A-103, A-104"), (21, "Some form\n\nPassport:  X1234567"), (22, "Passport: Y7654321")]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    cut = {r.doc_id: [dict(rows)[r.doc_id][s.start : s.end] for s in r.spans] for r in found}
+    assert cut[20] == ["A-101", "A-102", "A-103", "A-104"]
+    assert cut[21] == ["X1234567"] and cut[22] == ["Y7654321"]
+
+
 def test_urls(spark):
     urls = ["http://a.example.com/en/1", "https://WWW.example.com/en/?q", "x://b.net/fr/x#y", "x://b.net/frx", None, "no host", "x://com", "x://bad.org/"]
     pages = spark.createDataFrame([(u, "own") for u in urls], "url string, host string")
