@@ -4,7 +4,7 @@ Emails, IP addresses, card and phone numbers have patterns of their own. Others
 bootstrapping. Seeds are the known formats and long hexadecimal keys. The up to two words before
 an identifier, on one line, are its context; identifiers in a list share that of the first. A context's confidence is the share of its distinct identifiers that are
 known; a trusted context makes all identifiers behind it known. This repeats on the graph of
-contexts and identifiers until a round finds nothing new or ``rounds`` have passed.
+contexts and identifiers until a round finds nothing new.
 
 Positions count code points, ends are exclusive. The known formats' spans always stay.
 """
@@ -132,13 +132,13 @@ def _candidates(near: Column) -> Column:
     return bind(F.transform(near, split), lambda f: F.when(F.exists(f, lambda x: x["context"] == ""), carried(f)).otherwise(f))
 
 
-def known_identifiers(candidates: DataFrame, rounds: int = 3) -> DataFrame:
+def known_identifiers(candidates: DataFrame) -> DataFrame:
     """``identifier``: those reached from the seeds. ``candidates`` has ``context, identifier,
     seed``."""
     graph = materialize(candidates.groupBy("context", "identifier").agg(F.max("seed").alias("seed")), "contexts")
     known = graph.filter("seed").select("identifier").distinct()
     size = known.count()
-    for _ in range(rounds):
+    while True:
         marked = graph.join(known.withColumn("known", F.lit(True)), "identifier", "left")
         scores = marked.groupBy("context").agg(F.count("known").alias("known"), F.count("*").alias("all"))
         trusted = scores.filter((F.col("context") != "") & (F.col("known") >= MIN_KNOWN) & (F.col("known") >= MIN_CONFIDENCE * F.col("all")))
@@ -146,11 +146,10 @@ def known_identifiers(candidates: DataFrame, rounds: int = 3) -> DataFrame:
         known = materialize(known.union(found).distinct(), "identifiers")
         before, size = size, known.count()
         if size == before:
-            break
-    return known
+            return known
 
 
-def find_personal_data(documents: DataFrame, rounds: int = 3) -> DataFrame:
+def find_personal_data(documents: DataFrame) -> DataFrame:
     """``doc_id, base, spans`` for every row of ``documents`` (``doc_id, text``).
 
     Both are arrays of ``start, kind, end`` in order, ``kind`` counting in ``KINDS``. ``spans``
@@ -170,7 +169,7 @@ def find_personal_data(documents: DataFrame, rounds: int = 3) -> DataFrame:
     candidates = candidates.filter(~F.exists("base", lambda b: (b["start"] < F.col("start")) & (b["end"] > F.col("start"))))
     overlaps = F.exists("base", lambda b: (b["start"] < F.col("end")) & (b["end"] > F.col("start")))
     candidates = candidates.withColumn("overlaps", overlaps).withColumn("seed", F.col("overlaps") | F.col("identifier").rlike(_KEY))
-    known = known_identifiers(candidates.select("context", "identifier", "seed"), rounds)
+    known = known_identifiers(candidates.select("context", "identifier", "seed"))
     more = (
         candidates.filter("not overlaps")
         .join(known, "identifier", "left_semi")

@@ -210,6 +210,13 @@ def test_identifiers_in_lists_and_forms(spark):
     assert cut[21] == ["X1234567"] and cut[22] == ["Y7654321"]
 
 
+def test_long_chains_of_contexts_are_followed_to_their_end(spark):
+    # Invented identifiers: each context shares three with the one before.
+    rows = [(f"context {k}", f"id-{i}", i < 3) for k in range(6) for i in range(3 * k, 3 * k + 6)]
+    known = personal_data.known_identifiers(spark.createDataFrame(rows, "context string, identifier string, seed boolean"))
+    assert {r.identifier for r in known.collect()} == {f"id-{i}" for i in range(21)}
+
+
 def test_urls(spark):
     urls = ["http://a.example.com/en/1", "https://WWW.example.com/en/?q", "x://b.net/fr/x#y", "x://b.net/frx", None, "no host", "x://com", "x://bad.org/"]
     pages = spark.createDataFrame([(u, "own") for u in urls], "url string, host string")
