@@ -40,14 +40,14 @@ def words(text: str | None) -> list[bytes]:
 class WindowIndex:
     """Hash table of the word windows of some benchmark items."""
 
-    def __init__(self, items: list[tuple[str, str]]):
+    def __init__(self, items: list[tuple[str | None, str]]):
         self.vocabulary: dict[bytes, int] = {}
         windows: dict[int, dict[tuple[int, ...], set[str]]] = defaultdict(lambda: defaultdict(set))
         for item_id, text in items:
             ids = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words(text)]
             n = min(WINDOW, len(ids))
             for k in range(len(ids) - n + 1 if n else 0):
-                windows[n][tuple(ids[k : k + n])].add(item_id)
+                windows[n][tuple(ids[k : k + n])].update([item_id] if item_id is not None else [])
         self.windows = {n: dict(found) for n, found in windows.items()}
         self.hashes = {n: np.unique(self._hash(np.array(list(found), np.uint64))) for n, found in self.windows.items()}
 
@@ -73,16 +73,16 @@ class WindowIndex:
                 rows = ids[part[:, None] + np.arange(n)]
                 for j in np.flatnonzero(np.isin(self._hash(rows), self.hashes[n])):
                     found = table.get(tuple(rows[j].tolist()))
-                    if found:
+                    if found is not None:
                         items |= found
                         hit[part[j] : part[j] + n] = True
         return hit, items
 
 
-def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str, str]]]:
+def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str | None, str]]]:
     """The items in lists of at most ``block_bytes`` of text, one list at a time."""
     block, size = [], 0
-    for row in benchmark.select(F.col("item_id").cast("string"), "text").dropna().toLocalIterator():
+    for row in benchmark.select(F.col("item_id").cast("string"), "text").dropna(subset="text").toLocalIterator():
         if block and size + len(row.text) > block_bytes:
             yield block
             block, size = [], 0
@@ -95,8 +95,8 @@ def scan_documents(documents: DataFrame, benchmark: DataFrame, block_bytes: int
     """``row`` (all columns of ``documents``), ``n_words``, ``hits`` (first and end word of
     each run of words inside benchmark windows) and ``items`` (the items found).
 
-    A null text has no words. Benchmark rows without an id or text are left out, and rows
-    that share an id are one item.
+    A null text has no words. Benchmark rows without text are left out. Those without an
+    id mark words but aren't listed in ``items``; rows that share an id are one item.
     """
     scanned = documents.select(
         whole_row(documents).alias("row"),

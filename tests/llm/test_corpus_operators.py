@@ -105,17 +105,28 @@ def test_packing_is_gapless_and_tight(documents, nothing):
 def test_benchmark_passages(spark, documents, nothing):
     items = [("x", BASE[2]), ("short", "A, b: C!"), ("y", None), (None, "the"), ("x", BASE[2])]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
+    # The item without an id, "the", marks its words too.
+    the = {k: decontamination.words(text).count(b"the") for k, text, _ in ROWS}
+    inside = decontamination.words(BASE[2]).count(b"the")
     for size in (1 << 20, 10):  # in one pass, and one for each item
         rows = decontamination.scan_documents(documents, benchmark, size).select("row.doc_id", "items", decontamination.n_hit()).collect()
         found = {r[0]: (r[1], r[2]) for r in rows}
-        assert found[1] == found[None] == found[3] == (["x"], 30)
-        assert found[8] == (["short"], 3) and found[7] == found[4] == ([], 0)
+        assert all(found[k] == (["x"], 30 + the[k] - inside) for k in (1, None, 3))
+        assert found[8] == (["short"], 3) and found[7] == ([], the[7]) and found[4] == ([], 0) and the[7] > 0
     left = {r.doc_id: r.text for r in decontamination.remove_passages(documents, benchmark).collect()}
-    assert left[3].split() == ["Own", "line", *BASE[1].split(), "last", "line"] and left[8] == "" and left[4] is None
+    assert left[3].split() == ["Own", "line", *[w for w in BASE[1].split() if w != "the"], "last", "line"] and left[8] == "" and left[4] is None
     assert decontamination.remove_contaminated(documents, benchmark).columns == documents.columns
     assert decontamination.remove_contaminated(nothing, benchmark).count() == 0
 
 
+def test_benchmark_passages_without_an_id(spark):
+    docs = spark.createDataFrame([(1, "one two three four"), (2, "something else")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, "two three"), ("x", None)], "item_id string, text string")
+    rows = {r.row.doc_id: (len(r.hits), r["items"]) for r in decontamination.scan_documents(docs, benchmark).collect()}
+    assert rows == {1: (1, []), 2: (0, [])}
+    assert [r.doc_id for r in decontamination.remove_contaminated(docs, benchmark).collect()] == [2]
+
+
 def test_near_duplicates_match_all_pairs(spark, nothing, monkeypatch):
     rows = [(r[0], r[1]) for r in ROWS]
     for k in range(60):  # chains of edited copies, and short texts
