@@ -9,7 +9,7 @@ are found by grouping the names, so the array itself is never sorted.
 From each line, the shortest stretch of at least ``min_words`` words is named forwards and
 backwards. Together these stretches cover every maximal repeated run of that many words,
 and nothing else. One place of each interval, the first by doc_id and line, keeps its
-lines. All others lose them.
+lines. All others lose them, except places that overlap the kept one: they are no later copies.
 """
 
 from __future__ import annotations
@@ -104,11 +104,12 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     places = documents.select("doc_id", document_key().alias("key"), F.explode(lines).alias("s"))
     place = F.struct(F.col("doc_id").isNull().alias("last_of_all"), "doc_id", "key", "s.first")
     places = materialize(places.select("s.name", place.alias("place"), "s.last"), "line-runs")
-    kept = places.groupBy("name").agg(F.min("place").alias("kept"), F.max("place").alias("end"))
-    kept = kept.filter(F.col("kept") != F.col("end")).select("name", "kept")
+    kept = places.groupBy("name").agg(F.min(F.struct("place", "last")).alias("kept"), F.max("place").alias("end"))
+    kept = kept.filter(F.col("kept.place") != F.col("end")).select("name", "kept")
+    overlaps = (F.col("place.key") == F.col("kept.place.key")) & (F.col("place.first") <= F.col("kept.last"))
     return (
         places.join(kept, "name")
-        .filter(F.col("place") != F.col("kept"))
+        .filter(~overlaps)
         .groupBy("place.key")
         .agg(F.collect_set(F.struct("place.first", "last")).alias("runs"))
     )

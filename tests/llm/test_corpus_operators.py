@@ -175,6 +175,12 @@ def test_later_copies_of_line_runs_go(documents, nothing):
     assert line_runs.delete_repeated_runs(nothing).count() == 0
 
 
+def test_runs_that_overlap_themselves_stay(spark):
+    rows = [(1, "\n".join(["same"] * 60)), (2, "\n".join(["other"] * 130))]
+    marked = line_runs.mark_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.row.doc_id: r.n_deleted for r in marked} == {1: 0, 2: 80}
+
+
 def test_quality_measures(documents, nothing):
     rows = quality.judge_quality(quality.measure(documents)).collect()
     for r in rows:
