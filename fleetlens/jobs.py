@@ -8,17 +8,19 @@ below the cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from fleetlens.operators import approx, archive, changes, fleet, graph, imports, incremental, quality, scoring, timeline
-from fleetlens.plans.storage import committed_attempt, committed_versions, file_states, read_back, version_name, write_once
+from fleetlens.operators import approx, archive, changes, consolidate, fair_ranking, fleet, graph, imports, incremental, quality, scoring, terms, timeline
+from fleetlens.plans.storage import committed_attempt, committed_versions, file_states, version_name, write_once
 from fleetlens.plans.workspace import run_folder
 from fleetlens.streaming import evaluations as streams
 from fleetlens.sources import tables as stored_tables
 from fleetlens.sources import workbooks
+from fleetlens.sources.store import Change
 from fleetlens.sources.tables import read_table, table_path
 
 
@@ -42,6 +44,12 @@ def driver_ranking(spark: SparkSession, root: str) -> DataFrame:
     return scoring.driver_ranking(_t(spark, root, "drivers"), _t(spark, root, "vehicles"), _t(spark, root, "evaluations"))
 
 
+def fair_driver_ranking(spark: SparkSession, root: str, penalty: float = 1.0) -> DataFrame:
+    """Evaluated stored drivers, ranked by their mean score freed from the habits of generous
+    and strict evaluators."""
+    return fair_ranking.fair_driver_ranking(_t(spark, root, "drivers"), _t(spark, root, "evaluations"), penalty)
+
+
 def top_drivers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` best-ranked drivers for the podium view."""
     return scoring.top_drivers(_t(spark, root, "drivers"), _t(spark, root, "vehicles"), _t(spark, root, "evaluations"), k)
@@ -336,6 +344,11 @@ def sampled_system_mean(spark: SparkSession, root: str, fraction: float = 0.01,
     return approx.sampled_system_mean(_t(spark, root, "evaluations"), fraction, seed)
 
 
+def comment_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Per word in evaluation comments: how many evaluations have it and how they score."""
+    return terms.comment_terms(_t(spark, root, "evaluations"))
+
+
 # --- imports -----------------------------------------------------------------------
 
 
@@ -375,29 +388,45 @@ def _input_version(*tables: DataFrame) -> str:
     return hashlib.sha256("\n".join(map(str, file_states(spark, files))).encode()).hexdigest()[:32]
 
 
-def _with_added(table: DataFrame, added: str, version: str | None = None) -> DataFrame:
-    """``table`` and the rows appended below ``added``, except those of input ``version``."""
-    spark = table.sparkSession
-    paths = [attempt for name, attempt in committed_versions(spark, added) if name != version]
-    return table.unionByName(spark.read.schema(table.schema).parquet(*paths)) if paths else table
+def current_table(spark: SparkSession, root: str, name: str, out: str) -> DataFrame:
+    """A stored table (``vehicles``, ``drivers`` or ``evaluations``) as the jobs run in ``out``
+    have left it. The next batch in ``out`` is checked and numbered against it."""
+    return Change(spark, root, out, "read").table(name)
+
 
+def _publish(spark: SparkSession, root: str, out: str, name: str, steps: Callable[[Change], None]) -> Change:
+    """Run ``steps`` as one change of the stored tables in ``out``.
 
-def current_table(spark: SparkSession, root: str, name: str, out: str) -> DataFrame:
-    """A stored table (``vehicles``, ``drivers`` or ``evaluations``) with every row that jobs have
-    appended in ``out``. The next batch in ``out`` is checked and numbered against it."""
-    return _with_added(_t(spark, root, name), f"{out}/{name}_added")
+    A change that was stopped before is finished with the batch it had; what has come in
+    since then follows in a change of its own.
+    """
+    while True:
+        change = Change(spark, root, out, name)
+        steps(change)
+        change.commit()
+        if not (change.resumed and change.changed):
+            return change
+
+
+def _import_workbooks(change: Change, files: DataFrame, staged: DataFrame) -> None:
+    """Import the workbooks that pass the header check; one that failed may come again."""
+    change.begin("import_vehicle_workbooks")
+    checks = change.new_rows(imports.check_workbooks(files), ["source_file", "status"], "file_checks")
+    if checks is None:
+        return
+    checks = change.judged(checks, "file_checks")
+    rows = staged.join(checks.filter(F.col("status") == "ok"), "source_file", "left_semi")
+    classified = change.judged(
+        imports.classify_staged(rows, change.table("vehicles"), change.last_id("vehicles"))
+    )
+    change.append("vehicles", imports.accepted_vehicles(classified))
+    change.write("rejected", imports.import_errors(classified))
+    change.write("summary", imports.import_summary(classified))
 
 
-def _import_workbooks(spark: SparkSession, files: DataFrame, staged: DataFrame, vehicles: DataFrame, out: str) -> DataFrame:
-    version = _input_version(files, staged)
-    vehicles = _with_added(vehicles, f"{out}/vehicles_added", version)
-    write_once(imports.check_workbooks(files), f"{out}/file_checks/{version}")
-    rows = staged.join(imports.valid_workbooks(files), "source_file", "left_semi")
-    classified = write_once(imports.classify_staged(rows, vehicles), f"{out}/classified/{version}")
-    write_once(imports.accepted_vehicles(classified), f"{out}/vehicles_added/{version}")
-    write_once(imports.import_errors(classified), f"{out}/rejected/{version}")
-    write_once(imports.import_summary(classified), f"{out}/summary/{version}")
-    return classified.select(*imports.CLASSIFIED_COLUMNS)
+def _import_result(change: Change, files: DataFrame) -> DataFrame:
+    change.begin("import_vehicle_workbooks")
+    return change.judgement(files, ["source_file"]).select(*imports.CLASSIFIED_COLUMNS)
 
 
 def import_vehicle_workbooks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -410,26 +439,22 @@ def import_vehicle_workbooks(spark: SparkSession, root: str, out: str | None = N
     and no vehicle is appended twice.
     """
     out = out or run_folder(spark, "import_vehicle_workbooks")
-    return _import_workbooks(
-        spark,
-        _t(spark, root, "workbook_files"),
-        _t(spark, root, "staged_vehicle_rows"),
-        _t(spark, root, "vehicles"),
-        out,
+    files, staged = _t(spark, root, "workbook_files"), _t(spark, root, "staged_vehicle_rows")
+    change = _publish(
+        spark, root, out, "import_vehicle_workbooks", lambda change: _import_workbooks(change, files, staged)
     )
+    return _import_result(change, files)
 
 
 def import_workbook_folder(spark: SparkSession, folder: str, root: str, out: str | None = None) -> DataFrame:
     """The same end-to-end import, reading the ``.xlsx`` files under ``folder`` directly
     (headers and rows decoded in parallel), against the stored vehicles under ``root``."""
     out = out or run_folder(spark, "import_workbook_folder")
-    return _import_workbooks(
-        spark,
-        workbooks.read_workbook_headers(spark, folder),
-        workbooks.read_workbooks(spark, folder),
-        _t(spark, root, "vehicles"),
-        out,
+    files, staged = workbooks.read_workbook_headers(spark, folder), workbooks.read_workbooks(spark, folder)
+    change = _publish(
+        spark, root, out, "import_workbook_folder", lambda change: _import_workbooks(change, files, staged)
     )
+    return _import_result(change, files)
 
 
 def read_workbooks(spark: SparkSession, root: str) -> DataFrame:
@@ -440,118 +465,180 @@ def read_workbooks(spark: SparkSession, root: str) -> DataFrame:
 # --- changes -----------------------------------------------------------------------
 
 
+def _register_vehicles(change: Change, submissions: DataFrame) -> None:
+    change.begin("register_vehicles")
+    batch = change.new_rows(submissions, ["seq"])
+    if batch is not None:
+        result = change.judged(
+            changes.register_vehicles(change.table("vehicles"), batch, change.last_id("vehicles"))
+        )
+        change.append("vehicles", imports.accepted_vehicles(result))
+        change.write("rejected", result.filter(F.col("reason").isNotNull()))
+
+
 def register_vehicles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Classify the vehicle submissions; append accepted vehicles and write rejects."""
     out = out or run_folder(spark, "register_vehicles")
     submissions = _t(spark, root, "vehicle_submissions")
-    version = _input_version(submissions)
-    vehicles = _with_added(_t(spark, root, "vehicles"), f"{out}/vehicles_added", version)
-    result = write_once(
-        changes.register_vehicles(vehicles, submissions),
-        f"{out}/classified/{version}",
-    )
-    write_once(
-        result.filter(F.col("reason").isNull()).select(
-            "vehicle_id", "plate", "model", "vehicle_type", "ownership", "city", "model_year"
-        ),
-        f"{out}/vehicles_added/{version}",
-    )
-    write_once(result.filter(F.col("reason").isNotNull()), f"{out}/rejected/{version}")
-    return result.select("seq", "reason", "vehicle_id", "plate")
+    change = _publish(spark, root, out, "register_vehicles", lambda change: _register_vehicles(change, submissions))
+    return change.judgement(submissions, ["seq"]).select("seq", "reason", "vehicle_id", "plate")
+
+
+def _register_drivers(change: Change, submissions: DataFrame) -> None:
+    change.begin("register_drivers")
+    batch = change.new_rows(submissions, ["seq"])
+    if batch is not None:
+        result = change.judged(
+            changes.register_drivers(
+                change.table("drivers"), change.table("vehicles"), batch, change.last_id("drivers")
+            )
+        )
+        change.append("drivers", changes.accepted_drivers(result))
+        change.write("rejected", result.filter(F.col("reason").isNotNull()))
 
 
 def register_drivers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Classify the driver registrations; append accepted drivers and write rejects."""
+    """Classify the driver registrations; append accepted drivers and write rejects. A
+    vehicle that an earlier job accepted in ``out`` is a stored vehicle."""
     out = out or run_folder(spark, "register_drivers")
     submissions = _t(spark, root, "driver_submissions")
-    version = _input_version(submissions)
-    drivers = _with_added(_t(spark, root, "drivers"), f"{out}/drivers_added", version)
-    result = write_once(
-        changes.register_drivers(
-            drivers, _t(spark, root, "vehicles"), submissions
-        ),
-        f"{out}/classified/{version}",
+    change = _publish(spark, root, out, "register_drivers", lambda change: _register_drivers(change, submissions))
+    return change.judgement(submissions, ["seq"]).select(
+        "seq", "reason", "driver_id", "name", "vehicle_id", "registered_on"
     )
-    write_once(
-        result.filter(F.col("reason").isNull()).select("driver_id", "name", "vehicle_id", "registered_on"),
-        f"{out}/drivers_added/{version}",
-    )
-    write_once(result.filter(F.col("reason").isNotNull()), f"{out}/rejected/{version}")
-    return result.select("seq", "reason", "driver_id", "name", "vehicle_id", "registered_on")
+
+
+def _record_evaluations(change: Change, submissions: DataFrame) -> None:
+    change.begin("record_evaluations")
+    batch = change.new_rows(submissions, ["seq"])
+    if batch is not None:
+        result = change.judged(
+            changes.record_evaluations(
+                change.table("drivers"), change.table("evaluations"), batch, change.last_id("evaluations")
+            )
+        )
+        change.append("evaluations", changes.accepted_evaluations(result))
+        change.write("rejected", result.filter(F.col("reason").isNotNull()))
 
 
 def record_evaluations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Classify evaluation submissions; append accepted evaluations and write rejects."""
+    """Classify evaluation submissions; append accepted evaluations and write rejects. A
+    driver that an earlier job accepted in ``out`` is a stored driver, a deleted one isn't."""
     out = out or run_folder(spark, "record_evaluations")
     submissions = _t(spark, root, "evaluation_submissions")
-    version = _input_version(submissions)
-    evaluations = _with_added(_t(spark, root, "evaluations"), f"{out}/evaluations_added", version)
-    result = write_once(
-        changes.record_evaluations(
-            _t(spark, root, "drivers"), evaluations, submissions
-        ),
-        f"{out}/classified/{version}",
+    change = _publish(spark, root, out, "record_evaluations", lambda change: _record_evaluations(change, submissions))
+    return change.judgement(submissions, ["seq"]).select(
+        "seq", "reason", "evaluation_id", "driver_id", "points", "evaluator", "evaluated_at"
     )
-    write_once(changes.accepted_evaluations(result), f"{out}/evaluations_added/{version}")
-    write_once(result.filter(F.col("reason").isNotNull()), f"{out}/rejected/{version}")
-    return result.select("seq", "reason", "evaluation_id", "driver_id", "points", "evaluator", "evaluated_at")
+
+
+def _update_drivers(change: Change, log: DataFrame) -> None:
+    log = change.new_changes(log)
+    if log is not None:
+        drivers, rejected = changes.update_drivers(change.table("drivers"), change.table("vehicles"), log)
+        change.write("rejected", rejected)
+        change.replace("drivers", drivers)
 
 
 def update_drivers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Apply the edits of the change log; write the new drivers table and invalid edits."""
+    """Apply the edits of the change log; write the new drivers table, which holds every
+    driver accepted in ``out`` too, and the invalid edits."""
     out = out or run_folder(spark, "update_drivers")
-    tables = [_t(spark, root, name) for name in ("drivers", "vehicles", "driver_changes")]
-    version = _input_version(*tables)
-    new, rejected = changes.update_drivers(*tables)
-    write_once(rejected, f"{out}/rejected/{version}")
-    return write_once(new, f"{out}/drivers/{version}")
+    log = _t(spark, root, "driver_changes")
+    return _publish(spark, root, out, "update_drivers", lambda change: _update_drivers(change, log)).table("drivers")
+
+
+def _delete_drivers(change: Change, log: DataFrame) -> None:
+    log = change.new_changes(log)
+    if log is not None:
+        ids = change.write("deleted_ids", changes.delete_ids(log))
+        drivers, evaluations = changes.delete_drivers(change.table("drivers"), change.table("evaluations"), ids)
+        change.replace("drivers", drivers)
+        change.replace("evaluations", evaluations)
 
 
 def delete_drivers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Cascade the deletes of the change log; write new drivers and evaluations tables and
     list the surviving ids."""
     out = out or run_folder(spark, "delete_drivers")
-    drivers, evaluations, log = (_t(spark, root, name) for name in ("drivers", "evaluations", "driver_changes"))
-    version = _input_version(drivers, evaluations, log)
-    ids = write_once(changes.delete_ids(log), f"{out}/deleted_ids/{version}")
-    drivers, evaluations = changes.delete_drivers(drivers, evaluations, ids)
-    drivers = write_once(drivers, f"{out}/drivers/{version}")
-    evaluations = write_once(evaluations, f"{out}/evaluations/{version}")
-    return changes.surviving_ids(drivers, evaluations)
+    log = _t(spark, root, "driver_changes")
+    change = _publish(spark, root, out, "delete_drivers", lambda change: _delete_drivers(change, log))
+    return changes.surviving_ids(change.table("drivers"), change.table("evaluations"))
 
 
-def apply_driver_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Replay the driver change log into ``out``, resumable.
+def _apply_driver_changes(change: Change, log: DataFrame) -> None:
+    change.begin("apply_driver_changes")
+    log = change.new_changes(log)
+    if log is not None:
+        drivers, evaluations, rejected = changes.replay_driver_changes(
+            change.table("drivers"), change.table("vehicles"), change.table("evaluations"), log
+        )
+        change.write("rejected", rejected)
+        change.replace("drivers", drivers)
+        change.replace("evaluations", evaluations)
 
-    State lives in ``out``: ``drivers`` and ``evaluations`` versions named by the last
-    applied ``seq``, the ``rejected`` changes, and ``progress`` entries (the last applied
-    seq), each written last in its step. A rerun starts from the newest recorded version
-    and replays only later changes; a stop before ``progress`` is written redoes that
-    step with the same result, reusing whatever was already committed.
-    """
+
+def apply_driver_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Replay the driver change log into ``out``: new drivers and evaluations tables and the
+    rejected changes. The last applied ``seq`` is committed with them, so a rerun replays
+    only later changes."""
     out = out or run_folder(spark, "apply_driver_changes")
     log = _t(spark, root, "driver_changes")
-    drivers, evaluations = _t(spark, root, "drivers"), _t(spark, root, "evaluations")
-    progress = committed_versions(spark, f"{out}/progress")
-    if progress:
-        applied = spark.read.parquet(progress[-1][1]).first()["applied_seq"]
-        drivers = read_back(spark, committed_attempt(spark, f"{out}/drivers/{version_name(applied)}"), drivers.schema)
-        evaluations = read_back(
-            spark, committed_attempt(spark, f"{out}/evaluations/{version_name(applied)}"), evaluations.schema
-        )
-        log = log.filter(F.col("seq") > F.lit(applied))
-    last = log.agg(F.max("seq").alias("m")).first()["m"]
-    if last is None:
-        return drivers
-    new_drivers, new_evaluations, rejected = changes.replay_driver_changes(
-        drivers, _t(spark, root, "vehicles"), evaluations, log
-    )
-    step = version_name(last)
-    write_once(rejected, f"{out}/rejected/{step}")
-    new_drivers = write_once(new_drivers, f"{out}/drivers/{step}")
-    write_once(new_evaluations, f"{out}/evaluations/{step}")
-    write_once(spark.createDataFrame([(int(last),)], "applied_seq long"), f"{out}/progress/{step}")
-    return new_drivers
+    change = _publish(spark, root, out, "apply_driver_changes", lambda change: _apply_driver_changes(change, log))
+    return change.table("drivers")
+
+
+def daily_intake(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Take in a day's work in one run: workbooks, new vehicles, new drivers, driver changes
+    and evaluations, in this order. Returns every driver stored at the end with the plate
+    of its vehicle, its evaluation count and mean score.
+
+    Each step sees what the steps before it stored, so a driver can be registered with a
+    vehicle of the same day and then be changed and evaluated. All tables are published
+    together at the end. ``out`` is the fleet's store: pass the same one every day, with
+    the day's batches in ``root``, and read it with any query as its ``root``. Running the
+    same day again, after its end or after a stop, stores nothing twice.
+    """
+    out = out or run_folder(spark, "daily_intake")
+
+    def steps(change: Change) -> None:
+        _import_workbooks(change, _t(spark, root, "workbook_files"), _t(spark, root, "staged_vehicle_rows"))
+        _register_vehicles(change, _t(spark, root, "vehicle_submissions"))
+        _register_drivers(change, _t(spark, root, "driver_submissions"))
+        _apply_driver_changes(change, _t(spark, root, "driver_changes"))
+        _record_evaluations(change, _t(spark, root, "evaluation_submissions"))
+
+    change = _publish(spark, root, out, "daily_intake", steps)
+    return scoring.driver_standings(change.table("drivers"), change.table("vehicles"), change.table("evaluations"))
+
+
+def _consolidate(change: Change) -> None:
+    vehicles, drivers, evaluations = (change.table(name) for name in ("vehicles", "drivers", "evaluations"))
+    same_vehicle = change.judged(consolidate.repeated_vehicles(vehicles), "replaced_vehicles")
+    vehicles = consolidate.without(vehicles, "vehicle_id", same_vehicle)
+    drivers = consolidate.moved(drivers, "vehicle_id", same_vehicle)
+    same_driver = change.judged(consolidate.repeated_drivers(drivers, vehicles), "replaced_drivers")
+    drivers = consolidate.without(drivers, "driver_id", same_driver)
+    evaluations = consolidate.moved(evaluations, "driver_id", same_driver)
+    same_evaluation = change.judged(consolidate.repeated_evaluations(evaluations), "replaced_evaluations")
+    evaluations = consolidate.without(evaluations, "evaluation_id", same_evaluation)
+    change.replace("vehicles", vehicles)
+    change.replace("drivers", drivers)
+    change.replace("evaluations", evaluations)
+
+
+def consolidate_fleet(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge vehicles stored twice, then drivers registered twice, and drop evaluations
+    submitted twice. Returns the remaining drivers with all ids they stand for.
+
+    Commits the three cleaned tables to ``out`` together. ``replaced_vehicles``,
+    ``replaced_drivers`` and ``replaced_evaluations`` hold every removed id with the id that
+    replaces it.
+    """
+    out = out or run_folder(spark, "consolidate_fleet")
+    change = _publish(spark, root, out, "consolidate_fleet", _consolidate)
+    replaced = consolidate.last_replacements(change.judgements("replaced_drivers"))
+    return consolidate.merged_drivers(change.table("drivers"), change.table("evaluations"), replaced)
 
 
 def driver_vehicle_history(spark: SparkSession, root: str) -> DataFrame:

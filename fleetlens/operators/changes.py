@@ -87,6 +87,11 @@ def register_drivers(
     )
 
 
+def accepted_drivers(registered: DataFrame) -> DataFrame:
+    """Accepted rows of ``register_drivers`` in the stored ``drivers`` layout."""
+    return registered.filter(F.col("reason").isNull()).select("driver_id", "name", "vehicle_id", "registered_on")
+
+
 def distinct_submissions(submissions: DataFrame) -> DataFrame:
     """One row per ``seq``: redelivered copies carry the same content and collapse."""
     return submissions.dropDuplicates(["seq"])

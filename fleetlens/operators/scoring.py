@@ -46,6 +46,21 @@ def stored_driver_totals(drivers: DataFrame, evaluations: DataFrame, per_criteri
     return totals.join(drivers.select("driver_id"), "driver_id", "left_semi")
 
 
+def driver_standings(drivers: DataFrame, vehicles: DataFrame, evaluations: DataFrame) -> DataFrame:
+    """Every stored driver with the plate of its vehicle (NULL for no or an unknown vehicle),
+    its evaluation count (0 for none) and its mean score."""
+    totals = driver_totals(evaluations).select("driver_id", "evaluation_count", "points_sum")
+    count = F.coalesce("evaluation_count", F.lit(0)).cast("long")
+    return (
+        drivers.join(vehicles.select("vehicle_id", "plate"), "vehicle_id", "left")
+        .join(totals, "driver_id", "left")
+        .select(
+            "driver_id", "name", "vehicle_id", "plate", "registered_on",
+            count.alias("evaluation_count"), mean_of_points("points_sum", "evaluation_count").alias("mean_score"),
+        )
+    )
+
+
 def _ranked(totals: DataFrame) -> DataFrame:
     with_mean = totals.withColumn("mean_score", mean_of_points("points_sum", "evaluation_count"))
     return number_rows(with_mean, [F.desc("mean_score"), F.asc("driver_id")], name="position", stage_input=True)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.schemas import INPUT_TABLES, STORED_TABLES
+from fleetlens.sources.store import table_parts
 
 
 def table_path(root: str, name: str) -> str:
@@ -19,9 +20,11 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Scan one table under ``root`` with its declared schema."""
+    """Scan one table under ``root`` with its declared schema. Where jobs have committed
+    changes of the stored tables to ``root``, this is their current version."""
     schema = schema or INPUT_TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(root, name))
+    paths = table_parts(spark, root, name) if name in STORED_TABLES else [table_path(root, name)]
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
