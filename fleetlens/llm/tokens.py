@@ -21,7 +21,7 @@ _WORDS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _CACHE_WORDS = 1_000_000
 _LONG_WORD = 200
 
-_encoders: dict[str, WordEncoder] = {}
+_encoders: dict[tuple[str, bool], WordEncoder] = {}
 
 
 def default_tokenizer() -> str:
@@ -29,14 +29,16 @@ def default_tokenizer() -> str:
 
 
 class WordEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids."""
+    """Encodes texts to little-endian unsigned 32-bit ids. With ``plain``, the names of special
+    tokens inside a text are ordinary text."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, plain: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.tokenizer.encode_special_tokens = plain
+        self.special = [] if plain else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.ids: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -63,8 +65,8 @@ class WordEncoder:
         return b"".join([known[w] if w in known else self.ids[w] for w in words])
 
 
-def encoder(path: str) -> WordEncoder:
+def encoder(path: str, plain: bool = False) -> WordEncoder:
     """This worker's encoder for a tokenizer file."""
-    if path not in _encoders:
-        _encoders[path] = WordEncoder(path)
-    return _encoders[path]
+    if (path, plain) not in _encoders:
+        _encoders[path, plain] = WordEncoder(path, plain)
+    return _encoders[path, plain]
