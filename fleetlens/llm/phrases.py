@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.tables import read_corpus
+from fleetlens.plans.numbering import number_rows
 from fleetlens.plans.workspace import materialize
 
 MAX_WORDS = 5
@@ -234,10 +235,10 @@ def phrase_scores(counts: DataFrame) -> DataFrame:
 
 def collocations(docs: DataFrame, min_count: int = 100, top: int = 2000) -> DataFrame:
     """The ``top`` phrases of each language by score, then count, then text, with ``rank``."""
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     scored = phrase_scores(frequent_phrases(docs, min_count))
-    ranked = scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
-    return ranked.select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
+    order = [F.desc("score"), F.desc("a"), F.col("phrase")]
+    ranked = number_rows(scored, order, partition_by=["lang"], name="rank", stage_input=True)
+    return ranked.filter(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def corpus_collocations(spark: SparkSession, root: str) -> DataFrame:

@@ -6,8 +6,8 @@ The count of a pair of ids is how many links of the corpus hold it; for each id
 pair with the highest count is its best partner.
 
 A batch of texts is handled as flat Arrow arrays: all its tokens in one array, their byte
-ends by a running sum that starts anew with each text, and a join of both sides on
-(text, end). A token of either side that ends alone goes with the next end of the other
+ends by a running sum over the lengths of whole texts, and a join of both sides on these
+ends. A token of either side that ends alone goes with the next end of the other
 side, so the joined table has one row for each link. Counts of pairs are added up in each
 task and merged by Spark.
 
@@ -39,7 +39,7 @@ from fleetlens.plans.workspace import materialize
 PIECES_FILE = "piece_bpe_32k.model"
 BROADCAST_PAIRS = 2_000_000
 #: Bytes of text that a task aligns at once; a longer text is aligned whole.
-_SLICE_BYTES = 2_000_000
+_SLICE_BYTES = 500_000
 _ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, links array<long>"
 
 _vocabularies: dict[str, Vocabulary] = {}
@@ -101,14 +101,14 @@ def _written(group_a: np.ndarray, group_b: np.ndarray, a: np.ndarray, b: np.ndar
     by group, A before B, so a token stands after those of the other side in earlier groups.
     """
     last_a, last_b = np.append(np.diff(group_a) > 0, True), np.append(np.diff(group_b) > 0, True)
+    # Tokens of each side before each group.
+    before_a, before_b = (np.append(0, np.cumsum(np.bincount(group))) for group in (group_a, group_b))
     order = np.empty(len(a) + len(b), np.int64)
-    order[np.arange(len(a)) + np.searchsorted(group_b, group_a)] = a + np.where(last_a, size, 0)
-    order[np.arange(len(b)) + np.searchsorted(group_a, group_b, "right")] = b + np.where(last_b, 2 * size, 0)
+    order[np.arange(len(a)) + before_b[group_a]] = a + np.where(last_a, size, 0)
+    order[np.arange(len(b)) + before_a[group_b + 1]] = b + np.where(last_b, 2 * size, 0)
     text = names.take(pa.array(order))
     offsets = np.frombuffer(text.buffers()[1], np.int64, len(text) + 1)
-    ends = np.searchsorted(group_a, np.arange(group_a[-1] + 1), "right") + np.searchsorted(
-        group_b, np.arange(group_a[-1] + 1), "right"
-    )
+    ends = before_a[1:] + before_b[1:]
     return memoryview(text.buffers()[2]), offsets[ends]
 
 
@@ -130,17 +130,17 @@ def _align(texts: list[str], a_vocab: Vocabulary, b_vocab: Vocabulary, names: pa
     if not len(a):
         return [none] * len(texts)
 
-    starts = np.append(0, np.cumsum(np.where(whole, sizes_a, 0)))
+    # Whole texts have the same bytes on both sides, so one running sum tells text and end.
     sides = [
-        pa.table({"text": parent, "end": np.cumsum(vocab.lengths[ids]) - starts[parent], name: np.arange(len(ids))})
-        for name, vocab, ids, parent in (("a", a_vocab, a, parent_a), ("b", b_vocab, b, parent_b))
+        pa.table({"end": np.cumsum(vocab.lengths[ids]), name: np.arange(len(ids))})
+        for name, vocab, ids in (("a", a_vocab, a), ("b", b_vocab, b))
     ]
-    links = sides[0].join(sides[1], ["text", "end"], join_type="full outer", use_threads=False)
-    links = links.sort_by([("text", "ascending"), ("end", "ascending")]).combine_chunks()
+    links = sides[0].join(sides[1], "end", join_type="full outer", use_threads=False)
+    links = links.sort_by("end").combine_chunks()
     together = pc.and_(pc.is_valid(links["a"]), pc.is_valid(links["b"])).to_numpy()
     # The last tokens of a text end together, so none is filled from the next text.
     link_a, link_b = (pc.fill_null_backward(links[side]).to_numpy() for side in "ab")
-    parent = links["text"].to_numpy()
+    parent = parent_a[link_a]
     pairs = a[link_a] * len(b_vocab.lengths) + b[link_b]
 
     group = np.cumsum(together) - together

@@ -9,16 +9,15 @@ from __future__ import annotations
 
 import os
 import re
-
-import numpy as np
+import struct
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 #: Unicode white space, as the tokenizer's own split rule has it.
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _WORDS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-#: Words kept per worker (about 150 MB); a full dictionary is emptied and filled again.
-_CACHE_WORDS = 1_000_000
+#: Words kept per worker (about 80 MB); a full dictionary is emptied and filled again.
+_CACHE_WORDS = 500_000
 _LONG_WORD = 200
 
 _encoders: dict[tuple[str, bool], WordEncoder] = {}
@@ -42,8 +41,8 @@ class WordEncoder:
         self.ids: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in [e.ids for e in encoded]]
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one whole text; None and empty texts have none."""
@@ -56,13 +55,17 @@ class WordEncoder:
             return b"".join(map(self.ids.__getitem__, words))
         except KeyError:
             pass
-        new = [w for w in dict.fromkeys(words) if w not in self.ids]
+        new = set(words).difference(self.ids)
         if len(self.ids) + len(new) > _CACHE_WORDS:
             self.ids.clear()
-            new = list(dict.fromkeys(words))
-        known = dict(zip(new, self._encode(new)))
-        self.ids.update((w, i) for w, i in known.items() if len(w) < _LONG_WORD)
-        return b"".join([known[w] if w in known else self.ids[w] for w in words])
+            new = set(words)
+        new = list(new)
+        self.ids.update(zip(new, self._encode(new)))
+        encoded = b"".join(map(self.ids.__getitem__, words))
+        for word in new:
+            if len(word) >= _LONG_WORD:
+                del self.ids[word]
+        return encoded
 
 
 def encoder(path: str, plain: bool = False) -> WordEncoder:
