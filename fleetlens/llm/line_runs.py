@@ -71,17 +71,21 @@ def _stretches(lines: Column, min_words: int) -> Column:
                 F.get(lines, first + n - 1)["at"].alias("last"),
             )
 
-        def forwards(_: Column, i: Column) -> Column:
-            n = reach(F.slice(lines, i + 1, F.lit(min_words)))
-            return bind(n, lambda n: F.when(n > 0, stretch(i, n)))
-
-        def backwards(_: Column, i: Column) -> Column:
+        def backwards(i: Column, forwards: Column) -> Column:
             first = F.greatest(F.lit(0), i + 1 - min_words)
             n = reach(F.reverse(F.slice(lines, first + 1, i + 1 - first)))
-            return bind(n, lambda n: F.when(n > 0, stretch(i + 1 - n, n)))
+            # Its first line may have found the same stretch.
+            own = lambda n: (n > 0) & ~F.get(forwards, i + 1 - n).eqNullSafe(n)
+            return bind(n, lambda n: F.when(own(n), stretch(i + 1 - n, n)))
+
+        def both(forwards: Column) -> Column:
+            return F.concat(
+                F.transform(forwards, lambda n, i: F.when(n > 0, stretch(i, n))),
+                F.transform(lines, lambda _, i: backwards(i, forwards)),
+            )
 
-        both = F.concat(F.transform(lines, forwards), F.transform(lines, backwards))
-        return F.array_distinct(F.filter(both, lambda s: s.isNotNull()))
+        reached = F.transform(lines, lambda _, i: reach(F.slice(lines, i + 1, F.lit(min_words))))
+        return F.filter(bind(reached, both), lambda s: s.isNotNull())
 
     return bind(_names(F.transform(lines, lambda x: x["id"]), levels), of_names)
 

@@ -319,12 +319,14 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
-    """``documents`` with one row of each group: the one with the smallest doc_id.
-
-    Rows that share that doc_id all stay, as do rows without one."""
-    others = group_near_duplicates(documents).filter("doc_id != component_id").select(F.col("doc_id").alias("id")).distinct()
-    kept = documents.select(whole_row(documents).alias("row"), F.col("doc_id").alias("id")).join(others, "id", "left_anti")
-    return kept.select("row.*")
+    """``documents`` with one row of each group, the first one in their order.
+
+    Rows count each on their own, whether or not they have a doc_id or share it."""
+    rows = documents.select(whole_row(documents).alias("row"), F.monotonically_increasing_id().alias("id"))
+    rows = materialize(rows, "numbered-documents")
+    groups = group_near_duplicates(rows.select(F.col("id").alias("doc_id"), "row.text"))
+    others = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("id"))
+    return rows.join(others, "id", "left_anti").select("row.*")
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.quality import bind
+from fleetlens.llm.quality import bind, running
 from fleetlens.llm.tables import read_corpus
 from fleetlens.plans.workspace import materialize
 
@@ -62,21 +62,21 @@ def _matches(text: Column, pattern: str, kind: str = "") -> Column:
     """``start, text`` of the valid matches of a pattern."""
 
     def place(found: Column) -> Column:
-        good = F.filter(
-            F.transform(found["matches"], lambda m, i: F.struct(i.alias("i"), m.alias("text"))),
-            lambda m: _valid(kind, m["text"]),
+        # Each match with the gap before it; the running sum is where it ends.
+        sizes = F.zip_with(
+            F.slice(found["gaps"], F.lit(1), F.size(found["matches"])),
+            found["matches"],
+            lambda gap, m: F.length(gap) + F.length(m),
         )
-        # What stands before match i: i matches and i + 1 gaps.
-        return F.transform(
-            good,
-            lambda m: F.struct(
-                (
-                    F.length(F.array_join(F.slice(found["matches"], F.lit(1), m["i"]), ""))
-                    + F.length(F.array_join(F.slice(found["gaps"], F.lit(1), m["i"] + 1), ""))
-                ).alias("start"),
-                m["text"].alias("text"),
+        placed = bind(
+            sizes,
+            lambda s: F.zip_with(
+                running(s, F.lit(0), lambda a, x: a + x),
+                found["matches"],
+                lambda end, m: F.struct((end - F.length(m)).alias("start"), m.alias("text")),
             ),
         )
+        return F.filter(placed, lambda m: _valid(kind, m["text"]))
 
     found = F.struct(
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("matches"), F.split(text, pattern, -1).alias("gaps")
@@ -115,14 +115,10 @@ def _candidates(near: Column) -> Column:
     def carried(found: Column) -> Column:
         """No words of its own: an identifier follows another one, and shares its context."""
 
-        def add(a: Column, x: Column) -> Column:
-            return bind(
-                F.when(x["context"] == "", a["context"]).otherwise(x["context"]),
-                lambda c: F.struct(c.alias("context"), F.concat(a["contexts"], F.array(c)).alias("contexts")),
-            )
-
-        start = F.struct(F.lit("").alias("context"), F.array().cast("array<string>").alias("contexts"))
-        contexts = F.aggregate(found, start, add, lambda a: a["contexts"])
+        contexts = bind(
+            F.transform(found, lambda x: x["context"]),
+            lambda c: running(c, F.lit(""), lambda a, x: F.when(x == "", a).otherwise(x)),
+        )
         return F.zip_with(
             found,
             contexts,
@@ -132,6 +128,35 @@ def _candidates(near: Column) -> Column:
     return bind(F.transform(near, split), lambda f: F.when(F.exists(f, lambda x: x["context"] == ""), carried(f)).otherwise(f))
 
 
+def _reach(base: Column, points: Column) -> Column:
+    """For each point, the largest end of the spans in ``base`` that start before it, or 0. Spans and
+    points are sorted together, so long texts don't compare each with each."""
+    spans = F.transform(base, lambda b: F.struct(b["start"].alias("at"), F.lit(1).alias("span"), b["end"].alias("value"), F.lit(-1).alias("i")))
+    asked = F.transform(points, lambda p, i: F.struct(p.alias("at"), F.lit(0).alias("span"), F.lit(0).alias("value"), i.alias("i")))
+
+    def answers(events: Column) -> Column:
+        reached = running(F.transform(events, lambda e: e["value"]), F.lit(0), lambda a, x: F.greatest(a, x))
+        both = F.zip_with(events, reached, lambda e, r: F.struct(e["i"].alias("i"), r.alias("reach")))
+        return F.transform(F.array_sort(F.filter(both, lambda x: x["i"] >= 0)), lambda x: x["reach"])
+
+    return bind(F.array_sort(F.concat(spans, asked)), answers)
+
+
+def _against_base(found: Column, base: Column) -> Column:
+    """Candidates that don't start inside a known format's span, and whether they overlap one."""
+
+    def marked(found: Column) -> Column:
+        inside = _reach(base, F.transform(found, lambda x: x["start"]))
+        overlap = _reach(base, F.transform(found, lambda x: x["end"]))
+        reached = F.zip_with(inside, overlap, lambda i, o: F.struct(i.alias("inside"), o.alias("overlap")))
+        flagged = F.zip_with(
+            found, reached, lambda x, r: F.struct(x.alias("m"), (r["inside"] > x["start"]).alias("inside"), (r["overlap"] > x["start"]).alias("overlaps"))
+        )
+        return F.filter(flagged, lambda x: ~x["inside"])
+
+    return bind(found, marked)
+
+
 def known_identifiers(candidates: DataFrame) -> DataFrame:
     """``identifier``: those reached from the seeds. ``candidates`` has ``context, identifier,
     seed``."""
@@ -164,11 +189,10 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
         _matches(text, _IN_CONTEXT).alias("near"),
     )
     scanned = materialize(scanned, "personal-data")
-    candidates = scanned.select("key", "base", F.explode(_candidates(F.col("near"))).alias("m")).select("key", "base", "m.*")
     # The later groups of digits in a card or phone number are no identifiers.
-    candidates = candidates.filter(~F.exists("base", lambda b: (b["start"] < F.col("start")) & (b["end"] > F.col("start"))))
-    overlaps = F.exists("base", lambda b: (b["start"] < F.col("end")) & (b["end"] > F.col("start")))
-    candidates = candidates.withColumn("overlaps", overlaps).withColumn("seed", F.col("overlaps") | F.col("identifier").rlike(_KEY))
+    candidates = scanned.select("key", F.explode(_against_base(_candidates(F.col("near")), F.col("base"))).alias("c"))
+    candidates = candidates.select("key", "c.m.*", "c.overlaps")
+    candidates = candidates.withColumn("seed", F.col("overlaps") | F.col("identifier").rlike(_KEY))
     known = known_identifiers(candidates.select("context", "identifier", "seed"))
     more = (
         candidates.filter("not overlaps")

@@ -47,6 +47,31 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def running(values: Column, start: Column, add: Callable[[Column, Column], Column], block: int = 64) -> Column:
+    """The fold of an array up to and with each of its elements. ``add`` must be associative and
+    ``start`` neutral: blocks are folded once, so long arrays don't take quadratic time."""
+
+    def fold(part: Column, first: Column) -> Column:
+        return F.aggregate(part, first, add)
+
+    def over(values: Column) -> Column:
+        blocks = F.sequence(F.lit(0), F.floor(F.size(values) / block).cast("int"))
+        folded = F.transform(blocks, lambda k: fold(F.slice(values, k * block + 1, F.lit(block)), start))
+
+        def up_to(before: Column) -> Column:
+            return F.transform(
+                values,
+                lambda _, i: fold(
+                    F.slice(values, i - i % block + 1, i % block + 1), F.get(before, F.floor(i / block).cast("int"))
+                ),
+            )
+
+        before = bind(folded, lambda f: F.transform(f, lambda _, k: fold(F.slice(f, F.lit(1), k), start)))
+        return bind(before, up_to)
+
+    return bind(values, over)
+
+
 def word_list(text: Column) -> Column:
     return F.filter(F.split(text, _BLANKS), lambda w: w != "")
 
