@@ -3,7 +3,8 @@
 The source is a folder of Parquet files read with ``readStream`` and its declared schema.
 Every micro-batch goes through ``foreachBatch``:
 
-* submissions (``seq``) that an earlier epoch had are dropped, however late a copy comes;
+* each ``seq`` passes once, however late a copy comes. The seqs seen are kept in Spark's
+  keyed state (on disk, saved as changes), so a batch costs what it brings, not what came before;
 * its outputs are written once to folders named by the batch's epoch; a replayed epoch
   (after a failure) finds its committed output and adds no copies;
 * values carried across epochs (the next free evaluation id) are read from earlier
@@ -26,10 +27,11 @@ from fleetlens.functions import hour_start, ntz_literal, points, scores_in_domai
 from fleetlens.operators.changes import classify_evaluation_submissions
 from fleetlens.operators.scoring import driver_totals, mean_of_points
 from fleetlens.plans.numbering import number_rows
-from fleetlens.plans.storage import committed_versions, is_folder, version_name, write_once
+from fleetlens.plans.storage import children, committed_attempt, committed_versions, is_folder, version_name, write_once
 from fleetlens.schemas import CRITERIA, EVALUATION_SUBMISSIONS
 
 PROGRESS = T.StructType([T.StructField("accepted", T.LongType())])
+CLOCK = T.StructType([T.StructField("until", T.TimestampNTZType())])
 CLASSIFIED = T.StructType(
     [
         T.StructField("seq", T.LongType()),
@@ -77,18 +79,9 @@ def read_submission_table(spark: SparkSession, path: str) -> DataFrame:
     return read_submission_stream(spark, folder, name)
 
 
-def _epoch_paths(spark: SparkSession, path: str, before: int | None = None) -> list[str]:
-    """Committed outputs of the epochs written below ``path`` (optionally only those of
-    epochs before ``before``)."""
-    return [
-        attempt
-        for name, attempt in committed_versions(spark, path)
-        if before is None or int(name) < before
-    ]
-
-
-def _read_epochs(spark: SparkSession, path: str, schema, before: int | None = None) -> DataFrame:
-    paths = _epoch_paths(spark, path, before)
+def _read_epochs(spark: SparkSession, path: str, schema) -> DataFrame:
+    """What all committed epochs wrote below ``path``."""
+    paths = [attempt for _, attempt in committed_versions(spark, path)]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
@@ -98,19 +91,37 @@ def _write_epoch(df: DataFrame, path: str, epoch: int) -> DataFrame:
     return write_once(df, f"{path}/{version_name(epoch)}")
 
 
-def _new_submissions(batch: DataFrame, out: str, epoch: int) -> DataFrame:
-    """The submissions of a micro-batch that no earlier epoch had, one row per seq, written
-    once to ``out/received``. There is no time limit: a copy is dropped however late it comes,
-    and a first delivery counts however late it is."""
-    earlier = _read_epochs(batch.sparkSession, f"{out}/received", EVALUATION_SUBMISSIONS, before=epoch)
-    new = batch.dropDuplicates(["seq"]).join(earlier.select("seq"), "seq", "left_anti")
-    return _write_epoch(new.select(*batch.columns), f"{out}/received", epoch)
+def _previous_epoch(spark: SparkSession, path: str, schema, epoch: int) -> DataFrame:
+    """What the last epoch before ``epoch`` wrote below ``path``; no rows for the first one."""
+    for name in reversed(children(spark, path)):
+        attempt = committed_attempt(spark, f"{path}/{name}") if int(name) < epoch else None
+        if attempt is not None:
+            return spark.read.schema(schema).parquet(attempt)
+    return spark.createDataFrame([], schema)
+
+
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def _run(stream: DataFrame, handle, out: str, available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out}/_checkpoint")
+    """Start a query whose batches hold each ``seq`` once. There is no time limit: a copy is dropped
+    however late it comes, and a first delivery counts however late it is."""
+    writer = stream.dropDuplicates(["seq"]).writeStream.foreachBatch(handle)
+    writer = writer.option("checkpointLocation", f"{out}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    conf = stream.sparkSession.conf
+    # A query keeps the settings it starts with; the session gets its own back.
+    before = {key: conf.get(key, None) for key in _STATE_SETTINGS}
+    for key, value in _STATE_SETTINGS.items():
+        conf.set(key, value)
+    try:
+        return writer.start()
+    finally:
+        for key, value in before.items():
+            conf.unset(key) if value is None else conf.set(key, value)
 
 
 # --- ingest ------------------------------------------------------------------------
@@ -125,9 +136,9 @@ def start_evaluation_ingest(
 
     def handle(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        earlier = _read_epochs(spark, f"{out}/progress", PROGRESS, before=epoch)
-        used = earlier.agg(F.sum("accepted")).first()[0] or 0
-        marked = classify_evaluation_submissions(drivers, _new_submissions(batch, out, epoch))
+        earlier = _previous_epoch(spark, f"{out}/progress", PROGRESS, epoch).first()
+        used = earlier["accepted"] if earlier else 0
+        marked = classify_evaluation_submissions(drivers, batch)
         accepted = number_rows(marked.filter(F.col("reason").isNull()), ["seq"], name="_rank").withColumn(
             "evaluation_id", F.col("_rank") + F.lit(stored_max_id + used)
         ).drop("_rank")
@@ -153,7 +164,7 @@ def start_evaluation_ingest(
             epoch,
         )
         count = written.filter(F.col("reason").isNull()).count()
-        _write_epoch(spark.createDataFrame([(count,)], "accepted long"), f"{out}/progress", epoch)
+        _write_epoch(spark.createDataFrame([(used + count,)], PROGRESS), f"{out}/progress", epoch)
 
     return _run(stream, handle, out, available_now)
 
@@ -174,8 +185,7 @@ def start_live_ranking(stream: DataFrame, drivers: DataFrame, out: str, availabl
 
     def handle(batch: DataFrame, epoch: int) -> None:
         partial = (
-            _new_submissions(batch, out, epoch)
-            .filter(scores_in_domain())
+            batch.filter(scores_in_domain())
             .groupBy("driver_id")
             .agg(F.count(F.lit(1)).alias("evaluation_count"), F.sum(points()).cast("long").alias("points_sum"))
             .join(drivers.select("driver_id"), "driver_id", "left_semi")
@@ -204,20 +214,42 @@ def live_ranking(spark: SparkSession, drivers: DataFrame, evaluations: DataFrame
 def start_windowed_counts(stream: DataFrame, out: str, lateness: str = "1 hour", available_now: bool = True) -> StreamingQuery:
     """Per micro-batch and hour of submission: on-time and late counts and the on-time
     valid score sums, stored as partials. A submission is late when it was received more
-    than ``lateness`` after its window closed."""
+    than ``lateness`` after its window closed.
+
+    Each batch also writes the on-time figures of the windows that it closes to ``out/closed``:
+    those whose limit lies before the latest receiving time so far. Batches must come in
+    receiving order for these to be final. A late arrival can only add a row of zeros. Windows
+    still open are handed on in ``out/open``.
+    """
+    limit = F.col("window_start") + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {lateness}")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        rows = _new_submissions(batch, out, epoch).withColumn("window_start", hour_start("submitted_at"))
-        end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
-        late = F.col("received_at") > end + F.expr(f"INTERVAL {lateness}")
+        spark = batch.sparkSession
+        rows = batch.withColumn("window_start", hour_start("submitted_at"))
+        late = F.col("received_at") > limit
         valid_on_time = ~late & scores_in_domain()
         partial = rows.groupBy("window_start").agg(
             F.count_if(~late).cast("long").alias("submission_count"),
             F.count_if(late).cast("long").alias("late_count"),
             F.sum(F.when(valid_on_time, points())).cast("long").alias("points_sum"),
             F.count_if(valid_on_time).cast("long").alias("valid_count"),
+            F.max("received_at").alias("received_until"),
         )
-        _write_epoch(partial, f"{out}/partials", epoch)
+        partial = _write_epoch(partial, f"{out}/partials", epoch)
+        received = partial.agg(F.max("received_until").alias("until")).unionByName(
+            _previous_epoch(spark, f"{out}/clock", CLOCK, epoch)
+        )
+        until = _write_epoch(received.agg(F.max("until").alias("until")), f"{out}/clock", epoch).first()["until"]
+        on_time = ["window_start", "submission_count", "points_sum", "valid_count"]
+        waiting = (
+            partial.select(*on_time)
+            .unionByName(_previous_epoch(spark, f"{out}/open", WINDOW_PARTIAL, epoch).select(*on_time))
+            .groupBy("window_start")
+            .agg(*[F.sum(c).cast("long").alias(c) for c in on_time[1:]])
+        )
+        closed = limit < ntz_literal(until) if until else F.lit(False)
+        _write_epoch(waiting.filter(closed), f"{out}/closed", epoch)
+        _write_epoch(waiting.filter(~closed), f"{out}/open", epoch)
 
     return _run(stream, handle, out, available_now)
 
@@ -240,10 +272,14 @@ def windowed_counts(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
-def closed_window_counts(spark: SparkSession, out: str, lateness: str = "1 hour") -> DataFrame:
-    """The merged counts of the windows that are closed: by the latest receiving time of any
-    epoch, their lateness limit has passed. Their ``submission_count`` and ``mean_score`` can
-    no longer change; ``late_count`` still grows with very late arrivals."""
-    seen = _read_epochs(spark, f"{out}/received", EVALUATION_SUBMISSIONS).agg(F.max("received_at")).first()[0]
-    limit = F.col("window_end") + F.expr(f"INTERVAL {lateness}")
-    return windowed_counts(spark, out).filter(limit < ntz_literal(seen) if seen else F.lit(False))
+def closed_window_counts(spark: SparkSession, out: str) -> DataFrame:
+    """The on-time figures of the closed windows, each as the batch that closed it wrote them.
+    Very late arrivals change none of them; they add to ``late_count`` in ``windowed_counts``."""
+    sums = [F.sum(c).cast("long").alias(c) for c in ("submission_count", "points_sum", "valid_count")]
+    closed = _read_epochs(spark, f"{out}/closed", WINDOW_PARTIAL).groupBy("window_start").agg(*sums)
+    return closed.select(
+        "window_start",
+        (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+        "submission_count",
+        F.when(F.col("valid_count") > 0, mean_of_points("points_sum", "valid_count")).alias("mean_score"),
+    )

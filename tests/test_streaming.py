@@ -73,3 +73,18 @@ def test_windows_close_in_a_later_batch(spark, sf001):
     assert open_windows
     found = {r.window_start for r in closed.collect()}
     assert {r.window_start for r in open_windows} <= found
+
+
+def test_each_window_closes_once_with_its_final_figures(spark, sf001):
+    out = tempfile.mkdtemp(prefix="fleetlens-windows-")
+
+    def received(start, end):
+        return F.col("received_at").between(F.lit(start).cast("timestamp_ntz"), F.lit(f"{end} 23:59:59.999999").cast("timestamp_ntz"))
+
+    steps = [received("2000-01-01", "2024-06-30"), received("2024-07-01", "2025-06-30"), received("2025-07-01", "2099-01-01")]
+    for folder, subs in _batches(spark, sf001, *steps):
+        streams.start_windowed_counts(streams.read_submission_table(spark, folder), out).awaitTermination()
+    final = {r.window_start: (r.submission_count, r.mean_score) for r in streams.windowed_counts(spark, out).collect()}
+    closed = [(r.window_start, (r.submission_count, r.mean_score)) for r in streams.closed_window_counts(spark, out).collect()]
+    assert len(closed) == len(dict(closed)) > 100
+    assert all(final[start] == figures for start, figures in closed)
