@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from fleetlens.operators import approx, archive, changes, consolidate, fair_ranking, fleet, graph, imports, incremental, quality, scoring, terms, timeline
+from fleetlens.operators import approx, archive, changes, consolidate, fair_ranking, fleet, graph, imports, incremental, quality, scoring, standardize, terms, timeline
 from fleetlens.plans.storage import committed_attempt, committed_versions, file_states, version_name, write_once
 from fleetlens.plans.workspace import run_folder
 from fleetlens.streaming import evaluations as streams
@@ -641,6 +641,20 @@ def consolidate_fleet(spark: SparkSession, root: str, out: str | None = None) ->
     return consolidate.merged_drivers(change.table("drivers"), change.table("evaluations"), replaced)
 
 
+def _standardize(change: Change) -> None:
+    vehicles = change.table("vehicles")
+    changed = change.write("repairs", standardize.repairs(vehicles))
+    change.replace("vehicles", standardize.repaired(vehicles, changed))
+
+
+def standardize_fleet(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Repair the spellings of types, ownerships and cities in the vehicles table. ``repairs`` in
+    ``out`` holds each changed value with its vehicle, column, old and new text."""
+    out = out or run_folder(spark, "standardize_fleet")
+    change = _publish(spark, root, out, "standardize_fleet", _standardize)
+    return change.table("vehicles").select("vehicle_id", "vehicle_type", "ownership", "city")
+
+
 def driver_vehicle_history(spark: SparkSession, root: str) -> DataFrame:
     """Vehicle periods per stored driver: the stored assignment from the registration
     day, then one period per applied update."""
@@ -674,6 +688,14 @@ def evaluation_archive(spark: SparkSession, root: str, out: str | None = None) -
 # --- incremental and streaming -----------------------------------------------------
 
 
+def evaluation_cube(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write evaluation figures for every mix of month, city, vehicle type and ownership, with all
+    subtotals, to ``out`` and read them back."""
+    out = out or run_folder(spark, "evaluation_cube")
+    cube = scoring.evaluation_cube(_t(spark, root, "evaluations"), _t(spark, root, "drivers"), _t(spark, root, "vehicles"))
+    return write_once(cube, out)
+
+
 def incremental_scorecards(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Merge the evaluation submissions into stored per-driver totals, kept in ``out``.
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions import evaluation_count_text, fixed_decimals, medal, points, score_out_of_five, stars, vehicle_caption, zoneless_text
+from fleetlens.functions import evaluation_count_text, fixed_decimals, medal, month_start, points, score_out_of_five, stars, vehicle_caption, zoneless_text
 from fleetlens.plans.numbering import number_rows
 from fleetlens.schemas import CRITERIA, CRITERION_LONG_LABELS, CRITERION_SHORT_LABELS
 
@@ -61,6 +61,31 @@ def driver_standings(drivers: DataFrame, vehicles: DataFrame, evaluations: DataF
     )
 
 
+def evaluation_cube(evaluations: DataFrame, drivers: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Figures for every selection of month, city, vehicle type and ownership; ``level`` names the
+    selected fields. City, type and ownership are those of the driver's current vehicle.
+
+    Evaluations are summed up per driver and month first, so the 16 selections multiply those
+    sums and not the evaluations, and a busy driver is a few rows."""
+    fields = ["month", "city", "vehicle_type", "ownership"]
+    sums = evaluations.groupBy("driver_id", month_start("evaluated_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(points()).cast("long").alias("points")
+    )
+    placed = sums.join(drivers.select("driver_id", "vehicle_id"), "driver_id", "left").join(
+        vehicles.select("vehicle_id", *fields[1:]), "vehicle_id", "left"
+    )
+    level = F.concat_ws(",", *[F.when(F.grouping(f) == 0, F.lit(f)) for f in fields])
+    cube = placed.cube(*fields).agg(
+        level.alias("level"),
+        F.sum("n").alias("evaluation_count"),
+        F.count_distinct("driver_id").alias("driver_count"),
+        F.sum("points").alias("_points"),
+    )
+    return cube.filter(F.col("evaluation_count") > 0).select(
+        "level", *fields, "evaluation_count", "driver_count", mean_of_points("_points", "evaluation_count").alias("mean_score")
+    )
+
+
 def _ranked(totals: DataFrame) -> DataFrame:
     with_mean = totals.withColumn("mean_score", mean_of_points("points_sum", "evaluation_count"))
     return number_rows(with_mean, [F.desc("mean_score"), F.asc("driver_id")], name="position", stage_input=True)

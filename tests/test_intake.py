@@ -178,3 +178,31 @@ def test_cleaning_merges_in_dependent_steps(spark):
     again = {r.driver_id: (r.vehicle_id, r.merged_ids, r.evaluation_count) for r in jobs.consolidate_fleet(spark, root, out).collect()}
     assert again == got
     assert before == {t: _rows(jobs.current_table(spark, root, t, out).drop("comment")) for t in before}
+
+
+def test_spellings_are_repaired_once(spark):
+    def vehicle(i, kind, ownership, city):
+        return (i, f"P{i}", "Uno", kind, ownership, city, 2020)
+
+    root = _root(
+        spark,
+        vehicles=[
+            vehicle(1, "CAMINHAO ", "proprio", "São  Paulo"),
+            vehicle(2, "Caminha\u0303o", "Locado", "SAO PAULO"),
+            vehicle(3, "Pickup", "Alugado", "SAO PAULO"),
+            vehicle(4, "Van", "Alugado", "natal"),
+            vehicle(5, "ônibus", "ALUGADO", "Natal"),
+            vehicle(6, "Van", "Próprio", ""),
+        ],
+    )
+    out = tempfile.mkdtemp(prefix="fleetlens-out-")
+    want = [
+        (1, "Caminhão", "Próprio", "SAO PAULO"), (2, "Caminhão", "Locado", "SAO PAULO"), (3, "Pickup", "Alugado", "SAO PAULO"),
+        (4, "Van", "Alugado", "Natal"), (5, "Ônibus", "Alugado", "Natal"), (6, "Van", "Próprio", ""),
+    ]
+    assert _rows(jobs.standardize_fleet(spark, root, out)) == want
+    repairs = spark.read.option("recursiveFileLookup", "true").parquet(f"{out}/repairs")
+    assert repairs.count() == 7
+    assert ("city", "natal", "Natal") in {(r.column, r.old, r.new) for r in repairs.filter("vehicle_id = 4").collect()}
+    assert _rows(jobs.standardize_fleet(spark, root, out)) == want
+    assert spark.read.option("recursiveFileLookup", "true").parquet(f"{out}/repairs").count() == 7
