@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.tables import read_corpus
-from fleetlens.llm.tokens import default_tokenizer, encoder
+from fleetlens.llm.tokens import default_tokenizer, encoder, forget_encoders
 from fleetlens.plans.workspace import materialize
 
 PIECES_FILE = "piece_bpe_32k.model"
@@ -42,6 +42,9 @@ BROADCAST_PAIRS = 2_000_000
 _SLICE_BYTES = 500_000
 _ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, links array<long>"
 
+#: Rows whose links a task looks at together.
+_SLICE_ROWS = 500
+
 _vocabularies: dict[str, Vocabulary] = {}
 
 
@@ -87,6 +90,16 @@ def vocabulary(path: str) -> Vocabulary:
     return _vocabularies[path]
 
 
+def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Few rows at a time, as a row can have many links. A worker that aligned texts before gives
+    its tokenizers' memory back."""
+    _vocabularies.clear()
+    forget_encoders()
+    for batch in batches:
+        for start in range(0, len(batch), _SLICE_ROWS):
+            yield batch.slice(start, _SLICE_ROWS)
+
+
 def _tokens(vocab: Vocabulary, texts: list[str]) -> tuple[np.ndarray, np.ndarray, memoryview]:
     """All token ids of some texts, the number of ids of each text, and all their bytes."""
     ids = vocab.encode(texts)
@@ -200,7 +213,7 @@ def pair_counts(aligned: DataFrame, b_size: int) -> DataFrame:
     no other pair with its id of B has more."""
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _links(batches):
             links = pa.table({"pair": batch.column("links").flatten()})
             counts = links.group_by("pair").aggregate([([], "count_all")])
             yield from counts.rename_columns({"count_all": "count"}).select(["pair", "count"]).to_batches()
@@ -232,7 +245,7 @@ def score_alignments(aligned: DataFrame, counts: DataFrame, broadcast_pairs: int
 
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, count, best = (np.append(column, 0) for column in shared.value)
-        for batch in batches:
+        for batch in _links(batches):
             links, parent = batch.column("links").flatten(), pc.list_parent_indices(batch.column("links")).to_numpy()
             # Each distinct pair is looked up once.
             coded = links.dictionary_encode()

@@ -73,3 +73,8 @@ def encoder(path: str, plain: bool = False) -> WordEncoder:
     if (path, plain) not in _encoders:
         _encoders[path, plain] = WordEncoder(path, plain)
     return _encoders[path, plain]
+
+
+def forget_encoders() -> None:
+    """Give back the memory of this worker's encoders; the next text loads them again."""
+    _encoders.clear()
