@@ -16,8 +16,18 @@ def whole_row(df: DataFrame) -> Column:
     return F.struct(*[F.col("`" + c.replace("`", "``") + "`") for c in df.columns])
 
 
+def _folder(spark: SparkSession, path: str):
+    """A folder's path and file system, for Spark's JVM."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    hadoop_path, fs = _folder(spark, path)
+    return int(fs.getContentSummary(hadoop_path).getLength())
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a staging folder. Callers pass only folders they wrote in the same run."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hadoop_path, fs = _folder(spark, path)
     fs.delete(hadoop_path, True)

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.tables import read_corpus
-from fleetlens.llm.tokens import default_tokenizer, encoder, forget_encoders
+from fleetlens.llm.tokens import byte_signs, default_tokenizer, encoder, forget_encoders
 from fleetlens.plans.workspace import materialize
 
 PIECES_FILE = "piece_bpe_32k.model"
@@ -61,7 +61,7 @@ class Vocabulary:
             self.encode = lambda texts: [np.array(ids, np.int64) for ids in pieces.encode(texts, num_threads=1)]
         else:
             words = encoder(path, plain=True)
-            plain = _plain_bytes()
+            plain = byte_signs()
             by_id = {i: name for name, i in words.tokenizer.get_vocab().items()}
             tokens = [bytes(plain[c] for c in by_id.get(i, "")) for i in range(max(by_id) + 1)]
             self.encode = lambda texts: [np.frombuffer(words.encode(" " + t), "<u4").astype(np.int64) for t in texts]
@@ -75,14 +75,6 @@ def _piece_bytes(piece: str) -> bytes:
     return bytes.fromhex(single[1]) if single else piece.replace("▁", " ").encode()
 
 
-def _plain_bytes() -> dict[str, int]:
-    """The byte that each character of a byte-level token stands for: visible Latin-1 characters
-    for themselves, those from U+0100 on for the other bytes in order."""
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in visible]
-    return {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(others)}
-
-
 def vocabulary(path: str) -> Vocabulary:
     """This worker's copy of a tokenizer."""
     if path not in _vocabularies:

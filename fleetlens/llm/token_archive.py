@@ -26,12 +26,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.tables import read_corpus, remove_folder
-from fleetlens.llm.tokens import END_ID, default_tokenizer, encoder
+from fleetlens.llm.tables import folder_bytes, read_corpus, remove_folder
+from fleetlens.llm.tokens import END_ID, default_tokenizer, encoder, vocabulary_size
 from fleetlens.plans.workspace import run_folder
 
 STRIDE = 256
 BLOCK_IDS = 1 << 18
+#: Staged ids that one file of the archive holds, about.
+_PART_BYTES = 32 << 20
 _BLOCKS = (
     "part int, part_start long, doc_ids array<bigint>, doc_tokens array<bigint>, payload binary, checkpoints binary"
 )
@@ -72,27 +74,30 @@ class Codebook:
         at = 0
         for i in order:
             span = 1 << (self.width - lengths[i])
-            self.bits[i], self.codes[i] = lengths[i], at << (32 - self.width)
+            self.bits[i], self.codes[i] = lengths[i], at >> (self.width - lengths[i])
             self.table_ids[at : at + span], self.table_bits[at : at + span] = i, lengths[i]
             at += span
 
     def encode(self, ids: np.ndarray) -> tuple[bytes, bytes]:
         """The codes of ``ids`` as bytes, and the bit offset of every ``STRIDE``-th."""
-        bits = self.bits[ids]
-        ends = np.cumsum(bits, dtype=np.int64)
-        places = np.arange(8 * -(-self.width // 8), dtype=np.uint8)
-        payload = []
-        carried = np.zeros(0, np.uint8)
-        for k in range(0, len(ids), 1 << 16):
-            part = slice(k, k + (1 << 16))
-            rows = self.codes[ids[part]].astype(">u4").view(np.uint8).reshape(-1, 4)[:, : len(places) // 8]
-            used = np.unpackbits(rows, axis=1)[places < bits[part, None]]
-            used = np.concatenate([carried, used])
-            whole = len(used) // 8 * 8
-            payload.append(np.packbits(used[:whole]).tobytes())
-            carried = used[whole:]
-        payload.append(np.packbits(carried).tobytes())
-        return b"".join(payload), (ends - bits)[::STRIDE].astype("<i8").tobytes()
+        sizes, codes = self.bits[ids].astype(np.int64), self.codes[ids].astype(np.uint64)
+        checkpoints = (np.cumsum(sizes) - sizes)[::STRIDE].astype("<i8").tobytes()
+        # Neighbours join into codes of at most 64 bits.
+        for _ in range(2 if self.width <= 16 else 1):
+            if len(codes) % 2:
+                sizes, codes = np.append(sizes, 0), np.append(codes, np.uint64(0))
+            codes = codes[::2] << sizes[1::2].astype(np.uint64) | codes[1::2]
+            sizes = sizes[::2] + sizes[1::2]
+        ends = np.cumsum(sizes)
+        word = (ends - sizes) >> 6
+        left = (word + 1) * 64 - ends  # free bits behind a code in its 64-bit word; below 0, it runs on
+        over = left < 0
+        data = np.zeros(int(ends[-1]) // 64 + 2, np.uint64)
+        whole = np.where(over, codes >> np.maximum(-left, 0).astype(np.uint64), codes << np.maximum(left, 0).astype(np.uint64))
+        first = np.flatnonzero(np.diff(word, prepend=-1))
+        data[word[first]] = np.bitwise_or.reduceat(whole, first)
+        data[word[over] + 1] |= codes[over] << (left[over] + 64).astype(np.uint64)
+        return data.astype(">u8").tobytes()[: -(-int(ends[-1]) // 8)], checkpoints
 
     def decode(self, payload: bytes, checkpoints: bytes, n: int) -> np.ndarray:
         """``n`` ids; all checkpoints' stretches advance together, one id a step."""
@@ -108,57 +113,59 @@ class Codebook:
         return out.ravel()[:n]
 
 
-def tokenize(documents: DataFrame, tokenizer: str) -> DataFrame:
-    """``doc_id, ids`` (32-bit little-endian, with the end id) of every row."""
+def tokenize(documents: DataFrame, tokenizer: str, kind: str = "<u4") -> DataFrame:
+    """``doc_id, ids`` (numbers of ``kind``, with the end id) of every row. A last row of each
+    partition has no ids, but tells how often each id occurs in it (``used, n``)."""
+    names = ["doc_id", "ids", "used", "n"]
+    types = [pa.int64(), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int64())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.array([END_ID], "<u4").tobytes()
+        end, total = np.array([END_ID], "<u4").tobytes(), np.zeros(0, np.int64)
         for batch in batches:
             for k in range(0, len(batch), 256):
                 part = batch.slice(k, 256)
-                ids = [encoder(tokenizer).encode(t.as_py()) + end for t in part["text"]]
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
+                texts = [np.frombuffer(encoder(tokenizer).encode(t.as_py()) + end, "<u4") for t in part["text"]]
+                seen = np.bincount(np.concatenate(texts), minlength=len(total))
+                seen[: len(total)] += total
+                total = seen
+                none = [None] * len(texts)
+                columns = [part["doc_id"], [ids.astype(kind).tobytes() for ids in texts], none, none]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip([None, None, used, total[used]], types)], names)
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids binary")
+    source = documents.select(F.col("doc_id").cast("long"), "text")
+    return source.mapInArrow(run, "doc_id long, ids binary, used array<int>, n array<bigint>")
 
 
 def id_counts(tokens: DataFrame) -> dict[int, int]:
     """How often each id occurs in the corpus; as many entries as the vocabulary at most."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
-        for batch in batches:
-            for ids in batch["ids"]:
-                seen = np.bincount(np.frombuffer(ids.as_py(), "<u4"), minlength=len(total))
-                seen[: len(total)] += total
-                total = seen
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], ["id", "n"])
-
-    rows = tokens.select("ids").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
-    return {r.id: r.n for r in rows.collect()}
+    counts = tokens.filter("used is not null").select(F.explode(F.arrays_zip("used", "n")).alias("c"))
+    return {r.id: r.n for r in counts.groupBy(F.col("c.used").alias("id")).agg(F.sum("c.n").alias("n")).collect()}
 
 
 def write_archive(documents: DataFrame, path: str, tokenizer: str | None = None, max_bits: int = 16) -> None:
     """Write the archive of ``documents`` (``doc_id, text``) to the new folder ``path``.
 
-    The ids are staged once beside it, for counting and for coding, and removed after.
+    The ids are staged once beside it, for counting and for coding, and removed after. They take
+    16 bits each if the vocabulary allows.
     """
     spark = documents.sparkSession
-    staged = f"{path}/staged"
-    tokenize(documents, tokenizer or default_tokenizer()).write.parquet(staged)
+    staged, tokenizer = f"{path}/staged", tokenizer or default_tokenizer()
+    kind = "<u2" if vocabulary_size(tokenizer) <= 1 << 16 else "<u4"
+    tokenize(documents, tokenizer, kind).write.parquet(staged)
     tokens = spark.read.parquet(staged)
     lengths = code_lengths(id_counts(tokens), max_bits)
     spark.createDataFrame(sorted(lengths.items()), "id long, bits int").coalesce(1).write.parquet(f"{path}/codebook")
-    book = spark.sparkContext.broadcast(lengths)
+    book, width = spark.sparkContext.broadcast(lengths), np.dtype(kind).itemsize
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, part, start = Codebook(book.value), TaskContext.get().partitionId(), 0
         doc_ids, pieces, held = [], [], 0
 
         def block() -> pa.RecordBatch:
-            sizes = [len(p) // 4 for p in pieces]
-            payload, checkpoints = codes.encode(np.frombuffer(b"".join(pieces), "<u4"))
+            sizes = [len(p) // width for p in pieces]
+            payload, checkpoints = codes.encode(np.frombuffer(b"".join(pieces), kind))
             row = [[part], [start], [doc_ids], [sizes], [payload], [checkpoints]]
             types = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
             names = ["part", "part_start", "doc_ids", "doc_tokens", "payload", "checkpoints"]
@@ -168,15 +175,16 @@ def write_archive(documents: DataFrame, path: str, tokenizer: str | None = None,
             for doc_id, ids in zip(batch["doc_id"], batch["ids"]):
                 doc_ids.append(doc_id.as_py())
                 pieces.append(ids.as_py())
-                held += len(pieces[-1]) // 4
+                held += len(pieces[-1]) // width
                 if held >= BLOCK_IDS:
                     yield block()
                     start, doc_ids, pieces, held = start + held, [], [], 0
         if pieces:
             yield block()
 
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = tokens.repartitionByRange(parts, "doc_id", "ids").sortWithinPartitions("doc_id", "ids")
+    parts = max(spark.sparkContext.defaultParallelism, folder_bytes(spark, staged) // _PART_BYTES)
+    ordered = tokens.filter("ids is not null").select("doc_id", "ids").repartitionByRange(parts, "doc_id", "ids")
+    ordered = ordered.sortWithinPartitions("doc_id", "ids")
     ordered.mapInArrow(run, _BLOCKS).write.parquet(f"{path}/blocks")
     remove_folder(spark, staged)
 

@@ -2,7 +2,8 @@
 
 Byte-level BPE never merges across a word's leading space, so a text's ids are the ids of
 its space-led words put together. Words repeat far more often than texts do; a dictionary
-from word to ids replaces most of the tokenizer's work and gives the same ids.
+from word to ids replaces most of the tokenizer's work and gives the same ids. A new word
+is cut once more, into its letters and the signs behind them, as the tokenizer does itself.
 """
 
 from __future__ import annotations
@@ -10,14 +11,19 @@ from __future__ import annotations
 import os
 import re
 import struct
+from collections.abc import Callable
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 #: Unicode white space, as the tokenizer's own split rule has it.
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _WORDS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-#: Words kept per worker (about 80 MB); a full dictionary is emptied and filled again.
-_CACHE_WORDS = 500_000
+#: Pieces between spaces that depend on what stands around them.
+_DEPENDENT = re.compile(f"^\\Z|^[^\\S \\n]|(?s:.)[{_SPACE}]")
+#: A line break, Latin letters that the next sign surely ends, and the rest.
+_PARTS = re.compile("(\\n(?!\\s))?( ?[A-Za-zªµºÀ-ÖØ-öø-ɏ]++(?![^\\x00-\\x7f]))?((?s:.*))")
+#: Entries in each dictionary of a worker; a full one is emptied and filled again.
+_CACHE_WORDS = 300_000
 _LONG_WORD = 200
 
 _encoders: dict[tuple[str, bool], WordEncoder] = {}
@@ -27,6 +33,33 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def byte_signs() -> dict[str, int]:
+    """The byte that each character of a byte-level token stands for: visible Latin-1 characters
+    for themselves, those from U+0100 on for the other bytes in order."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(others)}
+
+
+class _Dependent(Exception):
+    """A piece's ids depend on the white space around it."""
+
+
+class _Known(dict[str, bytes]):
+    """Finds the ids of new keys when they are first asked for, and keeps those of short ones."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        self.find = find
+
+    def __missing__(self, key: str) -> bytes:
+        ids = self.find(key)
+        if len(self) >= _CACHE_WORDS:
+            self.clear()
+        if len(key) < _LONG_WORD:
+            self[key] = ids
+        return ids
+
+
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids. With ``plain``, the names of special
     tokens inside a text are ordinary text."""
@@ -38,34 +71,51 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = plain
         self.special = [] if plain else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.ids: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [struct.pack(f"<{len(ids)}I", *ids) for ids in [e.ids for e in encoded]]
+        self.signs = {b: sign for sign, b in byte_signs().items()}
+        self.merge = self.tokenizer.model.tokenize
+        self.letters = _Known(self._letters)
+        self.others = _Known(self._any)
+        self.words = _Known(self._word)
+        self.pieces = _Known(self._piece)
+
+    def _any(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _letters(self, word: str) -> bytes:
+        """The ids of a word that the tokenizer's split rule leaves whole."""
+        ids = [t.id for t in self.merge(word.encode().decode("latin-1").translate(self.signs))]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _word(self, word: str) -> bytes:
+        """The ids of a word with the space or line break before it."""
+        first, letters, last = _PARTS.match(word).groups()
+        ids = self.letters[letters] if letters else b""
+        if first:
+            ids = self.others[first] + ids
+        return ids + self.others[last] if last else ids
+
+    def _piece(self, piece: str) -> bytes:
+        """The ids of what stands between two spaces. It follows a space, unless it starts with a line
+        break or, as the first of its text, with a space."""
+        if _DEPENDENT.search(piece):
+            raise _Dependent
+        return self._word(piece[1:] if piece[0] == " " else piece if piece[0] == "\n" else " " + piece)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one whole text; None and empty texts have none."""
         if not text:
             return b""
         if any(s in text for s in self.special):
-            return self._encode([text])[0]
-        words = _WORDS.findall(text)
-        try:
-            return b"".join(map(self.ids.__getitem__, words))
-        except KeyError:
-            pass
-        new = set(words).difference(self.ids)
-        if len(self.ids) + len(new) > _CACHE_WORDS:
-            self.ids.clear()
-            new = set(words)
-        new = list(new)
-        self.ids.update(zip(new, self._encode(new)))
-        encoded = b"".join(map(self.ids.__getitem__, words))
-        for word in new:
-            if len(word) >= _LONG_WORD:
-                del self.ids[word]
-        return encoded
+            return self._any(text)
+        if not (text.endswith("\n\n") or "\n\n\n" in text or "\n\n " in text):
+            pieces = text.replace("\n", " \n").split(" ")
+            pieces[0] = " " + pieces[0]
+            try:
+                return b"".join(map(self.pieces.__getitem__, pieces))
+            except _Dependent:
+                pass
+        return b"".join(map(self.words.__getitem__, _WORDS.findall(text)))
 
 
 def encoder(path: str, plain: bool = False) -> WordEncoder:
@@ -75,6 +125,12 @@ def encoder(path: str, plain: bool = False) -> WordEncoder:
     return _encoders[path, plain]
 
 
+def vocabulary_size(path: str) -> int:
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path).get_vocab_size()
+
+
 def forget_encoders() -> None:
     """Give back the memory of this worker's encoders; the next text loads them again."""
     _encoders.clear()

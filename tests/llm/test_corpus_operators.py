@@ -64,7 +64,7 @@ def nothing(documents):
 
 def test_tokens_are_those_of_whole_texts():
     encode = encoder(default_tokenizer())
-    for text in [*(r[1] for r in ROWS), "a  b \n\n c", "x\u00a0y\u2003 z", " lead", "tail  ", "don't we'll 3.14 🙂🙂", "a  <|endoftext|> b"]:
+    for text in [*(r[1] for r in ROWS), "a  b \n\n c", "x\u00a0y\u2003 z", " lead", "tail  ", "don't we'll 3.14 🙂🙂", "a  <|endoftext|> b", "a\n\nb", "\n\n\nb\n", "a\n\n b", "é.\t\n c", "Жa, aЖ don't\n\n"]:
         want = encode.tokenizer.encode(text or "", add_special_tokens=False).ids
         assert np.frombuffer(encode.encode(text), "<u4").tolist() == want
 
@@ -86,7 +86,11 @@ def test_codes_round_trip():
     lengths = token_archive.code_lengths(counts, 9)
     assert max(lengths.values()) <= 9 and sum(2.0**-n for n in lengths.values()) <= 1
     book = token_archive.Codebook(lengths)
-    assert (book.decode(*book.encode(ids), len(ids)) == ids).all()
+    for n in [len(ids), 1, 2, 3, 257]:
+        assert (book.decode(*book.encode(ids[:n]), n) == ids[:n]).all()
+    bits = "".join(format(book.codes[i], f"0{lengths[i]}b") for i in ids.tolist())
+    payload, checkpoints = book.encode(ids)
+    assert "".join(format(b, "08b") for b in payload).startswith(bits) and len(payload) == -(-len(bits) // 8)
 
 
 def test_packing_is_gapless_and_tight(documents, nothing):

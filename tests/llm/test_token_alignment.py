@@ -9,8 +9,8 @@ from collections import Counter
 import sentencepiece
 from tokenizers import Tokenizer
 
-from fleetlens.llm.token_alignment import PIECES_FILE, _plain_bytes, aligned_documents
-from fleetlens.llm.tokens import default_tokenizer
+from fleetlens.llm.token_alignment import PIECES_FILE, aligned_documents
+from fleetlens.llm.tokens import byte_signs, default_tokenizer
 
 
 def _spans(ids, tokens):
@@ -25,7 +25,7 @@ def _brute_force(rows, a_path, b_path):
     a_tokenizer = Tokenizer.from_file(a_path)
     a_tokenizer.encode_special_tokens = True
     pieces = sentencepiece.SentencePieceProcessor(model_file=b_path)
-    plain = _plain_bytes()
+    plain = byte_signs()
 
     def piece(i):
         name = pieces.id_to_piece(i)
