@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from fleetlens.operators import approx, archive, changes, consolidate, fair_ranking, fleet, graph, imports, incremental, quality, scoring, standardize, terms, timeline
+from fleetlens.operators import approx, archive, changes, consolidate, fair_ranking, fleet, graph, imports, incremental, quality, scoring, shifts, standardize, terms, timeline
 from fleetlens.plans.storage import committed_attempt, committed_versions, file_states, version_name, write_once
 from fleetlens.plans.workspace import run_folder
 from fleetlens.streaming import evaluations as streams
@@ -285,6 +285,11 @@ def evaluation_gaps(spark: SparkSession, root: str) -> DataFrame:
     return timeline.evaluation_gaps(_t(spark, root, "evaluations"))
 
 
+def performance_shifts(spark: SparkSession, root: str, min_side: int = 5) -> DataFrame:
+    """The moment that best parts a better from a worse stretch in each driver's scores."""
+    return shifts.performance_shifts(_t(spark, root, "drivers"), _t(spark, root, "evaluations"), min_side)
+
+
 def overdue_drivers(spark: SparkSession, root: str, as_of="2026-07-01 00:00:00", days: int = 90) -> DataFrame:
     """Stored drivers whose latest evaluation before ``as_of`` is older than ``days``
     days, or who have none."""
