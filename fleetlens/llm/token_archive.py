@@ -153,7 +153,7 @@ def write_archive(documents: DataFrame, path: str, tokenizer: str | None = None,
     spark = documents.sparkSession
     staged, tokenizer = f"{path}/staged", tokenizer or default_tokenizer()
     kind = "<u2" if vocabulary_size(tokenizer) <= 1 << 16 else "<u4"
-    tokenize(documents, tokenizer, kind).write.parquet(staged)
+    tokenize(documents, tokenizer, kind).write.option("compression", "zstd").parquet(staged)
     tokens = spark.read.parquet(staged)
     lengths = code_lengths(id_counts(tokens), max_bits)
     spark.createDataFrame(sorted(lengths.items()), "id long, bits int").coalesce(1).write.parquet(f"{path}/codebook")
