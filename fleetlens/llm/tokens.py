@@ -22,8 +22,10 @@ _WORDS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _DEPENDENT = re.compile(f"^\\Z|^[^\\S \\n]|(?s:.)[{_SPACE}]")
 #: A line break, Latin letters that the next sign surely ends, and the rest.
 _PARTS = re.compile("(\\n(?!\\s))?( ?[A-Za-zªµºÀ-ÖØ-öø-ɏ]++(?![^\\x00-\\x7f]))?((?s:.*))")
+#: What most pieces are: Latin letters with ASCII signs behind them.
+_PLAIN = re.compile("([A-Za-zªµºÀ-ÖØ-öø-ɏ]+)([!-/:-@\\[-`{-~]*)").fullmatch
 #: Entries in each dictionary of a worker; a full one is emptied and filled again.
-_CACHE_WORDS = 300_000
+_CACHE_WORDS = 250_000
 _LONG_WORD = 200
 
 _encoders: dict[tuple[str, bool], WordEncoder] = {}
@@ -84,7 +86,11 @@ class WordEncoder:
 
     def _letters(self, word: str) -> bytes:
         """The ids of a word that the tokenizer's split rule leaves whole."""
-        ids = [t.id for t in self.merge(word.encode().decode("latin-1").translate(self.signs))]
+        if word.isascii():
+            signs = word.replace(" ", self.signs[ord(" ")])
+        else:
+            signs = word.encode().decode("latin-1").translate(self.signs)
+        ids = [t.id for t in self.merge(signs)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _word(self, word: str) -> bytes:
@@ -98,6 +104,9 @@ class WordEncoder:
     def _piece(self, piece: str) -> bytes:
         """The ids of what stands between two spaces. It follows a space, unless it starts with a line
         break or, as the first of its text, with a space."""
+        if plain := _PLAIN(piece):
+            letters, last = plain.groups()
+            return self.letters[" " + letters] + self.others[last] if last else self.letters[" " + letters]
         if _DEPENDENT.search(piece):
             raise _Dependent
         return self._word(piece[1:] if piece[0] == " " else piece if piece[0] == "\n" else " " + piece)
