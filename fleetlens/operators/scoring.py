@@ -200,9 +200,13 @@ def recent_evaluation_texts(evaluations: DataFrame, n: int = 5) -> DataFrame:
 
 
 def recent_evaluations(evaluations: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` newest evaluations of each driver with their display captions."""
-    newest = _newest(evaluations, n)
-    mean = points().cast("double") / F.lit(float(len(CRITERIA)))
+    """The ``n`` newest evaluations of each driver with their display captions.
+
+    The scores are added up first, so that the rows sorted for the newest ones are short.
+    """
+    keys = ["driver_id", "evaluation_id", "evaluated_at"]
+    newest = _newest(evaluations.select(*keys, "comment", "evaluator", points().alias("points")), n)
+    mean = F.col("points").cast("double") / F.lit(float(len(CRITERIA)))
     mean_text = fixed_decimals(mean, 1)
     evaluated_text = zoneless_text("evaluated_at")
     return newest.select(

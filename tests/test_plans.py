@@ -33,3 +33,9 @@ def test_ranking_aggregates_before_joining(spark, sf001):
     ranking = plan(jobs.top_drivers(spark, sf001))
     assert "TakeOrderedAndProject" in ranking
     assert "partial_sum" in ranking
+
+
+def test_newest_evaluations_are_found_among_short_rows(spark, sf001):
+    text = plan(jobs.recent_evaluations(spark, sf001))
+    limited = text.split("WindowGroupLimit\nInput", 1)[1].splitlines()[0]
+    assert "points" in limited and "maintenance_cost" not in limited
