@@ -39,6 +39,9 @@ def _cols(items: Sequence[Column | str]) -> list[Column]:
 # compressed Parquet.
 _TARGET_PARTITION_BYTES = 128 * 1024 * 1024
 _SHUFFLE_EXPANSION = 4
+# Compressed sizes say little about the memory that sorting takes: short or repetitive rows
+# grow tenfold and more. A partition therefore also has about this many rows at most.
+_TARGET_PARTITION_ROWS = 1_000_000
 # Catalyst gives rows of unknown size exabytes, and multiplies the sizes of joined tables.
 # Larger estimates than this are therefore replaced by the size of a written copy.
 _LARGEST_ESTIMATE = 1 << 50
@@ -56,9 +59,10 @@ def _estimated_bytes(df: DataFrame) -> int:
 
 
 def _partition_count(df: DataFrame, num_partitions: int | None, staged_path: str | None) -> int:
-    """Range partitions for ``df``: about 128 MB of shuffled rows each, and at least one
-    per core of the cluster so small inputs still use every core. The size is measured on
-    the staged copy when there is one, else taken from Catalyst's estimate."""
+    """Range partitions for ``df``: about 128 MB of shuffled rows and a million rows each at
+    most, and at least one per core of the cluster so small inputs still use every core. The
+    size is measured on the staged copy when there is one, else taken from Catalyst's
+    estimate; the rows are counted."""
     if num_partitions:
         return int(num_partitions)
     if staged_path is not None:
@@ -66,7 +70,7 @@ def _partition_count(df: DataFrame, num_partitions: int | None, staged_path: str
     else:
         size = _estimated_bytes(df)
     cores = int(df.sparkSession.sparkContext.defaultParallelism)
-    return max(1, cores, -(-size // _TARGET_PARTITION_BYTES))
+    return max(1, cores, -(-size // _TARGET_PARTITION_BYTES), -(-df.count() // _TARGET_PARTITION_ROWS))
 
 
 def number_rows(

@@ -5,6 +5,7 @@ import io
 from contextlib import redirect_stdout
 
 from fleetlens import jobs
+from fleetlens.plans.numbering import _partition_count
 
 
 def plan(df) -> str:
@@ -39,3 +40,9 @@ def test_newest_evaluations_are_found_among_short_rows(spark, sf001):
     text = plan(jobs.recent_evaluations(spark, sf001))
     limited = text.split("WindowGroupLimit\nInput", 1)[1].splitlines()[0]
     assert "points" in limited and "maintenance_cost" not in limited
+
+
+def test_many_short_rows_are_numbered_in_more_partitions(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert _partition_count(spark.range(1000), None, None) == cores
+    assert _partition_count(spark.range(20_000_000), None, None) == 20
