@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import os
 import re
-import struct
-from collections.abc import Callable
+import sys
+from array import array
+from collections.abc import Callable, Iterable
+from operator import attrgetter
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
@@ -26,8 +28,11 @@ _PARTS = re.compile("(\\n(?!\\s))?( ?[A-Za-zªµºÀ-ÖØ-öø-ɏ]++(?![^\\x00-\
 _PLAIN = re.compile("([A-Za-zªµºÀ-ÖØ-öø-ɏ]+)([!-/:-@\\[-`{-~]*)").fullmatch
 #: Entries in each dictionary of a worker; a full one is emptied and filled again.
 _CACHE_WORDS = 250_000
+#: Entries for the pieces between spaces, where no second tokenizer needs the worker's memory.
+_CACHE_PIECES = 1_000_000
 _LONG_WORD = 200
 
+_token_id = attrgetter("id")
 _encoders: dict[tuple[str, bool], WordEncoder] = {}
 
 
@@ -43,6 +48,14 @@ def byte_signs() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
+def _packed(ids: Iterable[int]) -> bytes:
+    """Little-endian unsigned 32-bit numbers."""
+    numbers = array("I", ids)
+    if sys.byteorder == "big":
+        numbers.byteswap()
+    return numbers.tobytes()
+
+
 class _Dependent(Exception):
     """A piece's ids depend on the white space around it."""
 
@@ -50,12 +63,13 @@ class _Dependent(Exception):
 class _Known(dict[str, bytes]):
     """Finds the ids of new keys when they are first asked for, and keeps those of short ones."""
 
-    def __init__(self, find: Callable[[str], bytes]):
+    def __init__(self, find: Callable[[str], bytes], entries: int = _CACHE_WORDS):
         self.find = find
+        self.entries = entries
 
     def __missing__(self, key: str) -> bytes:
         ids = self.find(key)
-        if len(self) >= _CACHE_WORDS:
+        if len(self) >= self.entries:
             self.clear()
         if len(key) < _LONG_WORD:
             self[key] = ids
@@ -78,11 +92,10 @@ class WordEncoder:
         self.letters = _Known(self._letters)
         self.others = _Known(self._any)
         self.words = _Known(self._word)
-        self.pieces = _Known(self._piece)
+        self.pieces = _Known(self._piece, _CACHE_WORDS if plain else _CACHE_PIECES)
 
     def _any(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _letters(self, word: str) -> bytes:
         """The ids of a word that the tokenizer's split rule leaves whole."""
@@ -90,13 +103,17 @@ class WordEncoder:
             signs = word.replace(" ", self.signs[ord(" ")])
         else:
             signs = word.encode().decode("latin-1").translate(self.signs)
-        ids = [t.id for t in self.merge(signs)]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return _packed(map(_token_id, self.merge(signs)))
 
     def _word(self, word: str) -> bytes:
         """The ids of a word with the space or line break before it."""
         first, letters, last = _PARTS.match(word).groups()
-        ids = self.letters[letters] if letters else b""
+        if not letters:
+            ids = b""
+        elif letters[0] == " ":
+            ids = self.pieces[letters[1:]]
+        else:
+            ids = self.letters[letters]
         if first:
             ids = self.others[first] + ids
         return ids + self.others[last] if last else ids
@@ -106,7 +123,8 @@ class WordEncoder:
         break or, as the first of its text, with a space."""
         if plain := _PLAIN(piece):
             letters, last = plain.groups()
-            return self.letters[" " + letters] + self.others[last] if last else self.letters[" " + letters]
+            # Words are kept once, whatever signs follow them.
+            return self.pieces[letters] + self.others[last] if last else self._letters(" " + letters)
         if _DEPENDENT.search(piece):
             raise _Dependent
         return self._word(piece[1:] if piece[0] == " " else piece if piece[0] == "\n" else " " + piece)

@@ -22,7 +22,7 @@ from fleetlens.llm import (
     url_filter,
 )
 from fleetlens.llm.license_wordings import full_texts, notices
-from fleetlens.llm.tokens import default_tokenizer, encoder
+from fleetlens.llm.tokens import WordEncoder, default_tokenizer, encoder
 
 _RANDOM = random.Random(7)
 _WORDS = "the of and to a ist que señor über étude alpha beta gamma delta omega sigma kappa theta".split()
@@ -69,6 +69,12 @@ def test_tokens_are_those_of_whole_texts():
         assert np.frombuffer(encode.encode(text), "<u4").tolist() == want
 
 
+def test_words_are_kept_once_whatever_signs_follow():
+    encode = WordEncoder(default_tokenizer())
+    encode.encode("a tree, tree. tree; tree")
+    assert "tree" in encode.pieces and " tree" not in encode.letters
+
+
 def test_archive_gives_every_document_back(spark, documents, nothing):
     path = tempfile.mkdtemp(prefix="fleetlens-archive-")
     token_archive.write_archive(documents, f"{path}/a")
