@@ -11,6 +11,10 @@ ends. A token of either side that ends alone goes with the next end of the other
 side, so the joined table has one row for each link. Counts of pairs are added up in each
 task and merged by Spark.
 
+Spark reads rows by the thousand, whatever their size. A text's links are therefore written
+to as many rows as they need at ``LINKS_A_ROW`` each, so that reading them takes the same
+memory for texts of any length.
+
 To score the texts, tasks get the pairs with the highest counts, at most ``BROADCAST_PAIRS``.
 Links of all other pairs are summed up and joined to the whole table of counts.
 
@@ -38,12 +42,14 @@ from fleetlens.plans.workspace import materialize
 
 PIECES_FILE = "piece_bpe_32k.model"
 BROADCAST_PAIRS = 2_000_000
+#: Links in one row of aligned texts, at most.
+LINKS_A_ROW = 128
 #: Bytes of text that a task aligns at once; a longer text is aligned whole.
 _SLICE_BYTES = 500_000
-_ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, links array<long>"
+_ALIGNED = "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, links array<long>"
 
 #: Rows whose links a task looks at together.
-_SLICE_ROWS = 500
+_SLICE_ROWS = 4000
 
 _vocabularies: dict[str, Vocabulary] = {}
 
@@ -83,8 +89,7 @@ def vocabulary(path: str) -> Vocabulary:
 
 
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Few rows at a time, as a row can have many links. A worker that aligned texts before gives
-    its tokenizers' memory back."""
+    """Some rows at a time. A worker that aligned texts before gives its tokenizers' memory back."""
     _vocabularies.clear()
     forget_encoders()
     for batch in batches:
@@ -170,34 +175,46 @@ def _align(texts: list[str], a_vocab: Vocabulary, b_vocab: Vocabulary, names: pa
 
 def align_tokens(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     """Per row of ``docs`` (``doc_id, text``): tokens, groups, links, the digest of the groups and, as
-    ``links``, every linked pair of ids as ``id of A * size of B's vocabulary + id of B``."""
+    ``links``, every linked pair of ids as ``id of A * size of B's vocabulary + id of B``.
+
+    More than ``LINKS_A_ROW`` links go on in further rows, where all other columns but ``row`` are null.
+    ``row`` is the same in all rows of a text, and differs between texts. It can change when Spark
+    computes the rows again, so write them before using them twice.
+    """
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a_vocab, b_vocab = vocabulary(a_path), vocabulary(b_path)
         size = max(len(a_vocab.lengths), len(b_vocab.lengths))
         names = pa.array([f"{i}{mark}" for mark in ",|;" for i in range(size)], pa.large_string())
 
-        def rows(ids: list, texts: list) -> pa.RecordBatch:
+        def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
+            texts = batch.column("text").to_pylist()
             found = iter(_align([t for t in texts if t] or [" "], a_vocab, b_vocab, names, size))
             none = (0, 0, 0, 0, "", np.empty(0, np.int64))
             columns = list(zip(*[next(found) if t else none for t in texts]))
-            ends = np.append(0, np.cumsum([len(pairs) for pairs in columns[5]]))
-            links = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(columns[5])))
+            n_links = np.array([len(pairs) for pairs in columns[5]])
+            n_rows = np.maximum(1, -(-n_links // LINKS_A_ROW))
+            text = np.repeat(np.arange(len(texts)), n_rows)
+            part = np.arange(len(text)) - (np.cumsum(n_rows) - n_rows)[text]
+            ends = (np.cumsum(n_links) - n_links)[text] + np.minimum((part + 1) * LINKS_A_ROW, n_links[text])
+            links = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(np.concatenate(columns[5])))
+            first = pa.array(text, mask=part > 0)
+            figures = [batch.column("doc_id"), *[pa.array(c, pa.int64()) for c in columns[:4]], pa.array(columns[4], pa.string())]
             return pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), *[pa.array(c, pa.int64()) for c in columns[:4]], pa.array(columns[4], pa.string()), links],
-                ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "links"],
+                [batch.column("row").take(pa.array(text)), *[c.take(first) for c in figures], links],
+                ["row", "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "links"],
             )
 
         for batch in batches:
-            ids, texts = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
-            start = waiting = 0
-            for end, text in enumerate(texts, 1):
-                waiting += len(text or "")
-                if waiting >= _SLICE_BYTES or end == len(texts):
-                    yield rows(ids[start:end], texts[start:end])
-                    start, waiting = end, 0
+            # Only the texts of one slice become Python strings at a time.
+            sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy().astype(np.int64)
+            slices = (np.cumsum(sizes) - sizes) // _SLICE_BYTES
+            starts = np.flatnonzero(np.diff(slices, prepend=-1))
+            for start, end in zip(starts, np.append(starts[1:], len(batch))):
+                yield rows(batch.slice(start, end - start))
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(aligned, _ALIGNED)
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.monotonically_increasing_id().alias("row"))
+    return texts.mapInArrow(aligned, _ALIGNED)
 
 
 def pair_counts(aligned: DataFrame, b_size: int) -> DataFrame:
@@ -231,25 +248,28 @@ def _highest(counts: DataFrame, rows: int) -> DataFrame:
 
 def score_alignments(aligned: DataFrame, counts: DataFrame, broadcast_pairs: int = BROADCAST_PAIRS) -> DataFrame:
     """Add ``n_best``, the links whose pair is the best of its id of B, and ``count_sum``, the counts of
-    all links. ``aligned`` must have a unique column ``row``."""
+    all links. ``aligned`` must be written, as its ``row`` is read twice."""
     known = _highest(counts, broadcast_pairs).orderBy("pair").toArrow()
     shared = aligned.sparkSession.sparkContext.broadcast([known.column(c).to_numpy() for c in ("pair", "count", "best")])
 
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, count, best = (np.append(column, 0) for column in shared.value)
         for batch in _links(batches):
-            links, parent = batch.column("links").flatten(), pc.list_parent_indices(batch.column("links")).to_numpy()
+            links = batch.column("links").flatten()
+            # One sum for all rows of a text.
+            texts = batch.column("row").dictionary_encode()
+            rows, n_rows = texts.dictionary, len(texts.dictionary)
+            parent = texts.indices.to_numpy()[pc.list_parent_indices(batch.column("links")).to_numpy()]
             # Each distinct pair is looked up once.
             coded = links.dictionary_encode()
             distinct, code = coded.dictionary.to_numpy(), coded.indices.to_numpy()
             at = np.searchsorted(pairs[:-1], distinct)
             found = (pairs[at] == distinct) & (at < len(pairs) - 1)
-            n_best = np.bincount(parent, (best[at] * found)[code], len(batch)).astype(np.int64)
+            n_best = np.bincount(parent, (best[at] * found)[code], n_rows).astype(np.int64)
             # Sums of integers, exact at any size.
-            count_sum = np.zeros(len(batch), np.int64)
+            count_sum = np.zeros(n_rows, np.int64)
             np.add.at(count_sum, parent, (count[at] * found)[code])
-            rows = batch.column("row")
-            none = pa.nulls(len(batch), pa.int64())
+            none = pa.nulls(n_rows, pa.int64())
             yield pa.RecordBatch.from_arrays([rows, none, pa.array(n_best), pa.array(count_sum)], ["row", "pair", "n_best", "count_sum"])
             rest = np.flatnonzero(~found[code])
             if len(rest):
@@ -267,12 +287,12 @@ def score_alignments(aligned: DataFrame, counts: DataFrame, broadcast_pairs: int
     sums = parts.filter(F.col("pair").isNull()).drop("pair").unionByName(rest).groupBy("row").agg(
         F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum")
     )
-    return aligned.drop("links").join(sums, "row").drop("row")
+    return aligned.filter(F.col("n_a").isNotNull()).drop("links").join(sums, "row").drop("row")
 
 
 def aligned_documents(docs: DataFrame, a_path: str, b_path: str, broadcast_pairs: int = BROADCAST_PAIRS) -> DataFrame:
     """Per document: ``doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256``."""
-    aligned = materialize(align_tokens(docs, a_path, b_path).withColumn("row", F.monotonically_increasing_id()), "alignment")
+    aligned = materialize(align_tokens(docs, a_path, b_path), "alignment")
     counts = materialize(pair_counts(aligned, len(vocabulary(b_path).lengths)), "pair-counts")
     scored = score_alignments(aligned, counts, broadcast_pairs)
     return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

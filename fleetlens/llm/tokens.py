@@ -8,6 +8,7 @@ is cut once more, into its letters and the signs behind them, as the tokenizer d
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 import sys
@@ -161,3 +162,5 @@ def vocabulary_size(path: str) -> int:
 def forget_encoders() -> None:
     """Give back the memory of this worker's encoders; the next text loads them again."""
     _encoders.clear()
+    # An encoder and its dictionaries refer to each other.
+    gc.collect()

@@ -4,13 +4,16 @@ import hashlib
 import os
 import random
 import re
+import weakref
 from collections import Counter
 
 import sentencepiece
 from tokenizers import Tokenizer
 
-from fleetlens.llm.token_alignment import PIECES_FILE, aligned_documents
-from fleetlens.llm.tokens import byte_signs, default_tokenizer
+from pyspark.sql import functions as F
+
+from fleetlens.llm.token_alignment import PIECES_FILE, align_tokens, aligned_documents
+from fleetlens.llm.tokens import byte_signs, default_tokenizer, encoder, forget_encoders
 
 
 def _spans(ids, tokens):
@@ -72,3 +75,27 @@ def test_equals_comparing_every_pair_of_tokens(spark):
         got = sorted(tuple(r) for r in aligned_documents(docs, a_path, b_path, broadcast_pairs).collect())
         assert got == want
     assert aligned_documents(docs.limit(0), a_path, b_path).count() == 0
+
+
+def test_links_of_long_texts_are_spread_over_short_rows(spark):
+    rng = random.Random(6)
+    words = ["token", "Größe", "supercalifragilistic", "12345", "日本語", "don't"]
+    rows = [(i, " ".join(rng.choice(words) for _ in range(n))) for i, n in enumerate((900, 3, 400, 60))] + [(7, "x " * 200 + "x"), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    a_path = default_tokenizer()
+    b_path = os.path.join(os.path.dirname(a_path), PIECES_FILE)
+    aligned = align_tokens(docs, a_path, b_path).select("n_links", F.size("links").alias("n")).collect()
+    assert max(r.n for r in aligned) <= 200
+    assert sum(r.n for r in aligned) == sum(r.n_links or 0 for r in aligned) > 3000
+    want = Counter(_brute_force(rows, a_path, b_path))
+    for broadcast_pairs in (1000, 20):
+        assert Counter(tuple(r) for r in aligned_documents(docs, a_path, b_path, broadcast_pairs).collect()) == want
+
+
+def test_forgotten_encoders_leave_memory():
+    # Vocabularies loaded earlier keep their own encoders, so start with a new one.
+    forget_encoders()
+    left = weakref.ref(encoder(default_tokenizer(), plain=True))
+    left().encode("some words")
+    forget_encoders()
+    assert left() is None
