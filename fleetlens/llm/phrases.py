Phrase mining (op11_phrase_mining): pairs and threes are counted by key, texts are split by Arrow

Symptom: From 0.10 to 0.51 GB of documents the shuffle grew 7.9 times and CPU seconds faster than the input; every pair of frequent words crossed the network as text.
Evidence: Counting pairs sent 50 million rows (840 MB) to keep 73 thousand. Longer phrases sent 14 million rows, and their number grows fastest. Splitting texts into Python words took most of the workers' time.
Fix: Pairs and phrases of three words are counted by a number made from their words, and only phrases whose parts are all frequent are written out. Arrow splits and numbers the words. Counts stay exact.
Effect: at 0.6 GB of input CPU 1093 -> 791 s, shuffle 1.42 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 2.43 GB, longest task 31 -> 15 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 12347 -> 6776 s, shuffle 19.13 -> 10.38 GB, spill 16.10 -> 6.56 GB, read 18.26 -> 24.27 GB, longest task 123 -> 54 s, peak JVM execution memory of a task 885 -> 705 MB; with hot keys, at 0.6 GB of input CPU 460 -> 368 s, shuffle 0.32 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.71 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 134 -> 102 MB.

@@ -3,10 +3,12 @@
 A phrase of 2 to 5 words scores by how often it occurs against how often its two parts do,
 at its weakest cut. Every count is exact and taken per language over the whole corpus.
 
-*Counting.* A phrase can only be frequent if its words and word pairs are. So words are
-counted first, then pairs of frequent words, then longer phrases of frequent pairs. Tasks
-know what is frequent from a table of bits of fixed size: a hit by chance costs a row
-more to count and changes no result. Each task adds up its texts before it sends counts.
+*Counting.* A phrase can only be frequent if all shorter phrases in it are, and most aren't.
+So words are counted first, then pairs of frequent words, then three words in two frequent pairs.
+Of pairs and threes only keys are counted, numbers made from the words. The last pass over the
+texts writes out and counts the phrases whose parts are all frequent. Tasks know what is frequent
+from tables of bits of fixed size: a hit by chance costs a row more to count and changes no
+result. Each task adds up its texts before it sends counts.
 
 *Estimation.* The counts are laid out as two sorted streams. In prefix order, words compared
 from the left, a phrase follows its beginnings: the last phrase of ``k`` words before it
@@ -22,10 +24,12 @@ often as they occur. Other columns are ignored, and an empty corpus gives no phr
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,146 +39,137 @@ from fleetlens.plans.numbering import number_rows
 from fleetlens.plans.workspace import materialize
 
 MAX_WORDS = 5
-#: Bits of the table of frequent words or pairs (8 MB), whatever the corpus holds.
+#: Phrases of 2 to so many words are counted by their keys first.
+_KEYED_WORDS = 3
+#: Bits of a table of frequent keys (8 MB), whatever the corpus holds.
 _FILTER_BITS = 1 << 26
-#: A task counts so many words at once, and splits so many bytes of text at once.
-_CHUNK_WORDS = 2_000_000
-_CHUNK_BYTES = 4_000_000
+#: Bits of a key: so many that rare phrases seldom share one, even in a corpus of terabytes.
+_KEY_BITS = 40
+#: A task splits and counts so many bytes of text at once.
+_CHUNK_BYTES = 10_000_000
 _ROWS = 100_000
 
 _SEPARATORS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes.maketrans(
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + _SEPARATORS, b"abcdefghijklmnopqrstuvwxyz " + b"\n" * len(_SEPARATORS)
 )
-_COUNTS = "lang string, phrase string, f long"
-
-
-def _slot(lang: str, phrase: bytes) -> int:
-    return xxhash.xxh64_intdigest(lang.encode() + b"\n" + phrase) % _FILTER_BITS
-
-
-class _Words(dict):
-    """Numbers the words of one language as they come: -1 for none (between two spaces), 0 for
-    the end of a piece and for words that can't be part of a frequent phrase."""
-
-    def __init__(self, lang: str, frequent: np.ndarray | None):
-        super().__init__({b"": -1, b"\n": 0})
-        self.lang, self.frequent, self.names = lang, frequent, [b"\n"]
-
-    def __missing__(self, word: bytes) -> int:
-        number = 0
-        if self.frequent is None or _has(self.frequent, _slot(self.lang, word)):
-            number = len(self.names)
-            self.names.append(word)
-        self[word] = number
-        return number
-
-
-def _has(bits: np.ndarray, slot: int) -> bool:
-    return bool(bits[slot >> 3] >> (slot & 7) & 1)
-
-
-def _numbers(words: _Words, texts: list[bytes]) -> np.ndarray:
-    found = b"\n".join([*texts, b""]).translate(_PLAIN).replace(b"\n", b" \n ").split(b" ")
-    numbers = np.fromiter(map(words.__getitem__, found), np.int64, len(found))
-    return numbers[numbers >= 0]
-
-
-def _count(words: _Words, numbers: np.ndarray, pairs: np.ndarray | None) -> Iterator[tuple[list[bytes], np.ndarray]]:
-    """Phrases and their counts in one chunk: words, pairs or, given the frequent pairs, phrases
-    of three words and more."""
-    names = words.names
-    if words.frequent is None:
-        counts = np.bincount(numbers, minlength=len(names))
-        yield [b"", *names[1:]], np.concatenate([[counts[1:].sum()], counts[1:]])
-        return
-    numbers = np.append(numbers, 0)
-    first, second = numbers[:-1], numbers[1:]
-    at = np.flatnonzero((first > 0) & (second > 0))
-    keys, inverse, counts = np.unique(first[at] << 32 | second[at], return_inverse=True, return_counts=True)
-    phrases = [names[k >> 32] + b" " + names[k & 0xFFFFFFFF] for k in keys.tolist()]
-    if pairs is None:
-        yield phrases, counts
-        return
-    known = np.fromiter((_has(pairs, _slot(words.lang, p)) for p in phrases), bool, len(phrases))
-    # Number of the frequent pair that starts at each word, 0 for none.
-    pair = np.zeros(len(numbers) + MAX_WORDS, np.int64)
-    pair[at] = np.where(known, np.arange(1, len(phrases) + 1), 0)[inverse]
-    current, phrases = pair, [b"", *phrases]
-    numbers = np.append(numbers, np.zeros(MAX_WORDS, np.int64))
-    for size in range(3, MAX_WORDS + 1):
-        # A phrase goes on where another frequent pair starts at its last word.
-        at = np.flatnonzero((current[: len(pair) - size] > 0) & (pair[size - 2 : len(pair) - 2] > 0))
-        keys, inverse, counts = np.unique(
-            current[at] << 32 | numbers[at + size - 1], return_inverse=True, return_counts=True
+_COUNTS = "lang string, phrase string"
+
+
+def _numbered(texts: list[bytes]) -> tuple[list[bytes], np.ndarray]:
+    """The distinct words of some texts, and the number of each word in turn; 0 is the end of a piece."""
+    plain = b"\n".join([b"", *texts, b""]).translate(_PLAIN).replace(b"\n", b" \n ")
+    words = pc.split_pattern(pa.array([plain], pa.large_binary()), b" ").flatten().dictionary_encode()
+    # The first of all is the empty word, which stands between two spaces, the second a line end.
+    numbers = words.indices.to_numpy().astype(np.int64) - 1
+    return words.dictionary[1:].to_pylist(), numbers[numbers >= 0]
+
+
+def _word_hashes(lang: str, names: list[bytes]) -> np.ndarray:
+    """As Spark's ``xxhash64(lang, word)``."""
+    seed = xxhash.xxh64_intdigest(lang.encode(), 42)
+    return np.fromiter((xxhash.xxh64_intdigest(name, seed) for name in names), np.uint64, len(names))
+
+
+def _has(frequent: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    slots = keys % _FILTER_BITS
+    return (frequent[slots >> 3] >> (slots & 7) & 1).astype(bool)
+
+
+def _candidates(
+    lang: str, names: list[bytes], numbers: np.ndarray, frequent: tuple[np.ndarray, ...]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For phrases of one word, of two words and so on: where those start that can be frequent, and
+    their keys. ``frequent`` has a table of bits for each size counted so far."""
+    word_hashes = _word_hashes(lang, names)[numbers]
+    at = np.flatnonzero(numbers)
+    hashes = word_hashes[at]
+    for size in range(1, MAX_WORDS + 1):
+        keys = (hashes >> np.uint64(64 - _KEY_BITS)).astype(np.int64)
+        if size <= len(frequent):
+            known = _has(frequent[size - 1], keys)
+            at, hashes, keys = at[known], hashes[known], keys[known]
+        yield at, keys
+        # A phrase goes on where another one of its size starts at the next word.
+        starts = np.zeros(len(numbers), bool)
+        starts[at] = True
+        goes_on = starts[at + 1]
+        at = at[goes_on]
+        hashes = hashes[goes_on] * np.uint64(31) + word_hashes[at + size]
+
+
+def _rows(lang: str, phrases: list[bytes], counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for i in range(0, len(phrases), _ROWS):
+        some = pa.array(phrases[i : i + _ROWS], pa.binary()).cast(pa.string())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([lang] * len(some), pa.string()), some, pa.array(counts[i : i + _ROWS])], ["lang", "phrase", "f"]
         )
-        longer = [phrases[k >> 32] + b" " + names[k & 0xFFFFFFFF] for k in keys.tolist()]
-        yield longer, counts
-        current = np.zeros(len(pair), np.int64)
-        current[at] = inverse + 1
-        phrases = [b"", *longer]
 
 
-def _phrase_counts(docs: DataFrame, words=None, pairs=None) -> DataFrame:
-    """Counts of single words, of pairs of frequent ``words``, or of longer phrases whose ``pairs``
-    are frequent. The phrase '' counts all words of a language."""
+def _count_words(lang: str, names: list[bytes], numbers: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The words of one chunk. The phrase '' counts all words."""
+    counts = np.bincount(numbers, minlength=len(names))
+    counts[0] = counts[1:].sum()
+    yield from _rows(lang, [b"", *names[1:]], counts)
+
+
+def _count_keys(lang: str, names: list[bytes], numbers: np.ndarray, *frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Keys of the phrases of one chunk that have one word more than those in ``frequent``."""
+    _, keys = next(islice(_candidates(lang, names, numbers, frequent), len(frequent), None))
+    keys, counts = np.unique(keys, return_counts=True)
+    for i in range(0, len(keys), _ROWS):
+        yield pa.RecordBatch.from_arrays([pa.array(keys[i : i + _ROWS]), pa.array(counts[i : i + _ROWS])], ["key", "f"])
+
+
+def _count_phrases(
+    lang: str, names: list[bytes], numbers: np.ndarray, *frequent: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Phrases of two words and more of one chunk that can be frequent."""
+    # Number of the phrase one word shorter that starts at each word.
+    shorter, phrases = numbers.copy(), names
+    for size, (at, _) in enumerate(islice(_candidates(lang, names, numbers, frequent), 1, None), 2):
+        found, inverse, counts = np.unique(
+            shorter[at] << 32 | numbers[at + size - 1], return_inverse=True, return_counts=True
+        )
+        phrases = [phrases[k >> 32] + b" " + names[k & 0xFFFFFFFF] for k in found.tolist()]
+        yield from _rows(lang, phrases, counts)
+        shorter[at] = inverse
+
+
+def _counts(docs: DataFrame, columns: str, count: Callable[..., Iterator[pa.RecordBatch]], *frequent) -> DataFrame:
+    """What ``count`` finds in the texts, chunk by chunk, with ``f`` added up by ``columns``.
+    ``frequent`` are the tables of bits that ``count`` needs."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, frequent_pairs = words and words.value, pairs and pairs.value
-        known: dict[str, _Words] = {}
-        chunks: dict[str, list[np.ndarray]] = {}
+        tables = [table.value for table in frequent]
+        chunks: dict[str, list[bytes]] = {}
 
         def flush() -> Iterator[pa.RecordBatch]:
-            for lang, parts in chunks.items():
-                for phrases, counts in _count(known[lang], np.concatenate(parts), frequent_pairs):
-                    for i in range(0, len(phrases), _ROWS):
-                        some = pa.array(phrases[i : i + _ROWS], pa.binary()).cast(pa.string())
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([lang] * len(some), pa.string()), some, pa.array(counts[i : i + _ROWS], pa.int64())],
-                            ["lang", "phrase", "f"],
-                        )
-            chunks.clear()
-            known.clear()
+            while chunks:
+                lang, texts = chunks.popitem()
+                yield from count(lang, *_numbered(texts), *tables)
 
         waiting = 0
         for batch in batches:
             langs = batch.column("lang").to_pylist()
-            texts = batch.column("text").cast(pa.binary()).to_pylist()
-            by_lang: dict[str, list[bytes]] = {}
-            for lang, text in zip(langs, texts):
+            for lang, text in zip(langs, batch.column("text").cast(pa.binary()).to_pylist()):
                 if text:
-                    by_lang.setdefault(lang, []).append(text)
-            for lang, texts in by_lang.items():
-                start = size = 0
-                for end, text in enumerate(texts, 1):
-                    size += len(text)
-                    if size >= _CHUNK_BYTES or end == len(texts):
-                        if lang not in known:
-                            known[lang] = _Words(lang, frequent)
-                        numbers = _numbers(known[lang], texts[start:end])
-                        chunks.setdefault(lang, []).append(numbers)
-                        waiting += len(numbers)
-                        start, size = end, 0
-                        if waiting >= _CHUNK_WORDS:
-                            yield from flush()
-                            waiting = 0
+                    chunks.setdefault(lang, []).append(text)
+                    waiting += len(text)
+                    if waiting >= _CHUNK_BYTES:
+                        yield from flush()
+                        waiting = 0
         yield from flush()
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    return texts.mapInArrow(counted, _COUNTS).groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
-
-
-def _frequent_bits(counts: DataFrame):
-    """The table of bits that tells tasks which phrases of ``counts`` are frequent."""
+    names = [column.split()[0] for column in columns.split(", ")]
+    return texts.mapInArrow(counted, f"{columns}, f long").groupBy(*names).agg(F.sum("f").alias("f"))
 
-    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = zip(batch.column("lang").to_pylist(), batch.column("phrase").cast(pa.binary()).to_pylist())
-            yield pa.RecordBatch.from_arrays([pa.array([_slot(*row) for row in rows], pa.int64())], ["slot"])
 
+def _frequent_bits(frequent: DataFrame):
+    """The table of bits that tells tasks which keys are in ``frequent``."""
     set_bits = (
-        counts.select("lang", "phrase")
-        .mapInArrow(slots, "slot long")
+        frequent.select((F.col("key") % _FILTER_BITS).alias("slot"))
         .groupBy(F.expr("slot >> 5").alias("at"))
         .agg(F.expr("bit_or(1L << cast(slot & 31 AS int))").alias("bits"))
     )
@@ -182,18 +177,26 @@ def _frequent_bits(counts: DataFrame):
     found = set_bits.toArrow()
     bits = np.zeros(_FILTER_BITS // 32, "<u4")
     bits[found.column("at").to_numpy()] = found.column("bits").to_numpy().astype("<u4")
-    return counts.sparkSession.sparkContext.broadcast(bits.view(np.uint8))
+    return frequent.sparkSession.sparkContext.broadcast(bits.view(np.uint8))
+
+
+def _counted_phrases(docs: DataFrame, words: DataFrame, min_count: int) -> DataFrame:
+    """Counts of the phrases of two words and more whose parts are frequent."""
+    word_key = F.shiftrightunsigned(F.xxhash64("lang", "phrase"), 64 - _KEY_BITS)
+    frequent = [_frequent_bits(words.select(word_key.alias("key")))]
+    for _ in range(2, _KEYED_WORDS + 1):
+        keys = _counts(docs, "key long", _count_keys, *frequent)
+        frequent.append(_frequent_bits(keys.filter(F.col("f") >= min_count)))
+    return _counts(docs, _COUNTS, _count_phrases, *frequent)
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = 100) -> DataFrame:
     """``lang, phrase, f``: every phrase of 1 to 5 words that occurs ``min_count`` times in its
     language, and the number of all words as the phrase ''."""
     enough = F.col("f") >= min_count
-    words = materialize(_phrase_counts(docs).filter(enough), "phrase-counts")
-    word_bits = _frequent_bits(words)
-    pairs = materialize(_phrase_counts(docs, word_bits).filter(enough), "phrase-counts")
-    longer = materialize(_phrase_counts(docs, word_bits, _frequent_bits(pairs)).filter(enough), "phrase-counts")
-    return words.unionByName(pairs).unionByName(longer)
+    words = materialize(_counts(docs, _COUNTS, _count_words).filter(enough), "phrase-counts")
+    longer = materialize(_counted_phrases(docs, words, min_count).filter(enough), "phrase-counts")
+    return words.unionByName(longer)
 
 
 def _stream(counts: DataFrame, words: str, part: str) -> DataFrame:

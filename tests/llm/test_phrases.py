@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+from fleetlens.llm import phrases
 from fleetlens.llm.phrases import collocations
 
 
@@ -52,3 +53,15 @@ def test_equals_counting_every_phrase(spark):
         assert got == sorted(_brute_force(rows, min_count, top))
         assert len(got) > 10
     assert collocations(docs.limit(0)).count() == 0
+
+
+def test_only_phrases_with_frequent_parts_are_written_out(spark):
+    names = [f"w{k}" for k in range(40)]
+    rows = [(f"{a} {b}, once{i}x{j} of many {b}", "en") for i, a in enumerate(names) for j, b in enumerate(names)]
+    docs = spark.createDataFrame([*rows, (None, "en"), ("", None)], "text string, lang string")
+    words = spark.createDataFrame([("en", w) for w in ["of", "many", *names]], "lang string, phrase string")
+    written = phrases._counted_phrases(docs, words, 30)
+    assert {(r.lang, r.phrase): r.f for r in written.collect()} == {
+        ("en", "of many"): 1600,
+        **{("en", f"{start} {name}"): 40 for name in names for start in ("many", "of many")},
+    }
