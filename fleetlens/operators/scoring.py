Evaluation cube (evaluation_cube): only sums per month, city, type and ownership are multiplied

Symptom: On 3.8 million evaluations the cube spilled 159 MB to disk, and a later run over the same tables was stopped beyond 3000 MB of an executor's memory.
Evidence: To count distinct drivers, each driver's month was copied for all 16 selections: 1.9 million rows became 16 million in the hash tables of one stage.
Fix: A driver counts once in each month, and in its first month where months are left out, so counts are added up before the selections are made. Only ids stored with several vehicles still go through a distinct count. Vehicles are joined to drivers, not to every driver's months.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1451 -> 301 s, shuffle 5.22 -> 0.92 GB, spill 2.62 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 82 -> 7 s, peak JVM execution memory of a task 1174 -> 256 MB; at 6 GB of input CPU 7953 -> 788 s, shuffle 29.04 -> 4.63 GB, spill 34.00 -> 0.00 GB, read 2.89 -> 2.89 GB, longest task 266 -> 9 s, peak JVM execution memory of a task 4220 -> 570 MB; with hot keys, at 1 GB of input CPU 1004 -> 265 s, shuffle 4.53 -> 0.82 GB, spill 2.30 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 53 -> 6 s, peak JVM execution memory of a task 1107 -> 214 MB.

@@ -65,20 +65,40 @@ def evaluation_cube(evaluations: DataFrame, drivers: DataFrame, vehicles: DataFr
     """Figures for every selection of month, city, vehicle type and ownership; ``level`` names the
     selected fields. City, type and ownership are those of the driver's current vehicle.
 
-    Evaluations are summed up per driver and month first, so the 16 selections multiply those
-    sums and not the evaluations, and a busy driver is a few rows."""
+    Evaluations are summed up per driver and month first, then per month, city, type and
+    ownership, so the 16 selections multiply only those sums. A driver has one vehicle and so
+    counts once in each month, and in its first month where a selection leaves months out. Only an
+    id that finds several vehicles keeps its own rows, to be counted once in any selection."""
     fields = ["month", "city", "vehicle_type", "ownership"]
-    sums = evaluations.groupBy("driver_id", month_start("evaluated_at").alias("month")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(points()).cast("long").alias("points")
-    )
-    placed = sums.join(drivers.select("driver_id", "vehicle_id"), "driver_id", "left").join(
-        vehicles.select("vehicle_id", *fields[1:]), "vehicle_id", "left"
+    by_driver = Window.partitionBy("driver_id")
+    sums = (
+        evaluations.groupBy("driver_id", month_start("evaluated_at").alias("month"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(points()).cast("long").alias("points"))
+        .withColumn("first", F.row_number().over(by_driver.orderBy("month")) == 1)
+    )
+    places = (
+        drivers.select("driver_id", "vehicle_id")
+        .join(vehicles.select("vehicle_id", *fields[1:]), "vehicle_id", "left")
+        .select("driver_id", *fields[1:], (F.count(F.lit(1)).over(by_driver) > 1).alias("several"))
+    )
+    several = F.coalesce("several", F.lit(False))
+    once = F.when(~several, F.col("driver_id"))
+    cells = (
+        sums.join(places, "driver_id", "left")
+        .groupBy(*fields, F.when(several, F.col("driver_id")).alias("repeated_id"))
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum("points").alias("points"),
+            F.count(once).alias("drivers"),
+            F.count(F.when(F.col("first"), once)).alias("first_drivers"),
+        )
     )
     level = F.concat_ws(",", *[F.when(F.grouping(f) == 0, F.lit(f)) for f in fields])
-    cube = placed.cube(*fields).agg(
+    counted_once = F.when(F.grouping("month") == 0, F.sum("drivers")).otherwise(F.sum("first_drivers"))
+    cube = cells.cube(*fields).agg(
         level.alias("level"),
         F.sum("n").alias("evaluation_count"),
-        F.count_distinct("driver_id").alias("driver_count"),
+        (counted_once + F.count_distinct("repeated_id")).alias("driver_count"),
         F.sum("points").alias("_points"),
     )
     return cube.filter(F.col("evaluation_count") > 0).select(

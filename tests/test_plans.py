@@ -5,6 +5,7 @@ import io
 from contextlib import redirect_stdout
 
 from fleetlens import jobs
+from fleetlens.operators import scoring
 from fleetlens.plans.numbering import _partition_count
 
 
@@ -46,3 +47,9 @@ def test_many_short_rows_are_numbered_in_more_partitions(spark):
     cores = spark.sparkContext.defaultParallelism
     assert _partition_count(spark.range(1000), None, None) == cores
     assert _partition_count(spark.range(20_000_000), None, None) == 20
+
+
+def test_cube_multiplies_sums_and_not_drivers(spark, sf001):
+    tables = [jobs.read_table(spark, sf001, name) for name in ("evaluations", "drivers", "vehicles")]
+    multiplied = plan(scoring.evaluation_cube(*tables)).split(") Expand\nInput", 1)[1].splitlines()[0]
+    assert "first_drivers" in multiplied and "driver_id" not in multiplied
