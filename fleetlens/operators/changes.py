@@ -39,11 +39,11 @@ def _blank(c: str) -> F.Column:
 
 
 def _assign_ids(marked: DataFrame, id_col: str, last_id: int) -> DataFrame:
-    accepted = number_rows(marked.filter(F.col("reason").isNull()), ["seq"], name="_rank", stage_input=True).withColumn(
-        id_col, F.col("_rank") + F.lit(last_id)
-    ).drop("_rank")
-    rejected = marked.filter(F.col("reason").isNotNull()).withColumn(id_col, F.lit(None).cast("long"))
-    return accepted.unionByName(rejected)
+    """Number the accepted rows. Rejected ones go along, so the judgement is worked out once."""
+    judged = marked.withColumn("_accepted", F.col("reason").isNull())
+    numbered = number_rows(judged, ["seq"], ["_accepted"], name="_rank", stage_input=True)
+    new_id = F.when(F.col("_accepted"), F.col("_rank") + F.lit(last_id))
+    return numbered.withColumn(id_col, new_id).drop("_accepted", "_rank")
 
 
 def _known(parent: DataFrame, key: str, flag: str) -> DataFrame:

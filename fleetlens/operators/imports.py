@@ -99,12 +99,11 @@ def classify_staged(staged: DataFrame, vehicles: DataFrame, last_id: int | None
     marked = cleaned.join(claims, order, "left").withColumn(
         "reason", F.coalesce(F.col("reason"), F.when(F.col("_accept").isNull(), F.lit(DUPLICATE_PLATE)))
     )
-    accepted = number_rows(marked.filter(F.col("reason").isNull()), order, name="_rank", stage_input=True).withColumn(
-        "vehicle_id", F.col("_rank") + F.lit(last_id)
-    )
-    rejected = marked.filter(F.col("reason").isNotNull()).withColumn("vehicle_id", F.lit(None).cast("long"))
-    cols = [*order, "reason", "vehicle_id", "plate", "model", "vehicle_type", "ownership", "city", "model_year"]
-    return accepted.select(*cols).unionByName(rejected.select(*cols))
+    # Rejected rows are numbered apart and go along, so the judgement is worked out once.
+    judged = marked.withColumn("_accepted", F.col("reason").isNull())
+    numbered = number_rows(judged, order, ["_accepted"], name="_rank", stage_input=True)
+    new_id = F.when(F.col("_accepted"), F.col("_rank") + F.lit(last_id)).alias("vehicle_id")
+    return numbered.select(*order, "reason", new_id, "plate", "model", "vehicle_type", "ownership", "city", "model_year")
 
 
 def import_vehicles(staged: DataFrame, vehicles: DataFrame, last_id: int | None = None) -> DataFrame:

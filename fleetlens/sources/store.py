@@ -66,6 +66,8 @@ class Change:
         self.entries = {t: Entry(tuple(table_parts(spark, root, t))) for t in STORED_TABLES} | entries
         self.resumed = False
         self.changed = False
+        # Of each table: the folders whose ids are known, and the largest id so far.
+        self._known_ids: dict[str, tuple[tuple[str, ...], int]] = {}
         self.begin(name)
 
     def begin(self, step: str) -> None:
@@ -78,10 +80,16 @@ class Change:
         return self.spark.read.schema(STORED_TABLES[name]).parquet(*self.entries[name].parts)
 
     def last_id(self, name: str) -> int:
-        """The largest id ever given in a table, removed rows included."""
-        id_column = STORED_TABLES[name][0].name
-        largest = self.table(name).agg(F.max(id_column)).first()[0]
-        return max(largest or 0, self.entries[name].last_id or 0)
+        """The largest id ever given in a table, removed rows included. Only folders that this
+        change hasn't looked at are read."""
+        entry = self.entries[name]
+        known, largest = self._known_ids.get(name, ((), entry.last_id or 0))
+        new = [part for part in entry.parts if part not in known]
+        if new:
+            rows = self.spark.read.schema(STORED_TABLES[name]).parquet(*new)
+            largest = max(largest, rows.agg(F.max(STORED_TABLES[name][0].name)).first()[0] or 0)
+        self._known_ids[name] = (entry.parts, largest)
+        return largest
 
     def write(self, label: str, df: DataFrame) -> DataFrame:
         """Write one of the step's outputs to ``<out>/<label>/``, or read what this change wrote
@@ -101,9 +109,10 @@ class Change:
         self.entries[name] = Entry((*entry.parts, self._part(f"{name}_added", rows)), entry.last_id)
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Put ``rows`` in the place of a stored table. Ids of removed rows stay taken."""
+        """Put ``rows``, what is left of a stored table, in its place. Ids of removed rows stay taken."""
         last_id = self.last_id(name)
         self.entries[name] = Entry((self._part(name, rows),), last_id)
+        self._known_ids[name] = (self.entries[name].parts, last_id)
 
     def _history(self, label: str) -> tuple[str, ...]:
         return self.entries.get(f"{self.step}/{label}", Entry(())).parts

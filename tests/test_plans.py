@@ -5,7 +5,7 @@ import io
 from contextlib import redirect_stdout
 
 from fleetlens import jobs
-from fleetlens.operators import scoring
+from fleetlens.operators import changes, scoring
 from fleetlens.plans.numbering import _partition_count
 
 
@@ -53,3 +53,12 @@ def test_cube_multiplies_sums_and_not_drivers(spark, sf001):
     tables = [jobs.read_table(spark, sf001, name) for name in ("evaluations", "drivers", "vehicles")]
     multiplied = plan(scoring.evaluation_cube(*tables)).split(") Expand\nInput", 1)[1].splitlines()[0]
     assert "first_drivers" in multiplied and "driver_id" not in multiplied
+
+
+def test_submissions_are_judged_once(spark):
+    batch = spark.range(6).selectExpr("6 - id AS seq", "CASE WHEN id % 3 = 1 THEN 'missing_field' END AS reason")
+    numbered = changes._assign_ids(batch, "driver_id", 10)
+    assert "Range" not in plan(numbered)
+    assert sorted(tuple(r) for r in numbered.collect()) == [
+        (1, None, 11), (2, "missing_field", None), (3, None, 12), (4, None, 13), (5, "missing_field", None), (6, None, 14),
+    ]
